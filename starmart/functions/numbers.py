@@ -39,6 +39,11 @@ def money_to_double(c: Column | str) -> Column:
     return _col(c).cast("double")
 
 
+def strip_blanks(c: Column | str) -> Column:
+    """Text without surrounding white space of any kind (spaces, tabs, line breaks)."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def is_plain_decimal(c: Column | str) -> Column:
     """True when the text, trimmed of surrounding white space, is a plain decimal number."""
-    return F.coalesce(F.trim(_col(c)).rlike(PLAIN_DECIMAL_PATTERN), F.lit(False))
+    return F.coalesce(strip_blanks(c).rlike(PLAIN_DECIMAL_PATTERN), F.lit(False))
