@@ -108,7 +108,7 @@ def _save_metrics(spark: SparkSession, path: str, metrics: dict[str, float]) ->
 
 
 def train_late_delivery(train: DataFrame) -> PipelineModel:
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, stepSize=0.1,
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, stepSize=0.1,
                         maxBins=64, seed=7)
     return Pipeline(stages=[*_feature_stages(), gbt]).fit(train)
 
@@ -149,7 +149,7 @@ def delivery_time_model_job(spark: SparkSession, root: str) -> DataFrame:
     feats = order_features(spark, root).checkpoint()
     train, test = _split(feats.where(F.col("delivery_days").isNotNull()))
     # Absolute loss: the long tail of very late deliveries does not drag the fit.
-    gbt = GBTRegressor(labelCol="delivery_days", featuresCol="features", lossType="absolute", maxIter=40,
+    gbt = GBTRegressor(labelCol="delivery_days", featuresCol="features", lossType="absolute", maxIter=20,
                        maxDepth=4, maxBins=64, minInstancesPerNode=10, seed=7)
     model = Pipeline(stages=[*_feature_stages(), gbt]).fit(train)
     model.write().overwrite().save(f"{out}/model")
