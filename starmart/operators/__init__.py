@@ -7,7 +7,7 @@ and adaptive query execution.
 
 from starmart.operators.basic import (
     project, rename, derive, apply_if_present, fill_nulls, with_constant,
-    preview, row_count, deduplicate, distinct_rows,
+    preview, row_count, deduplicate,
 )
 from starmart.operators.joins import left_join, group_mean, enrich
 from starmart.operators.bands import band_lower
@@ -16,7 +16,7 @@ from starmart.operators.graph import connected_components
 
 __all__ = [
     "project", "rename", "derive", "apply_if_present", "fill_nulls", "with_constant",
-    "preview", "row_count", "deduplicate", "distinct_rows",
+    "preview", "row_count", "deduplicate",
     "left_join", "group_mean", "enrich", "band_lower",
     "count_smaller", "rank_desc_within", "top_k_with_ties", "connected_components",
 ]

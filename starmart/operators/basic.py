@@ -56,17 +56,3 @@ def row_count(df: DataFrame) -> DataFrame:
 def deduplicate(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Keep rows equal in every column (or in ``keys``) once; NULLs equal NULLs."""
     return df.dropDuplicates(list(keys)) if keys else df.dropDuplicates()
-
-
-def distinct_rows(df: DataFrame, copy_key: Sequence[str] | None = None) -> DataFrame:
-    """Remove repeated rows.
-
-    When ``copy_key`` is given and present, rows equal on it are known to be
-    full copies, so de-duplicating on the key gives the same rows as comparing
-    whole rows; this lets callers project first and shuffle only the columns
-    they need.  Map-side partial aggregation collapses hot keys before the
-    shuffle.
-    """
-    if copy_key and all(c in df.columns for c in copy_key):
-        return df.dropDuplicates(list(copy_key))
-    return df.dropDuplicates()

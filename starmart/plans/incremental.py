@@ -23,7 +23,7 @@ FACT_ORDER_COLUMNS = ["order_id", "customer_id", "order_status", "order_purchase
 
 
 def month_batches(raw: DataFrame) -> list[int]:
-    """Batch ids (yyyymm) of the months present, oldest first (one row per month reaches the driver)."""
+    """Batch ids (yyyymm) of the months present, oldest first (one row per month reaches the Spark driver)."""
     months = raw.select(F.date_format(month_start("order_purchase_timestamp"), "yyyyMM").cast("int").alias("m"))
     return sorted(r["m"] for r in months.distinct().collect())
 
@@ -51,7 +51,7 @@ class MonthlyLoader:
         return set(self.ledger.versions())
 
     def load(self, raw: DataFrame, batch: int) -> None:
-        fact = fact_orders(silver_orders(month_slice(raw, batch))).dropDuplicates(["order_id"])
+        fact = fact_orders(silver_orders(month_slice(raw, batch))).distinct()
         self.table.upsert(fact.select(*FACT_ORDER_COLUMNS), batch)
         self.ledger.upsert(self.spark.createDataFrame([(batch,)], "batch int"), batch)
 

@@ -14,18 +14,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import days_between
-from starmart.operators.basic import distinct_rows
 from starmart.sources.tables import COPY_KEYS, read_raw
 
 
 def once(spark: SparkSession, root: str, table: str, columns: Sequence[str]) -> DataFrame:
-    """Distinct rows of ``table`` restricted to ``columns`` (copy key added if missing)."""
+    """Distinct rows of ``table`` restricted to ``columns`` (copy key added if missing).
+
+    With the copy key among the projected columns, rows of different keys stay
+    apart and copies collapse, so a plain ``distinct`` (a hash aggregate on
+    all projected columns, combined map-side) equals removing repeats on the
+    key; it avoids the sort-based aggregation that keeping the first of
+    several string columns would need.
+    """
     key = COPY_KEYS.get(table)
-    cols = list(dict.fromkeys([*(key or ()), *columns]))
     df = read_raw(spark, root, table)
     if key is None:
         return df.dropDuplicates().select(*columns)
-    return distinct_rows(df.select(*cols), key)
+    cols = list(dict.fromkeys([*key, *columns]))
+    return df.select(*cols).distinct()
 
 
 def delay_days() -> Column:

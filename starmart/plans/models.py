@@ -47,7 +47,8 @@ def order_features(spark: SparkSession, root: str) -> DataFrame:
     buyers = persons(spark, root, ["customer_state", "customer_zip_code_prefix"]).select(
         "customer_id", "customer_state", "customer_zip_code_prefix")
     sellers = once(spark, root, "sellers", ["seller_id", "seller_state", "seller_zip_code_prefix"])
-    centres = zip_centroids(read_raw(spark, root, "geolocation")).where(F.col("zip_code").isNotNull())
+    # One row per prefix, used for both customers and sellers: materialised once.
+    centres = zip_centroids(read_raw(spark, root, "geolocation")).where(F.col("zip_code").isNotNull()).checkpoint()
     li = (lines(spark, root, ["seller_id", "price", "freight_value"])
           .join(sellers, "seller_id", "left")
           .join(centres.select(F.col("zip_code").alias("seller_zip_code_prefix"),

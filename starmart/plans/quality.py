@@ -98,7 +98,7 @@ def timeline_violations(orders: DataFrame) -> DataFrame:
 
 def order_timeline_violations_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the broken timeline rules of the distinct orders as a quarantine table."""
-    orders = read_raw(spark, root, "purchases").dropDuplicates(["order_id"])
+    orders = read_raw(spark, root, "purchases").distinct()
     path = zone_path(work_root(spark, "order_timeline_violations") + "/quarantine", "order_timeline_violations")
     write_parquet(timeline_violations(orders), path)
     return read_parquet(spark, path)

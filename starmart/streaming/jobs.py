@@ -122,7 +122,7 @@ def start_upsert_fact_orders(stream: DataFrame, table: KeyedTable, checkpoint: s
     fact = fact_orders(silver_orders(stream))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.dropDuplicates(["order_id"]), batch_id)
+        table.upsert(batch.distinct(), batch_id)
 
     w = fact.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _trigger(w, trigger.get("available_now", True), trigger.get("processing_time")).start()
