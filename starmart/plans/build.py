@@ -109,6 +109,13 @@ def star_query_over(spark: SparkSession, zones: Zones) -> DataFrame:
                            g["dim_sellers"])
 
 
+def star_sql(spark: SparkSession, gold: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Run Spark SQL over the gold tables, registered as temporary views under their names."""
+    for name, df in gold.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
 def infer_csv_schemas(spark: SparkSession, files: dict[str, str], **options) -> DataFrame:
     """Types that header-and-inference reading gives each CSV: one row per column.
 
@@ -128,5 +135,5 @@ def publish_gold(spark: SparkSession, zones: Zones, warehouse: JdbcTarget) -> Da
     return publish_tables(spark, gold_from_zone(spark, zones), warehouse)
 
 
-__all__ = ["BuildOptions", "build_star", "gold_from_zone", "star_query_over", "infer_csv_schemas",
+__all__ = ["BuildOptions", "build_star", "gold_from_zone", "star_query_over", "star_sql", "infer_csv_schemas",
            "publish_gold", "check_disjoint", "SILVER_TO_GOLD"]

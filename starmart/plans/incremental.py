@@ -2,9 +2,10 @@
 
 The export is cut into monthly batches by calendar month of purchase (a range
 predicate on the timestamp, so Parquet row-group statistics skip other
-months).  Each batch is merged into the target by order_id as its own version;
-a ledger records finished batches so a restart skips them, and rerunning a
-batch replaces its rows instead of adding them.
+months).  Each batch is merged into the target by order_id as its own version
+(partition ``_version=<yyyymm>``), and later months take precedence on read.
+The committed version partitions are the record of finished batches: a restart
+skips them, and rerunning a batch replaces its partition instead of adding rows.
 """
 
 from __future__ import annotations
@@ -40,20 +41,19 @@ def month_slice(raw: DataFrame, batch: int) -> DataFrame:
 
 
 class MonthlyLoader:
-    """Loads monthly batches of orders into ``target`` with a ledger of finished batches."""
+    """Loads monthly batches of orders into ``target``; finished batches are its versions."""
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.table = KeyedTable(spark, f"{target}/fact_orders", ["order_id"])
-        self.ledger = KeyedTable(spark, f"{target}/_batches", ["batch"])
 
     def loaded(self) -> set[int]:
-        return set(self.ledger.versions())
+        """Batches whose partition has been committed."""
+        return set(self.table.versions())
 
     def load(self, raw: DataFrame, batch: int) -> None:
         fact = fact_orders(silver_orders(month_slice(raw, batch))).distinct()
         self.table.upsert(fact.select(*FACT_ORDER_COLUMNS), batch)
-        self.ledger.upsert(self.spark.createDataFrame([(batch,)], "batch int"), batch)
 
     def run(self, raw: DataFrame, batches: list[int] | None = None, stop_after: int | None = None) -> list[int]:
         """Load every batch not yet in the ledger, in month order; returns the batches loaded now."""
