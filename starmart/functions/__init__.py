@@ -5,13 +5,14 @@ generation; the only Python-evaluated helper is the Unicode folding in
 ``text.city_key`` which Spark has no built-in for.
 """
 
-from starmart.functions.dates import as_date, days_between, month_start, hours_between, fractional_days_between
+from starmart.functions.dates import (as_date, days_between, month_start, hour_start, hours_between,
+                                      fractional_days_between)
 from starmart.functions.numbers import as_double, as_money, is_plain_decimal, money_to_double
 from starmart.functions.text import normalise_status, city_key
 from starmart.functions.geo import haversine_km, inside_box
 
 __all__ = [
-    "as_date", "days_between", "month_start", "hours_between", "fractional_days_between",
+    "as_date", "days_between", "month_start", "hour_start", "hours_between", "fractional_days_between",
     "as_double", "as_money", "is_plain_decimal", "money_to_double",
     "normalise_status", "city_key", "haversine_km", "inside_box",
 ]

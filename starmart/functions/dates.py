@@ -37,15 +37,23 @@ def month_start(c: ColumnOrName) -> Column:
     return F.trunc(F.to_date(_col(c)), "month")
 
 
-def _micros(c: Column) -> Column:
-    return F.unix_micros(F.to_timestamp(c))
+def hour_start(c: ColumnOrName) -> Column:
+    """Start of the wall-clock hour of a ``timestamp_ntz``, with no time-zone round trip."""
+    c = _col(c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def _micros_between(end: ColumnOrName, start: ColumnOrName) -> Column:
+    # Wall-clock difference: on timestamp_ntz values no session time zone (and
+    # so no daylight-saving shift) takes part.
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
 
 
 def hours_between(end: ColumnOrName, start: ColumnOrName) -> Column:
     """Fractional hours from ``start`` to ``end``, to the microsecond; negative allowed."""
-    return (_micros(_col(end)) - _micros(_col(start))) / F.lit(3_600_000_000.0)
+    return _micros_between(end, start) / F.lit(3_600_000_000.0)
 
 
 def fractional_days_between(end: ColumnOrName, start: ColumnOrName) -> Column:
     """Fractional days from ``start`` to ``end``, to the microsecond; negative allowed."""
-    return (_micros(_col(end)) - _micros(_col(start))) / F.lit(86_400_000_000.0)
+    return _micros_between(end, start) / F.lit(86_400_000_000.0)

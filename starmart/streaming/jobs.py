@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.functions.dates import hour_start
 from starmart.functions.numbers import as_double, as_money, money_to_double
 from starmart.plans.star import DEFAULT_CATEGORY, fact_orders, silver_orders
 from starmart.sources.tables import work_root
@@ -82,7 +83,7 @@ def start_orders_per_hour(stream: DataFrame, table: KeyedTable, checkpoint: str,
     order count; one aggregation per hour combines both.  Changed hours are
     upserted into ``table`` after each micro-batch.
     """
-    hour = F.date_trunc("hour", F.col("order_purchase_timestamp")).cast("timestamp_ntz")
+    hour = hour_start("order_purchase_timestamp")
     s = stream.select(hour.alias("window_start"), "order_id")
     rows = s.select("window_start", F.lit(1).alias("r"), F.lit(0).alias("o"))
     firsts = s.dropDuplicates(["window_start", "order_id"]).select(

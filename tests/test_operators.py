@@ -125,3 +125,27 @@ def test_star_sql_over_gold_views(spark):
     gold = star.gold_tables(raw)
     n = star_sql(spark, gold, "SELECT COUNT(*) AS n FROM fact_items i JOIN fact_orders o USING (order_id)").first().n
     assert n == gold["fact_items"].join(gold["fact_orders"], "order_id").count()
+
+
+def test_time_differences_ignore_daylight_saving(spark):
+    from starmart.functions import fractional_days_between, hours_between
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        df = spark.sql("SELECT timestamp_ntz'2018-11-03 12:00:00' AS a, timestamp_ntz'2018-11-04 12:00:00.5' AS b")
+        r = df.select(hours_between("b", "a").alias("h"), fractional_days_between("a", "b").alias("d")).first()
+        assert r.h == pytest.approx(24.0 + 0.5 / 3600)
+        assert r.d == pytest.approx(-(1 + 0.5 / 86400))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_hour_start_is_wall_clock(spark):
+    from starmart.functions import hour_start
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        r = spark.sql("SELECT timestamp_ntz'2018-11-03 12:40:05' AS a").select(hour_start("a").alias("h")).first()
+        assert str(r.h) == "2018-11-03 12:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
