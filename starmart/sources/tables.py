@@ -27,6 +27,25 @@ COPY_KEYS: dict[str, tuple[str, ...] | None] = {
     "geolocation": None,
 }
 
+# Declared schemas of the CSV exports, as header-and-inference reading types
+# them.  Passing them to the CSV scan skips the inference pass over the data.
+EXPORT_SCHEMAS = {
+    "purchases": "order_id string, customer_id string, order_status string, "
+                 "order_purchase_timestamp timestamp, order_approved_at timestamp, "
+                 "order_delivered_carrier_date timestamp, order_delivered_customer_date timestamp, "
+                 "order_estimated_delivery_date timestamp",
+    "purchase_items": "order_id string, order_item_id int, product_id string, seller_id string, "
+                      "shipping_limit_date timestamp, price double, freight_value double",
+    "buyers": "customer_id string, customer_unique_id string, customer_zip_code_prefix int, "
+              "customer_city string, customer_state string",
+    "products": "product_id string, product_category_name string, product_name_length int, "
+                "product_description_length int, product_photos_qty int, product_weight_g int, "
+                "product_length_cm int, product_height_cm int, product_width_cm int",
+    "sellers": "seller_id string, seller_zip_code_prefix int, seller_city string, seller_state string",
+    "geolocation": "geolocation_zip_code_prefix int, geolocation_lat double, geolocation_lng double, "
+                   "geolocation_city string, geolocation_state string",
+}
+
 # First column of each export, the one that names the row.
 KEY_COLUMNS = {
     "purchases": "order_id",

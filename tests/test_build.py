@@ -183,3 +183,29 @@ def test_malformed_zone_root_is_refused():
     with pytest.raises(ValueError):
         zone_path("s3a.//bucket", "sellers")
     assert zone_path("s3a://bucket/", "sellers") == "s3a://bucket/sellers"
+
+
+def test_declared_schemas_skip_inference_and_agree_with_it(spark, scratch):
+    from starmart.sources.tables import EXPORT_SCHEMAS, RAW_TABLES
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    for t in RAW_TABLES:
+        parts = os.path.join(scratch, "parts", t)
+        from starmart.sources.csv import write_csv
+        write_csv(spark.read.parquet(f"{root}/{t}.parquet").coalesce(1), parts)
+        part = [f for f in os.listdir(parts) if f.endswith(".csv")][0]
+        os.link(os.path.join(parts, part), os.path.join(src, f"{t}.csv"))
+    inferred = infer_csv_schemas(spark, {t: os.path.join(src, f"{t}.csv") for t in RAW_TABLES})
+    declared = {t: [f.split()[1] for f in EXPORT_SCHEMAS[t].split(", ")] for t in RAW_TABLES}
+    got = {}
+    for r in inferred.orderBy("table_name", "column_position").collect():
+        got.setdefault(r.table_name, []).append(r.data_type)
+    assert got == declared
+    a = build_star(spark, src, zones_in(os.path.join(scratch, "a")))
+    b = build_star(spark, src, zones_in(os.path.join(scratch, "b")), options=BuildOptions(schemas=EXPORT_SCHEMAS))
+    assert rows(a) == rows(b)
+    ga, gb = gold_from_zone(spark, zones_in(os.path.join(scratch, "a"))), gold_from_zone(spark, zones_in(os.path.join(scratch, "b")))
+    for name in ga:
+        assert rows(ga[name]) == rows(gb[name]), name

@@ -63,3 +63,25 @@ def test_hub_clusters_assign_every_located_prefix(spark):
     assert len({r.zip_code for r in rows}) == len(rows)
     assert len({r.hub_id for r in rows}) <= models.N_HUBS
     assert all(r.distance_to_hub_km >= 0 for r in rows)
+
+
+def test_hub_assignment_is_nearest_centre(spark):
+    import math
+
+    root = data_root("sf0.01")
+    rows = models.delivery_hub_clusters_job(spark, root).collect()
+    hubs = {r.hub_id: (r.hub_lat, r.hub_lng) for r in rows}
+
+    def xyz(lat, lng):
+        la, lo = math.radians(lat), math.radians(lng)
+        return (math.cos(la) * math.cos(lo), math.cos(la) * math.sin(lo), math.sin(la))
+
+    centres = {h: xyz(*p) for h, p in hubs.items()}
+    _, pts = duck(
+        """SELECT geolocation_zip_code_prefix, AVG(geolocation_lat), AVG(geolocation_lng) FROM geolocation
+           WHERE geolocation_zip_code_prefix IS NOT NULL GROUP BY 1""", root)
+    where = {z: (la, lo) for z, la, lo in pts}
+    for r in rows:
+        p = xyz(*where[r.zip_code])
+        d = {h: sum((a - b) ** 2 for a, b in zip(p, c)) for h, c in centres.items()}
+        assert d[r.hub_id] <= min(d.values()) + 1e-9

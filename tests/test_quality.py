@@ -68,3 +68,24 @@ def test_city_spelling_variants_folds_case_accents_and_forms(spark, tmp_path):
         (1037, "sao paulo"): (tuple(sorted([sp, "SAO PAULO", sp + " ", decomposed], key=lambda s: s.encode())), 5),
         (2000, "rio"): (("Rio", "rio"), 3),
     }
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_city_spelling_variants_match_python_over_all_rows(spark, sf):
+    from starmart.functions.text import fold_name
+    from tests.oracle import duck
+
+    root = data_root(sf)
+    _, rows = duck("""SELECT customer_zip_code_prefix, customer_city FROM buyers
+                      UNION ALL SELECT seller_zip_code_prefix, seller_city FROM sellers
+                      UNION ALL SELECT geolocation_zip_code_prefix, geolocation_city FROM geolocation""", root)
+    groups = {}
+    for z, c in rows:
+        if z is None or c is None:
+            continue
+        g = groups.setdefault((z, fold_name(c)), {})
+        g[c] = g.get(c, 0) + 1
+    want = {k: (tuple(sorted(v, key=lambda s: s.encode())), sum(v.values())) for k, v in groups.items() if len(v) >= 2}
+    got = {(r.zip_code, r.city_key): (tuple(r.variants), r.n_rows)
+           for r in quality.city_spelling_variants_job(spark, root).collect()}
+    assert got == want
