@@ -209,3 +209,29 @@ def test_declared_schemas_skip_inference_and_agree_with_it(spark, scratch):
     ga, gb = gold_from_zone(spark, zones_in(os.path.join(scratch, "a"))), gold_from_zone(spark, zones_in(os.path.join(scratch, "b")))
     for name in ga:
         assert rows(ga[name]) == rows(gb[name]), name
+
+
+def test_s3a_options_take_keys_from_the_caller():
+    from starmart.sources.zones import s3a_options
+
+    opts = s3a_options("http://store:9000", ssl=False)
+    assert opts["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
+    assert opts["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
+    assert not any("key" in k for k in opts)
+    # Made-up keys for the test.
+    keyed = s3a_options("http://store:9000", access_key="AK-TEST", secret_key="SK-TEST")
+    assert keyed["spark.hadoop.fs.s3a.access.key"] == "AK-TEST"
+    with pytest.raises(ValueError):
+        s3a_options("http://store:9000", access_key="only-one")
+
+
+def test_failed_warehouse_load_raises(spark, scratch):
+    from starmart.sources.jdbc import JdbcTarget, write_jdbc
+
+    df = spark.createDataFrame([(1,)], "x int")
+    # A driver class that does not exist: the load must raise, not be logged and skipped.
+    target = JdbcTarget(url="jdbc:nowhere://localhost/none", driver="org.example.NoSuchDriver",
+                        user="u", password="made-up")
+    assert "made-up" not in repr(target)
+    with pytest.raises(Exception):
+        write_jdbc(df, "t", target)
