@@ -52,7 +52,9 @@ class MonthlyLoader:
         return set(self.table.versions())
 
     def load(self, raw: DataFrame, batch: int) -> None:
-        fact = fact_orders(silver_orders(month_slice(raw, batch))).distinct()
+        # Copies of an order inside a batch are equal, and reading keeps one row
+        # per order, so the batch is written as it comes (no shuffle).
+        fact = fact_orders(silver_orders(month_slice(raw, batch)))
         self.table.upsert(fact.select(*FACT_ORDER_COLUMNS), batch)
 
     def run(self, raw: DataFrame, batches: list[int] | None = None, stop_after: int | None = None) -> list[int]:
