@@ -72,6 +72,7 @@ class MonthlyLoader:
 
 
 def incremental_fact_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the orders fact month by month into a keyed target; return its current rows."""
     loader = MonthlyLoader(spark, work_root(spark, "incremental_fact_orders"))
     loader.run(read_raw(spark, root, "purchases"))
     return loader.read()

@@ -166,30 +166,36 @@ def _silver_then_gold(spark: SparkSession, job: str, silver_name: str, gold_name
 
 
 def dim_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write silver customers and publish the customer dimension."""
     return _silver_then_gold(spark, "dim_customers", "customers", "dim_customers",
                              dim_customers(read_raw(spark, root, "buyers")))
 
 
 def dim_products_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write silver products and publish the product dimension."""
     return _silver_then_gold(spark, "dim_products", "products", "dim_products",
                              dim_products(read_raw(spark, root, "products")))
 
 
 def fact_items_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write silver items and publish the order-items fact."""
     return _silver_then_gold(spark, "fact_items", "items", "fact_items",
                              fact_items(read_raw(spark, root, "purchase_items")))
 
 
 def dim_sellers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write silver sellers and publish the seller dimension."""
     return _silver_then_gold(spark, "dim_sellers", "sellers", "dim_sellers",
                              dim_sellers(read_raw(spark, root, "sellers"), read_raw(spark, root, "geolocation")))
 
 
 def zip_centroids_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean coordinate and point count per postal prefix."""
     return zip_centroids(read_raw(spark, root, "geolocation"))
 
 
 def dim_customers_geo_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension with postal-prefix coordinates."""
     return dim_customers_geo(read_raw(spark, root, "buyers"), read_raw(spark, root, "geolocation"))
 
 

@@ -152,18 +152,21 @@ def _stream_of(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def stream_silver_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the orders export into silver orders (repeats kept); return the silver table."""
     out = work_root(spark, "stream_silver_orders")
     _run(start_silver_orders(_stream_of(spark, root, "purchases"), f"{out}/silver/orders", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/silver/orders")
 
 
 def stream_dedup_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the orders export into silver with every order once; return the silver table."""
     out = work_root(spark, "stream_dedup_orders")
     _run(start_dedup_orders(_stream_of(spark, root, "purchases"), f"{out}/silver/orders", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/silver/orders")
 
 
 def stream_orders_per_hour_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the orders export into hourly row and order counts; return the counts."""
     out = work_root(spark, "stream_orders_per_hour")
     table = KeyedTable(spark, f"{out}/gold/orders_per_hour", ["window_start"])
     _run(start_orders_per_hour(_stream_of(spark, root, "purchases"), table, f"{out}/checkpoint"))
@@ -171,6 +174,7 @@ def stream_orders_per_hour_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the orders export into delivered and late counts per delivery day."""
     out = work_root(spark, "stream_daily_deliveries")
     table = KeyedTable(spark, f"{out}/gold/daily_deliveries", ["delivery_day"])
     _run(start_daily_deliveries(_stream_of(spark, root, "purchases"), table, f"{out}/checkpoint"))
@@ -178,6 +182,7 @@ def stream_daily_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_items_enriched_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream order lines, enriched with category and seller state, into a table."""
     out = work_root(spark, "stream_items_enriched")
     products = spark.read.parquet(f"{root}/products.parquet")
     sellers = spark.read.parquet(f"{root}/sellers.parquet")
@@ -187,6 +192,7 @@ def stream_items_enriched_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_upsert_fact_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the orders export into a keyed orders fact (upserts); return its current rows."""
     out = work_root(spark, "stream_upsert_fact_orders")
     table = KeyedTable(spark, f"{out}/gold/fact_orders", ["order_id"])
     _run(start_upsert_fact_orders(_stream_of(spark, root, "purchases"), table, f"{out}/checkpoint"))
@@ -197,6 +203,7 @@ def stream_upsert_fact_orders_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_seller_running_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream order lines into running line counts and revenue per seller."""
     out = work_root(spark, "stream_seller_running_revenue")
     table = KeyedTable(spark, f"{out}/gold/seller_revenue", ["seller_id"])
     _run(start_seller_running_revenue(_stream_of(spark, root, "purchase_items"), table, f"{out}/checkpoint"))
