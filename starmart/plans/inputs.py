@@ -3,7 +3,8 @@
 Analytics count a row repeated in every column once.  Rows of the order,
 order-line and customer exports that agree on their copy key are full copies,
 so removing repeats on the key after projecting gives the same rows as
-comparing whole rows, while the scan reads only the needed columns.
+comparing whole rows, while the scan reads only the needed columns.  Products
+and sellers never repeat their key, so they are read as they are.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import days_between
-from starmart.sources.tables import COPY_KEYS, read_raw
+from starmart.sources.tables import COPY_KEYS, UNIQUE_TABLES, read_raw
 
 
 def once(spark: SparkSession, root: str, table: str, columns: Sequence[str]) -> DataFrame:
@@ -28,6 +29,8 @@ def once(spark: SparkSession, root: str, table: str, columns: Sequence[str]) ->
     """
     key = COPY_KEYS.get(table)
     df = read_raw(spark, root, table)
+    if table in UNIQUE_TABLES:
+        return df.select(*columns)
     if key is None:
         return df.dropDuplicates().select(*columns)
     cols = list(dict.fromkeys([*key, *columns]))

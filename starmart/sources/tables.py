@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,9 @@ EXPORT_SCHEMAS = {
                    "geolocation_city string, geolocation_state string",
 }
 
+# Exports whose first column never repeats, so no row is ever repeated.
+UNIQUE_TABLES = frozenset({"products", "sellers"})
+
 # First column of each export, the one that names the row.
 KEY_COLUMNS = {
     "purchases": "order_id",
@@ -61,9 +65,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Raw exports are immutable inputs: each session resolves a table's files and
+# schema once and reuses the DataFrame (plans still prune columns per query).
+_RESOLVED: "weakref.WeakKeyDictionary[SparkSession, dict[str, DataFrame]]" = weakref.WeakKeyDictionary()
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw export as a DataFrame (lazy; columns are pruned at the scan)."""
-    return spark.read.parquet(table_path(root, name))
+    path = table_path(root, name)
+    tables = _RESOLVED.setdefault(spark, {})
+    if path not in tables:
+        tables[path] = spark.read.parquet(path)
+    return tables[path]
+
+
+def forget_raw(spark: SparkSession) -> None:
+    """Drop the resolved raw exports of a session, e.g. after the files were replaced."""
+    _RESOLVED.pop(spark, None)
 
 
 def read_raw_tables(spark: SparkSession, root: str, names=RAW_TABLES) -> dict[str, DataFrame]:
