@@ -101,7 +101,8 @@ def _lines_with_state(spark: SparkSession, root: str, cols: list[str]) -> DataFr
     """Lines joined to their order and the order's buyer (customer_state)."""
     orders = once(spark, root, "purchases", ["order_id", "customer_id"])
     buyers = persons(spark, root, ["customer_state"]).select("customer_id", "customer_state")
-    return lines(spark, root, cols).join(orders, "order_id").join(buyers, "customer_id")
+    order_state = orders.join(buyers, "customer_id").select("order_id", "customer_state")
+    return lines(spark, root, cols).join(order_state, "order_id")
 
 
 def top_categories_per_state_job(spark: SparkSession, root: str, k: int = 3) -> DataFrame:

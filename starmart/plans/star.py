@@ -113,9 +113,12 @@ def star_query(items: DataFrame, orders: DataFrame, customers: DataFrame,
     Inner joins of the items fact to the four other gold tables; every
     combination of matching rows counts.  Revenue is summed as DECIMAL(18, 2).
     """
+    # Orders meet customers first (both order-sized), so the items, the largest
+    # table, are shuffled once, by order_id; inner joins keep every combination.
+    order_person = (orders.select("order_id", "customer_id", "delivery_delay_days")
+                    .join(customers.select("customer_id", "customer_unique_id"), "customer_id"))
     joined = (items.select("order_id", "product_id", "seller_id", "price")
-              .join(orders.select("order_id", "customer_id", "delivery_delay_days"), "order_id")
-              .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+              .join(order_person, "order_id")
               .join(products.select("product_id", "category_name"), "product_id")
               .join(sellers.select("seller_id", "seller_state"), "seller_id"))
     return joined.groupBy("seller_state", "category_name").agg(

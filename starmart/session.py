@@ -12,6 +12,11 @@ CLUSTER_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Dimensions (sellers, products, the prefix-centre lookup) are broadcast when
+    # their estimated scanned size is below this, and sort-merge joined beyond
+    # it; facts never fit under it, so they are never broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "128m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "128m",
     # Start shuffles wide and let adaptive execution coalesce them.
     "spark.sql.shuffle.partitions": "8000",
     "spark.sql.files.maxPartitionBytes": "256m",
