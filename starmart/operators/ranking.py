@@ -36,7 +36,10 @@ def count_smaller(df: DataFrame, value: str, out: str = "n_smaller",
         n_buckets = max(16, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("__c"))
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = sorted({b for b in counts.approxQuantile(value, probs, 1.0 / (4 * n_buckets)) if b is not None})
+    bounds = []
+    if probs:
+        q = counts.agg(F.percentile_approx(value, probs, 4 * n_buckets).alias("q")).first()["q"]
+        bounds = sorted({b for b in (q or []) if b is not None})
     bucketed = counts.withColumn("__b", _bucket_expr(F.col(value), bounds))
     totals = {r["__b"]: int(r["__t"]) for r in
               bucketed.groupBy("__b").agg(F.sum("__c").alias("__t")).collect()}
