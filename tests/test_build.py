@@ -235,3 +235,14 @@ def test_failed_warehouse_load_raises(spark, scratch):
     assert "made-up" not in repr(target)
     with pytest.raises(Exception):
         write_jdbc(df, "t", target)
+
+
+def test_orders_without_purchase_timestamp_pass_through(spark):
+    from starmart.plans import star
+
+    raw = spark.createDataFrame([("o1", "c1", "2018-01-10 21:25:13", "2018-01-18 00:00:00")],
+                                "order_id string, customer_id string, order_delivered_customer_date string, "
+                                "order_estimated_delivery_date string")
+    silver = star.silver_orders(raw)
+    assert silver.schema == raw.schema and silver.collect() == raw.collect()
+    assert star.fact_orders(silver).first().delivery_delay_days == -8
