@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
-from starmart.plans.inputs import once, orders_with_delay, persons
+from starmart.plans.inputs import buyer_columns, once, orders_with_delay, persons
 from starmart.sources.tables import read_raw
 
 # Relative standard deviation of the distinct-count sketches (well inside 5%).
@@ -44,7 +44,7 @@ def approx_distinct_products_by_month_job(spark: SparkSession, root: str) -> Dat
 def approx_delay_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     """Exact delivered count and approximate median, p90 and p99 of delay per customer state."""
     orders = orders_with_delay(spark, root, ["customer_id"]).where(F.col("delay").isNotNull())
-    buyers = persons(spark, root, ["customer_state"]).select("customer_id", "customer_state")
+    buyers = buyer_columns(spark, root, ["customer_state"])
     q = F.percentile_approx("delay", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     agg = orders.join(buyers, "customer_id").groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("n_delivered"), q.alias("q"))

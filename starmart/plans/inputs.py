@@ -53,6 +53,11 @@ def persons(spark: SparkSession, root: str, extra: Sequence[str] = ()) -> DataFr
     return once(spark, root, "buyers", ["customer_id", "customer_unique_id", *extra])
 
 
+def buyer_columns(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
+    """Distinct buyers restricted to customer_id and ``columns``."""
+    return once(spark, root, "buyers", ["customer_id", *columns])
+
+
 def lines(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
     """Distinct order lines restricted to ``columns``."""
     return once(spark, root, "purchase_items", ["order_id", "order_item_id", *columns])

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import fractional_days_between, month_start
 from starmart.functions.geo import haversine_km
 from starmart.functions.numbers import as_money
-from starmart.plans.inputs import delay_days, lines, once, persons
+from starmart.plans.inputs import buyer_columns, delay_days, lines, once
 from starmart.plans.star import DEFAULT_CATEGORY, zip_centroids
 from starmart.sources.tables import read_raw, work_root
 
@@ -44,8 +44,7 @@ def order_features(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct order: label inputs and features known at purchase time."""
     orders = once(spark, root, "purchases", ["order_id", "customer_id", "order_purchase_timestamp",
                                               "order_estimated_delivery_date", "order_delivered_customer_date"])
-    buyers = persons(spark, root, ["customer_state", "customer_zip_code_prefix"]).select(
-        "customer_id", "customer_state", "customer_zip_code_prefix")
+    buyers = buyer_columns(spark, root, ["customer_state", "customer_zip_code_prefix"])
     sellers = once(spark, root, "sellers", ["seller_id", "seller_state", "seller_zip_code_prefix"])
     # One row per prefix, used for both customers and sellers: materialised once.
     centres = zip_centroids(read_raw(spark, root, "geolocation")).where(F.col("zip_code").isNotNull()).checkpoint()
@@ -215,7 +214,7 @@ def delivery_hub_clusters_job(spark: SparkSession, root: str, k: int = N_HUBS) -
     each prefix with its hub, the hub's centre and the distance to it.
     """
     orders = once(spark, root, "purchases", ["order_id", "customer_id"])
-    buyers = persons(spark, root, ["customer_zip_code_prefix"]).select("customer_id", "customer_zip_code_prefix")
+    buyers = buyer_columns(spark, root, ["customer_zip_code_prefix"])
     volume = (orders.join(buyers, "customer_id").groupBy(F.col("customer_zip_code_prefix").alias("zip_code"))
               .agg(F.count(F.lit(1)).cast("double").alias("n_orders")))
     centres = zip_centroids(read_raw(spark, root, "geolocation")).where(

@@ -14,7 +14,7 @@ from starmart.functions.dates import month_start
 from starmart.functions.numbers import as_money, money_to_double
 from starmart.operators.bands import band_lower
 from starmart.operators.ranking import rank_desc_within, top_k_with_ties
-from starmart.plans.inputs import lines, once, persons, sum_or_zero
+from starmart.plans.inputs import buyer_columns, lines, once, sum_or_zero
 from starmart.plans.star import DEFAULT_CATEGORY
 
 # Order value bands, lower bounds in currency units.
@@ -100,7 +100,7 @@ def seller_rank_in_state_job(spark: SparkSession, root: str) -> DataFrame:
 def _lines_with_state(spark: SparkSession, root: str, cols: list[str]) -> DataFrame:
     """Lines joined to their order and the order's buyer (customer_state)."""
     orders = once(spark, root, "purchases", ["order_id", "customer_id"])
-    buyers = persons(spark, root, ["customer_state"]).select("customer_id", "customer_state")
+    buyers = buyer_columns(spark, root, ["customer_state"])
     order_state = orders.join(buyers, "customer_id").select("order_id", "customer_state")
     return lines(spark, root, cols).join(order_state, "order_id")
 
