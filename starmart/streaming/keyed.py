@@ -4,7 +4,8 @@ Each upsert writes its rows into its own partition ``_version=<n>`` of the
 table folder, replacing that partition if the same version is written again,
 so replaying a micro-batch or rerunning a monthly load is idempotent and costs
 only the size of the batch.  Reading keeps, for every key, the row of the
-highest version.  ``compact`` folds the log into a single version.
+highest version.  ``compact_into`` writes the current rows as a new table with
+a single version, so a long-running stream can move to a compacted table.
 """
 
 from __future__ import annotations
@@ -43,6 +44,17 @@ class KeyedTable:
             F.max_by(F.struct(*values), F.col(VERSION_COLUMN)).alias("__row"))
         return latest.select(*self.keys, *[F.col("__row")[c].alias(c) for c in values])
 
+    def compact_into(self, path: str) -> "KeyedTable":
+        """Write the current rows to ``path`` as one version (the highest one); returns that table.
+
+        The source table is left as it is; point readers and writers at the new
+        one once it is written.
+        """
+        top = max(self.versions(), default=0)
+        target = KeyedTable(self.spark, path, self.keys)
+        target.upsert(self.read(), top)
+        return target
+
     def versions(self) -> list[int]:
         """Versions present in the table (metadata only: one row per partition)."""
         if not self.exists():

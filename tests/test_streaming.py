@@ -100,3 +100,17 @@ def test_monthly_load_restart_and_rerun_leave_target_unchanged(spark, scratch):
     after = rows_of(loader.read())
     assert_same_rows(*after, *before)
     assert_matches(loader.read(), FACT_ORDERS_ONCE_SQL, root)
+
+
+def test_keyed_table_upsert_replay_and_compaction(spark, scratch):
+    t = KeyedTable(spark, os.path.join(scratch, "t"), ["k"])
+    t.upsert(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 0)
+    t.upsert(spark.createDataFrame([("b", 2), ("c", 2)], "k string, v int"), 1)
+    t.upsert(spark.createDataFrame([("b", 2), ("c", 2)], "k string, v int"), 1)
+    want = [("a", 1), ("b", 2), ("c", 2)]
+    assert sorted(tuple(r) for r in t.read().collect()) == want
+    c = t.compact_into(os.path.join(scratch, "compacted"))
+    assert c.versions() == [1]
+    assert sorted(tuple(r) for r in c.read().collect()) == want
+    c.upsert(spark.createDataFrame([("a", 3)], "k string, v int"), 2)
+    assert sorted(tuple(r) for r in c.read().collect()) == [("a", 3), ("b", 2), ("c", 2)]
