@@ -20,11 +20,15 @@ def _col(c: ColumnOrName) -> Column:
 def as_date(c: ColumnOrName, strict: bool = True) -> Column:
     """Timestamp or text to its calendar date.
 
-    ``strict=True`` follows the session's ANSI setting (malformed text raises
-    under ANSI); ``strict=False`` turns malformed text into NULL.
+    Malformed text fails the job with ``strict=True`` (in either ANSI mode) and
+    becomes NULL with ``strict=False``.
     """
     c = _col(c)
-    return F.to_date(c) if strict else F.try_to_date(c)
+    parsed = F.try_to_date(c)
+    if not strict:
+        return parsed
+    bad = c.isNotNull() & parsed.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit("not a date: "), c.cast("string")))).otherwise(parsed)
 
 
 def days_between(end: ColumnOrName, start: ColumnOrName, strict: bool = True) -> Column:

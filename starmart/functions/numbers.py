@@ -22,16 +22,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _strict(c: Column, parsed: Column, what: str) -> Column:
+    # Fail the job on a value that is present but does not parse, whatever the
+    # session's ANSI setting; raise_error is a built-in and stays in codegen.
+    bad = c.isNotNull() & parsed.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit(f"not {what}: "), c.cast("string")))).otherwise(parsed)
+
+
 def as_double(c: Column | str, strict: bool = True) -> Column:
-    """Cast to double.  ``strict`` raises on malformed text under ANSI; otherwise NULL."""
+    """Cast to double.  Malformed text fails the job (``strict``) or becomes NULL."""
     c = _col(c)
-    return c.cast("double") if strict else c.try_cast("double")
+    parsed = c.try_cast("double")
+    return _strict(c, parsed, "a number") if strict else parsed
 
 
 def as_money(c: Column | str, strict: bool = True) -> Column:
-    """Decimal text to ``DECIMAL(18, 2)`` for exact sums."""
+    """Decimal text to ``DECIMAL(18, 2)`` for exact sums; malformed text fails (``strict``) or is NULL."""
     c = _col(c)
-    return c.cast(MONEY_TYPE) if strict else c.try_cast(MONEY_TYPE)
+    parsed = c.try_cast(MONEY_TYPE)
+    return _strict(c, parsed, "an amount") if strict else parsed
 
 
 def money_to_double(c: Column | str) -> Column:

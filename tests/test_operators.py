@@ -40,9 +40,13 @@ def test_dates_strict_and_lenient(spark):
     assert got == [2, None]
     bad = spark.createDataFrame([("nope",)], "t string")
     assert bad.select(as_date("t", strict=False).alias("d")).first().d is None
-    if spark.conf.get("spark.sql.ansi.enabled") == "true":
-        with pytest.raises(Exception, match="CAST_INVALID_INPUT|CANNOT_PARSE"):
-            bad.select(as_date("t")).collect()
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            with pytest.raises(Exception, match="not a date: nope"):
+                bad.select(as_date("t")).collect()
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
 
 
 def test_money_parsing(spark):
@@ -51,9 +55,13 @@ def test_money_parsing(spark):
     rows = df.select(as_double("p", strict=False).alias("d"), is_plain_decimal("p").alias("ok")).collect()
     assert [r.d for r in rows[:4]] == [89.9, 89.9, 90.0, None]
     assert [r.ok for r in rows] == [True, True, True, False, False, True, False]
-    if spark.conf.get("spark.sql.ansi.enabled") == "true":
-        with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
-            spark.createDataFrame([("abc",)], "p string").select(as_double("p")).collect()
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            with pytest.raises(Exception, match="not a number: abc"):
+                spark.createDataFrame([("abc",)], "p string").select(as_double("p")).collect()
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
 
 
 def test_status_and_distance(spark):
