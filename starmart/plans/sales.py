@@ -351,3 +351,39 @@ SELECT band_lower_g, COUNT(*) AS n_lines, AVG(CAST(f AS DOUBLE)) AS avg_freight,
        CASE WHEN SUM(p) <> 0 THEN CAST(SUM(f) AS DOUBLE) / CAST(SUM(p) AS DOUBLE) END AS freight_ratio
 FROM l WHERE band_lower_g IS NOT NULL GROUP BY 1
 """
+
+
+# Months without lines after which a seller counts as churned.
+CHURN_GAP_MONTHS = 3
+
+
+def seller_activity_churn_job(spark: SparkSession, root: str, gap: int = CHURN_GAP_MONTHS) -> DataFrame:
+    """Per seller: first and last month with lines, active months, and whether it has churned.
+
+    Lines are dated by their order's purchase month; a seller has churned when
+    its last active month lies ``gap`` or more months before the last month of
+    the data.
+    """
+    active = (lines(spark, root, ["seller_id"]).join(_order_months(spark, root), "order_id")
+              .select("seller_id", "month").distinct())
+    last = active.agg(F.max("month").alias("m")).first()["m"]
+    per = active.groupBy("seller_id").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+        F.count(F.lit(1)).alias("active_months"))
+    since = F.months_between(F.lit(last), F.col("last_month")).cast("int")
+    return per.select("seller_id", "first_month", "last_month", "active_months",
+                      since.alias("months_since_last"), (since >= gap).alias("churned"))
+
+
+SELLER_ACTIVITY_CHURN_SQL = f"""
+WITH {_DISTINCT},
+a AS (SELECT DISTINCT i.seller_id, CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS month
+      FROM i JOIN o ON i.order_id = o.order_id),
+last AS (SELECT MAX(month) AS m FROM a),
+p AS (SELECT seller_id, MIN(month) AS first_month, MAX(month) AS last_month, COUNT(*) AS active_months
+      FROM a GROUP BY 1)
+SELECT seller_id, first_month, last_month, active_months,
+       CAST(date_diff('month', last_month, m) AS INT) AS months_since_last,
+       date_diff('month', last_month, m) >= 3 AS churned
+FROM p, last
+"""
