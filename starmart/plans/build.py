@@ -21,7 +21,7 @@ from starmart.sources.csv import land_csv, read_csv
 from starmart.sources.jdbc import JdbcTarget, publish_tables
 from starmart.sources.parquet import read_parquet, write_parquet
 from starmart.sources.tables import RAW_TABLES
-from starmart.sources.zones import Zones, check_disjoint
+from starmart.sources.zones import Zones
 
 # Silver table name -> gold table name, in build order.
 SILVER_TO_GOLD = {
@@ -136,4 +136,4 @@ def publish_gold(spark: SparkSession, zones: Zones, warehouse: JdbcTarget) -> Da
 
 
 __all__ = ["BuildOptions", "build_star", "gold_from_zone", "star_query_over", "star_sql", "infer_csv_schemas",
-           "publish_gold", "check_disjoint", "SILVER_TO_GOLD"]
+           "publish_gold", "SILVER_TO_GOLD"]
