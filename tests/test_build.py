@@ -246,3 +246,20 @@ def test_orders_without_purchase_timestamp_pass_through(spark):
     silver = star.silver_orders(raw)
     assert silver.schema == raw.schema and silver.collect() == raw.collect()
     assert star.fact_orders(silver).first().delivery_delay_days == -8
+
+
+def test_command_line_runs_a_job_and_lists_jobs(spark, scratch, capsys):
+    from starmart.__main__ import main
+    from starmart.catalog import jobs
+
+    assert "star_query" in jobs() and "monthly_sales" in jobs() and len(jobs()) >= 60
+    assert main(["list"]) == 0
+    assert "seller_scorecard" in capsys.readouterr().out
+    out = os.path.join(scratch, "monthly")
+    assert main(["run", "monthly_sales", "--root", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
+                 "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
+    src = write_sources(os.path.join(scratch, "src"))
+    z = os.path.join(scratch, "z")
+    assert main(["build", "--source", src, "--raw", f"{z}/raw", "--silver", f"{z}/silver", "--gold", f"{z}/gold"]) == 0
+    assert spark.read.parquet(f"{z}/gold/fact_orders").count() == 6
