@@ -263,3 +263,19 @@ def test_command_line_runs_a_job_and_lists_jobs(spark, scratch, capsys):
     z = os.path.join(scratch, "z")
     assert main(["build", "--source", src, "--raw", f"{z}/raw", "--silver", f"{z}/silver", "--gold", f"{z}/gold"]) == 0
     assert spark.read.parquet(f"{z}/gold/fact_orders").count() == 6
+
+
+def test_landing_keeps_quotes_commas_and_line_breaks(spark, scratch):
+    from starmart.sources.csv import read_csv
+
+    folder = os.path.join(scratch, "src")
+    os.makedirs(folder)
+    # Made-up rows: a doubled quote, a quoted comma, a quoted line break, blanks kept.
+    with open(os.path.join(folder, "odd.csv"), "w", encoding="utf-8") as f:
+        f.write('id,text\n1,"say ""hi"""\n2,"a, b"\n3,"line one\nline two"\n4, padded \n')
+    raw = os.path.join(scratch, "raw")
+    got = {r.file_name: r.n_rows for r in land_csv(spark, folder, raw, multi_line=True).collect()}
+    assert got == {"odd.csv": 4}
+    back = read_csv(spark, zone_path(raw, "odd.csv"), infer=False, multiLine=True)
+    assert sorted(tuple(r) for r in back.collect()) == [
+        ("1", 'say "hi"'), ("2", "a, b"), ("3", "line one\nline two"), ("4", " padded ")]
