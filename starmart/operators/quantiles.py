@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median") -> DataFrame:
     """``group..., out``: the middle value, or the mean of the two middle values."""
     counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("__c"))
+    # Group sizes from a small aggregate (one row per group), so the window below
+    # only keeps a running sum and never buffers a whole group.
+    totals = counts.groupBy(*group).agg(F.sum("__c").alias("__n"))
     w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    wg = Window.partitionBy(*group)
-    pos = (counts.withColumn("__hi", F.sum("__c").over(w))
-           .withColumn("__n", F.sum("__c").over(wg))
+    pos = (counts.withColumn("__hi", F.sum("__c").over(w)).join(totals, list(group))
            .withColumn("__lo", F.col("__hi") - F.col("__c") + 1))
     k1 = F.floor((F.col("__n") + 1) / 2)
     k2 = F.floor(F.col("__n") / 2) + 1
