@@ -60,8 +60,9 @@ def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """One boolean row: True when ``a`` and ``b`` hold the same multiset of rows."""
     from pyspark.sql import functions as F
 
-    cols = a.columns
-    b = b.select(*cols)
+    # The warehouse may hand types back in another form (a timestamp without
+    # zone, a wider integer); compare values in the types that were written.
+    b = b.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in a.schema.fields])
     diff = a.exceptAll(b).unionByName(b.exceptAll(a))
     return diff.agg((F.count(F.lit(1)) == 0).alias("matches"))
 

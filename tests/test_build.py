@@ -279,3 +279,13 @@ def test_landing_keeps_quotes_commas_and_line_breaks(spark, scratch):
     back = read_csv(spark, zone_path(raw, "odd.csv"), infer=False, multiLine=True)
     assert sorted(tuple(r) for r in back.collect()) == [
         ("1", 'say "hi"'), ("2", "a, b"), ("3", "line one\nline two"), ("4", " padded ")]
+
+
+def test_same_rows_is_a_multiset_comparison(spark):
+    from starmart.sources.jdbc import same_rows
+
+    a = spark.createDataFrame([(1, "x", 1.5), (1, "x", 1.5), (2, None, None)], "k int, s string, v double")
+    b = spark.createDataFrame([(2, None, None), (1, "x", 1.5), (1, "x", 1.5)], "k bigint, s string, v double")
+    c = spark.createDataFrame([(1, "x", 1.5), (2, None, None)], "k int, s string, v double")
+    assert same_rows(a, b).first().matches is True
+    assert same_rows(a, c).first().matches is False
