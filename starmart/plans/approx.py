@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
-from starmart.plans.inputs import buyer_columns, once, orders_with_delay, persons
+from starmart.plans.inputs import buyer_columns, orders_with_delay
 from starmart.sources.tables import read_raw
 
 # Relative standard deviation of the distinct-count sketches (well inside 5%).
@@ -26,15 +26,17 @@ HEAVY_SLACK = 0.01
 
 def approx_distinct_buyers_by_state_job(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct persons with an order, per customer state."""
+    # Repeated rows cannot change a distinct count, so neither side is de-duplicated.
     orders = read_raw(spark, root, "purchases").select("customer_id")
-    buyers = persons(spark, root, ["customer_state"])
+    buyers = read_raw(spark, root, "buyers").select("customer_id", "customer_state", "customer_unique_id")
     return (orders.join(buyers, "customer_id").groupBy("customer_state")
             .agg(F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).cast("double").alias("est_persons")))
 
 
 def approx_distinct_products_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct products sold per calendar month of purchase."""
-    orders = once(spark, root, "purchases", ["order_id", "order_purchase_timestamp"]).select(
+    # Repeated rows cannot change a distinct count, so neither side is de-duplicated.
+    orders = read_raw(spark, root, "purchases").select(
         "order_id", month_start("order_purchase_timestamp").alias("month"))
     items = read_raw(spark, root, "purchase_items").select("order_id", "product_id")
     return (items.join(orders, "order_id").groupBy("month")
