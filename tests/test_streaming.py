@@ -114,3 +114,22 @@ def test_keyed_table_upsert_replay_and_compaction(spark, scratch):
     assert sorted(tuple(r) for r in c.read().collect()) == want
     c.upsert(spark.createDataFrame([("a", 3)], "k string, v int"), 2)
     assert sorted(tuple(r) for r in c.read().collect()) == [("a", 3), ("b", 2), ("c", 2)]
+
+
+def test_dedup_restart_with_rocksdb_state(spark, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        root = data_root("sf0.001")
+        parts = _split_into_files(spark, f"{root}/purchases.parquet", os.path.join(scratch, "parts"), 3)
+        src, sink, ckpt = (os.path.join(scratch, x) for x in ("src", "sink", "ckpt"))
+        for upto in (1, 3):
+            _arrive(parts, src, upto)
+            jobs.start_dedup_orders(jobs.read_stream(spark, src, max_files_per_trigger=1), sink, ckpt).awaitTermination()
+        assert_matches(spark.read.parquet(sink), SILVER_ONCE_SQL, root)
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
