@@ -50,3 +50,35 @@ def test_exact_median_matches_statistics(spark, rows):
         if vs:
             want[g] = float(statistics.median(vs))
     assert got == want
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(edges=st.lists(st.tuples(st.integers(0, 25), st.integers(0, 25)), max_size=40),
+       extra=st.lists(st.integers(0, 30), max_size=5))
+def test_connected_components_match_union_find(spark, edges, extra):
+    from starmart.operators.graph import connected_components
+
+    def name(i):
+        return f"n{i:02d}"
+    nodes = sorted({name(i) for e in edges for i in e} | {name(i) for i in extra})
+    if not nodes:
+        return
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(name(a)), find(name(b))
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for n in nodes:
+        groups.setdefault(find(n), []).append(n)
+    want = {n: min(g) for g in groups.values() for n in g}
+    got = connected_components(spark.createDataFrame([(n,) for n in nodes], "node string"),
+                               spark.createDataFrame([(name(a), name(b)) for a, b in edges] or [("x", "x")],
+                                                     "a string, b string").where("a != 'x'"))
+    assert {r.node: r.component for r in got.collect()} == want
