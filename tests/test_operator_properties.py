@@ -82,3 +82,16 @@ def test_connected_components_match_union_find(spark, edges, extra):
                                spark.createDataFrame([(name(a), name(b)) for a, b in edges] or [("x", "x")],
                                                      "a string, b string").where("a != 'x'"))
     assert {r.node: r.component for r in got.collect()} == want
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(-3, 15)),
+                     min_size=1, max_size=80),
+       buckets=st.integers(1, 6))
+def test_rank_within_groups_matches_brute_force(spark, rows, buckets):
+    from starmart.operators.ranking import rank_desc_within
+
+    df = spark.createDataFrame([(i, g, float(v)) for i, (g, v) in enumerate(rows)], "i int, g string, v double")
+    got = {r.i: r.rank for r in rank_desc_within(df, ["g"], "v", n_buckets=buckets).collect()}
+    want = {i: 1 + sum(1 for h, w in rows if h == g and w > v) for i, (g, v) in enumerate(rows)}
+    assert got == want
