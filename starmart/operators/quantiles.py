@@ -1,27 +1,30 @@
-"""Exact per-group median without holding a group's values in one buffer.
+"""Exact per-group median without holding a group's values in one task.
 
-Values are first counted per (group, value); a running count over the sorted
-distinct values of each group (a streaming, spillable window) locates the one
-or two middle positions, whose values are averaged.
+Values are first counted per (group, value); positions within each group come
+from running counts over value ranges of the group (see
+``ranking.positions_within``), which locate the one or two middle positions,
+whose values are averaged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median",
+                 n_buckets: int = 16) -> DataFrame:
     """``group..., out``: the middle value, or the mean of the two middle values."""
+    from starmart.operators.ranking import positions_within
+
+    group = list(group)
     counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("__c"))
-    # Group sizes from a small aggregate (one row per group), so the window below
-    # only keeps a running sum and never buffers a whole group.
     totals = counts.groupBy(*group).agg(F.sum("__c").alias("__n"))
-    w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    pos = (counts.withColumn("__hi", F.sum("__c").over(w)).join(totals, list(group))
-           .withColumn("__lo", F.col("__hi") - F.col("__c") + 1))
+    pos = (positions_within(counts, group, value, "__c", n_buckets).join(totals, group)
+           .withColumn("__lo", F.col("__before") + 1)
+           .withColumn("__hi", F.col("__before") + F.col("__c")))
     k1 = F.floor((F.col("__n") + 1) / 2)
     k2 = F.floor(F.col("__n") / 2) + 1
     covers1 = (F.col("__lo") <= k1) & (k1 <= F.col("__hi"))

@@ -57,34 +57,45 @@ def count_smaller(df: DataFrame, value: str, out: str = "n_smaller",
     return df.join(smaller, value, "left"), acc
 
 
-def rank_desc_within(df: DataFrame, group: Sequence[str], value: str, out: str = "rank",
+def positions_within(counts: DataFrame, group: Sequence[str], value: str, count: str,
                      n_buckets: int = 16) -> DataFrame:
-    """``out`` = 1 + rows of the same group with a strictly higher ``value`` (NULL for NULL values).
+    """Add ``__before``: the count of rows of the same group with a smaller ``value``.
 
-    A window per group would rank a hot group in one task.  Instead each
-    group's distinct values are cut into ``n_buckets`` ranges at approximate
-    quantiles (one small row of bounds per group); running counts are taken per
-    (group, range), and per-range offsets come from a window over the few
-    ranges of each group.
+    ``counts`` holds one row per (group, value) with its multiplicity in
+    ``count``.  Each group's values are cut into ``n_buckets`` ranges at
+    approximate quantiles (one small row of bounds per group); running counts
+    are taken per (group, range) and per-range offsets come from a window over
+    the few ranges of each group, so a hot group is spread over many tasks.
     """
     group = list(group)
-    neg = F.negate(F.col(value))
-    counts = (df.where(F.col(value).isNotNull()).groupBy(*group, neg.alias("__v"))
-              .agg(F.count(F.lit(1)).alias("__c")))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     if probs:
-        bounds = counts.groupBy(*group).agg(F.percentile_approx("__v", probs, 4 * n_buckets).alias("__bounds"))
+        bounds = counts.groupBy(*group).agg(F.percentile_approx(value, probs, 4 * n_buckets).alias("__bounds"))
         bucketed = counts.join(bounds, group).withColumn(
-            "__b", F.size(F.filter("__bounds", lambda b: b < F.col("__v")))).drop("__bounds")
+            "__b", F.size(F.filter("__bounds", lambda b: b < F.col(value)))).drop("__bounds")
     else:
         bucketed = counts.withColumn("__b", F.lit(0))
-    totals = bucketed.groupBy(*group, "__b").agg(F.sum("__c").alias("__t"))
+    totals = bucketed.groupBy(*group, "__b").agg(F.sum(count).alias("__t"))
     before = Window.partitionBy(*group).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*group, "__b", F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__o"))
-    within = Window.partitionBy(*group, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = (bucketed.join(offsets, [*group, "__b"])
-             .select(*group, F.negate(F.col("__v")).alias(value),
-                     (1 + F.col("__o") + F.coalesce(F.sum("__c").over(within), F.lit(0))).cast("int").alias(out)))
+    within = Window.partitionBy(*group, "__b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return (bucketed.join(offsets, [*group, "__b"])
+            .withColumn("__before", F.col("__o") + F.coalesce(F.sum(count).over(within), F.lit(0)))
+            .drop("__b", "__o"))
+
+
+def rank_desc_within(df: DataFrame, group: Sequence[str], value: str, out: str = "rank",
+                     n_buckets: int = 16) -> DataFrame:
+    """``out`` = 1 + rows of the same group with a strictly higher ``value`` (NULL for NULL values).
+
+    Computed on the negated values with ``positions_within``, so a hot group is
+    ranked by many tasks rather than one window partition.
+    """
+    group = list(group)
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*group, F.negate(F.col(value)).alias("__v"))
+              .agg(F.count(F.lit(1)).alias("__c")))
+    ranks = positions_within(counts, group, "__v", "__c", n_buckets).select(
+        *group, F.negate(F.col("__v")).alias(value), (1 + F.col("__before")).cast("int").alias(out))
     return df.join(ranks, [*group, value], "left").select(*df.columns, out)
 
 
