@@ -179,26 +179,40 @@ def category_demand_forecast_job(spark: SparkSession, root: str, months: int = T
     Months without lines count as zero.  The sums over the window need only the
     months that have lines (the sums of t and t^2 are fixed), so no
     category-by-month grid is built.  Returns the forecast month, the forecast,
-    the trend per month and the last observed month's lines.
+    the trend per month, the last observed month's lines, and a one-month
+    backtest: the forecast the same method makes for the last month from the
+    months before it, with its error.
     """
     m = monthly_category_lines(spark, root)
     last = m.agg(F.max("month").alias("last")).first()["last"]
     if last is None:
         return spark.createDataFrame([], "category_name string, month date, forecast_lines double, "
-                                         "trend_per_month double, last_month_lines bigint")
+                                         "trend_per_month double, last_month_lines bigint, "
+                                         "backtest_forecast double, backtest_error double")
     k = months
-    # t = 1 .. k over the trailing window ending at the last month.
-    t = (F.lit(k) - F.months_between(F.lit(last), F.col("month")).cast("int"))
-    win = m.where(t >= 1).withColumn("t", t)
     st, stt = k * (k + 1) / 2.0, k * (k + 1) * (2 * k + 1) / 6.0
-    sums = win.groupBy("category_name").agg(
-        F.sum("n_lines").cast("double").alias("sy"), F.sum(F.col("t") * F.col("n_lines")).cast("double").alias("sty"),
-        F.sum(F.when(F.col("t") == k, F.col("n_lines")).otherwise(0)).cast("bigint").alias("last_month_lines"))
-    slope = (F.lit(k) * F.col("sty") - F.lit(st) * F.col("sy")) / F.lit(k * stt - st * st)
-    intercept = (F.col("sy") - slope * F.lit(st)) / F.lit(k)
-    forecast = F.greatest(F.lit(0.0), intercept + slope * F.lit(k + 1))
+    # t = 1 .. k over the trailing window ending at the last month (t1) or the month before (t0).
+    t1 = F.lit(k) - F.months_between(F.lit(last), F.col("month")).cast("int")
+    t0 = t1 + 1
+    in1, in0 = (t1 >= 1) & (t1 <= k), (t0 >= 1) & (t0 <= k)
+    sums = m.where(t1 >= 0).groupBy("category_name").agg(
+        F.sum(F.when(in1, F.col("n_lines")).otherwise(0)).cast("double").alias("sy"),
+        F.sum(F.when(in1, t1 * F.col("n_lines")).otherwise(0)).cast("double").alias("sty"),
+        F.sum(F.when(in0, F.col("n_lines")).otherwise(0)).cast("double").alias("sy0"),
+        F.sum(F.when(in0, t0 * F.col("n_lines")).otherwise(0)).cast("double").alias("sty0"),
+        F.sum(F.when(t1 == k, F.col("n_lines")).otherwise(0)).cast("bigint").alias("last_month_lines"))
+
+    def fit(sy: str, sty: str):
+        slope = (F.lit(k) * F.col(sty) - F.lit(st) * F.col(sy)) / F.lit(k * stt - st * st)
+        intercept = (F.col(sy) - slope * F.lit(st)) / F.lit(k)
+        return slope, F.greatest(F.lit(0.0), intercept + slope * F.lit(k + 1))
+
+    slope, forecast = fit("sy", "sty")
+    _, backtest = fit("sy0", "sty0")
     return sums.select("category_name", F.add_months(F.lit(last), 1).alias("month"),
-                       forecast.alias("forecast_lines"), slope.alias("trend_per_month"), "last_month_lines")
+                       forecast.alias("forecast_lines"), slope.alias("trend_per_month"), "last_month_lines",
+                       backtest.alias("backtest_forecast"),
+                       (backtest - F.col("last_month_lines")).alias("backtest_error"))
 
 
 def _unit_xyz(lat: str, lng: str) -> list:

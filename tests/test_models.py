@@ -45,15 +45,19 @@ def test_demand_trend_matches_least_squares(spark):
     monthly = models.monthly_category_lines(spark, root).toPandas()
     last = monthly.month.max()
     months = [(last.year * 12 + last.month - 1 - i) for i in range(models.TREND_MONTHS)][::-1]
-    for cat, grp in list(monthly.groupby("category_name"))[:15]:
+    for cat, grp in monthly.groupby("category_name"):
         by = {m.year * 12 + m.month - 1: n for m, n in zip(grp.month, grp.n_lines)}
         y = np.array([by.get(m, 0) for m in months], dtype=float)
-        if y.sum() == 0:
+        if y.sum() == 0 and by.get(months[0] - 1, 0) == 0:
             assert cat not in got
             continue
         slope, intercept = np.polyfit(np.arange(1, len(y) + 1), y, 1)
         assert got[cat].trend_per_month == pytest.approx(slope, abs=1e-9)
         assert got[cat].forecast_lines == pytest.approx(max(0.0, intercept + slope * (len(y) + 1)), abs=1e-9)
+        y0 = np.array([by.get(m - 1, 0) for m in months], dtype=float)
+        s0, i0 = np.polyfit(np.arange(1, len(y0) + 1), y0, 1)
+        assert got[cat].backtest_forecast == pytest.approx(max(0.0, i0 + s0 * (len(y0) + 1)), abs=1e-9)
+        assert got[cat].backtest_error == pytest.approx(got[cat].backtest_forecast - y[-1], abs=1e-9)
 
 
 def test_hub_clusters_assign_every_located_prefix(spark):
