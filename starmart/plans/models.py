@@ -183,7 +183,8 @@ def category_demand_forecast_job(spark: SparkSession, root: str, months: int = T
     backtest: the forecast the same method makes for the last month from the
     months before it, with its error.
     """
-    m = monthly_category_lines(spark, root)
+    # One row per category and month, materialised once for the scalar and the fit.
+    m = monthly_category_lines(spark, root).checkpoint()
     last = m.agg(F.max("month").alias("last")).first()["last"]
     if last is None:
         return spark.createDataFrame([], "category_name string, month date, forecast_lines double, "

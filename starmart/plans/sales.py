@@ -366,10 +366,11 @@ def seller_activity_churn_job(spark: SparkSession, root: str, gap: int = CHURN_G
     """
     active = (lines(spark, root, ["seller_id"]).join(_order_months(spark, root), "order_id")
               .select("seller_id", "month").distinct())
-    last = active.agg(F.max("month").alias("m")).first()["m"]
+    # One row per seller, materialised once: the last month of the data is read from it.
     per = active.groupBy("seller_id").agg(
         F.min("month").alias("first_month"), F.max("month").alias("last_month"),
-        F.count(F.lit(1)).alias("active_months"))
+        F.count(F.lit(1)).alias("active_months")).checkpoint()
+    last = per.agg(F.max("last_month").alias("m")).first()["m"]
     since = F.months_between(F.lit(last), F.col("last_month")).cast("int")
     return per.select("seller_id", "first_month", "last_month", "active_months",
                       since.alias("months_since_last"), (since >= gap).alias("churned"))
