@@ -82,7 +82,8 @@ def _seller_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def top_sellers_by_revenue_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` sellers with the highest revenue, ties at the k-th place included."""
-    ranked = top_k_with_ties(_seller_revenue(spark, root), "revenue", k)
+    # One row per seller, read twice by the top-k (threshold, then rows): materialised once.
+    ranked = top_k_with_ties(_seller_revenue(spark, root).checkpoint(), "revenue", k)
     return ranked.select("seller_id", "revenue", "n_items", "rank")
 
 
