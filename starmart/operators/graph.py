@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.sources.tables import checkpointed
+
 
 def _canonical(edges: DataFrame) -> DataFrame:
     """Undirected edges as (hi, lo) with hi > lo, self-loops and repeats removed."""
@@ -53,9 +55,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     (undirected).  Comparison is Spark's binary string (or numeric) order.
     Needs a checkpoint directory on the session.
     """
-    e = _canonical(edges).checkpoint()
+    e = checkpointed(_canonical(edges))
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+        e = checkpointed(_small_star(_large_star(e)))
         if _converged(e):
             break
     else:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
 from starmart.plans.inputs import buyer_columns, orders_with_delay
-from starmart.sources.tables import read_raw
+from starmart.sources.tables import checkpointed, read_raw
 
 # Relative standard deviation of the distinct-count sketches (well inside 5%).
 DISTINCT_RSD = 0.01
@@ -63,7 +63,7 @@ def heavy_hitters(df: DataFrame, key: str, share: float = HEAVY_SHARE, slack: fl
     inside each task before the shuffle; only the total row count (one number)
     reaches the Spark driver.  Reported counts are exact.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(out)).checkpoint()
+    counts = checkpointed(df.groupBy(key).agg(F.count(F.lit(1)).alias(out)))
     total = counts.agg(F.sum(out).alias("t")).first()["t"] or 0
     threshold = (share - slack / 2.0) * total
     return counts.where(F.col(out) >= F.lit(threshold))

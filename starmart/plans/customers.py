@@ -14,6 +14,7 @@ from starmart.functions.numbers import as_money, money_to_double
 from starmart.operators.ranking import count_smaller
 from starmart.plans.inputs import lines, once, persons
 from starmart.plans.logistics import END_OF_DATA
+from starmart.sources.tables import checkpointed
 
 # Number of score classes of the RFM segmentation.
 RFM_CLASSES = 5
@@ -70,7 +71,7 @@ def rfm_segments_job(spark: SparkSession, root: str) -> DataFrame:
         F.datediff(F.lit(END_OF_DATA), F.to_date(F.max("order_purchase_timestamp"))).alias("recency_days"),
         F.countDistinct("order_id").alias("frequency"),
         money_to_double(F.coalesce(F.sum("p"), F.lit(0))).alias("monetary"))
-    base = base.checkpoint()
+    base = checkpointed(base)
     base = base.withColumn("__neg_recency", -F.col("recency_days"))
     scored, n = count_smaller(base, "frequency", "__f")
     scored, _ = count_smaller(scored, "monetary", "__m")

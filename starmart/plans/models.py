@@ -25,7 +25,7 @@ from starmart.functions.geo import haversine_km
 from starmart.functions.numbers import as_money
 from starmart.plans.inputs import buyer_columns, delay_days, lines, once
 from starmart.plans.star import DEFAULT_CATEGORY, zip_centroids
-from starmart.sources.tables import read_raw, work_root
+from starmart.sources.tables import checkpointed, read_raw, work_root
 
 # Orders purchased before this day train the models; later ones test them.
 TRAIN_UNTIL = dt.date(2023, 7, 1)
@@ -47,7 +47,7 @@ def order_features(spark: SparkSession, root: str) -> DataFrame:
     buyers = buyer_columns(spark, root, ["customer_state", "customer_zip_code_prefix"])
     sellers = once(spark, root, "sellers", ["seller_id", "seller_state", "seller_zip_code_prefix"])
     # One row per prefix, used for both customers and sellers: materialised once.
-    centres = zip_centroids(read_raw(spark, root, "geolocation")).where(F.col("zip_code").isNotNull()).checkpoint()
+    centres = checkpointed(zip_centroids(read_raw(spark, root, "geolocation")).where(F.col("zip_code").isNotNull()))
     li = (lines(spark, root, ["seller_id", "price", "freight_value"])
           .join(sellers, "seller_id", "left")
           .join(centres.select(F.col("zip_code").alias("seller_zip_code_prefix"),
@@ -119,13 +119,13 @@ def late_delivery_model_job(spark: SparkSession, root: str) -> DataFrame:
     The fitted pipeline and the test AUC are written under the job's folder.
     """
     out = work_root(spark, "late_delivery_model")
-    feats = (order_features(spark, root).where(F.col("delivery_delay_days").isNotNull())
-             .withColumn("label", (F.col("delivery_delay_days") > 0).cast("double"))).checkpoint()
+    feats = checkpointed(order_features(spark, root).where(F.col("delivery_delay_days").isNotNull())
+                         .withColumn("label", (F.col("delivery_delay_days") > 0).cast("double")))
     train, test = _split(feats)
     model = train_late_delivery(train)
     model.write().overwrite().save(f"{out}/model")
-    scored = model.transform(test).select(
-        "order_id", "label", vector_to_array("probability")[1].alias("p_late")).checkpoint()
+    scored = checkpointed(model.transform(test).select(
+        "order_id", "label", vector_to_array("probability")[1].alias("p_late")))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="p_late",
                                         metricName="areaUnderROC").evaluate(scored)
     _save_metrics(spark, f"{out}/metrics", {"test_auc": auc})
@@ -146,16 +146,16 @@ def delivery_time_model_job(spark: SparkSession, root: str) -> DataFrame:
     MAE are written with the model.
     """
     out = work_root(spark, "delivery_time_model")
-    feats = order_features(spark, root).checkpoint()
+    feats = checkpointed(order_features(spark, root))
     train, test = _split(feats.where(F.col("delivery_days").isNotNull()))
     # Absolute loss: the long tail of very late deliveries does not drag the fit.
     gbt = GBTRegressor(labelCol="delivery_days", featuresCol="features", lossType="absolute", maxIter=20,
                        maxDepth=4, maxBins=64, minInstancesPerNode=10, seed=7)
     model = Pipeline(stages=[*_feature_stages(), gbt]).fit(train)
     model.write().overwrite().save(f"{out}/model")
-    pred = model.transform(feats).select(
+    pred = checkpointed(model.transform(feats).select(
         "order_id", F.col("prediction").alias("predicted_days"), F.col("delivery_days").alias("actual_days"),
-        (F.col("order_purchase_timestamp") >= F.lit(TRAIN_UNTIL).cast("timestamp_ntz")).alias("in_test")).checkpoint()
+        (F.col("order_purchase_timestamp") >= F.lit(TRAIN_UNTIL).cast("timestamp_ntz")).alias("in_test")))
     held = pred.where(F.col("in_test") & F.col("actual_days").isNotNull())
     ev = RegressionEvaluator(labelCol="actual_days", predictionCol="predicted_days")
     _save_metrics(spark, f"{out}/metrics", {"test_rmse": ev.evaluate(held, {ev.metricName: "rmse"}),
@@ -184,7 +184,7 @@ def category_demand_forecast_job(spark: SparkSession, root: str, months: int = T
     months before it, with its error.
     """
     # One row per category and month, materialised once for the scalar and the fit.
-    m = monthly_category_lines(spark, root).checkpoint()
+    m = checkpointed(monthly_category_lines(spark, root))
     last = m.agg(F.max("month").alias("last")).first()["last"]
     if last is None:
         return spark.createDataFrame([], "category_name string, month date, forecast_lines double, "
@@ -235,7 +235,7 @@ def delivery_hub_clusters_job(spark: SparkSession, root: str, k: int = N_HUBS) -
     centres = zip_centroids(read_raw(spark, root, "geolocation")).where(
         F.col("zip_code").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull())
     pts = centres.join(volume, "zip_code").select("zip_code", "lat", "lng", "n_orders", *_unit_xyz("lat", "lng"))
-    pts = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(pts).checkpoint()
+    pts = checkpointed(VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(pts))
     model = KMeans(k=k, seed=11, weightCol="n_orders", maxIter=50).fit(pts)
     out = work_root(spark, "delivery_hub_clusters")
     model.write().overwrite().save(f"{out}/model")

@@ -16,6 +16,7 @@ from starmart.operators.bands import band_lower
 from starmart.operators.ranking import rank_desc_within, top_k_with_ties
 from starmart.plans.inputs import buyer_columns, lines, once, sum_or_zero
 from starmart.plans.star import DEFAULT_CATEGORY
+from starmart.sources.tables import checkpointed
 
 # Order value bands, lower bounds in currency units.
 ORDER_VALUE_BANDS = [0.0, 50.0, 100.0, 200.0, 500.0, 1000.0]
@@ -83,7 +84,7 @@ def _seller_revenue(spark: SparkSession, root: str) -> DataFrame:
 def top_sellers_by_revenue_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` sellers with the highest revenue, ties at the k-th place included."""
     # One row per seller, read twice by the top-k (threshold, then rows): materialised once.
-    ranked = top_k_with_ties(_seller_revenue(spark, root).checkpoint(), "revenue", k)
+    ranked = top_k_with_ties(checkpointed(_seller_revenue(spark, root)), "revenue", k)
     return ranked.select("seller_id", "revenue", "n_items", "rank")
 
 
@@ -368,9 +369,9 @@ def seller_activity_churn_job(spark: SparkSession, root: str, gap: int = CHURN_G
     active = (lines(spark, root, ["seller_id"]).join(_order_months(spark, root), "order_id")
               .select("seller_id", "month").distinct())
     # One row per seller, materialised once: the last month of the data is read from it.
-    per = active.groupBy("seller_id").agg(
+    per = checkpointed(active.groupBy("seller_id").agg(
         F.min("month").alias("first_month"), F.max("month").alias("last_month"),
-        F.count(F.lit(1)).alias("active_months")).checkpoint()
+        F.count(F.lit(1)).alias("active_months")))
     last = per.agg(F.max("last_month").alias("m")).first()["m"]
     since = F.months_between(F.lit(last), F.col("last_month")).cast("int")
     return per.select("seller_id", "first_month", "last_month", "active_months",

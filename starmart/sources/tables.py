@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,23 +64,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Raw exports are immutable inputs: each session resolves a table's files and
-# schema once and reuses the DataFrame (plans still prune columns per query).
-_RESOLVED: "weakref.WeakKeyDictionary[SparkSession, dict[str, DataFrame]]" = weakref.WeakKeyDictionary()
-
-
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw export as a DataFrame (lazy; columns are pruned at the scan)."""
-    path = table_path(root, name)
-    tables = _RESOLVED.setdefault(spark, {})
-    if path not in tables:
-        tables[path] = spark.read.parquet(path)
-    return tables[path]
-
+    """One raw export as a DataFrame (lazy; columns are pruned at the scan).
 
-def forget_raw(spark: SparkSession) -> None:
-    """Drop the resolved raw exports of a session, e.g. after the files were replaced."""
-    _RESOLVED.pop(spark, None)
+    The files are listed anew on every call, so a query sees files added or
+    replaced since the last one.
+    """
+    return spark.read.parquet(table_path(root, name))
 
 
 def read_raw_tables(spark: SparkSession, root: str, names=RAW_TABLES) -> dict[str, DataFrame]:
@@ -114,3 +103,23 @@ def work_root(spark: SparkSession, job: str) -> str:
     and finished work survives the loss of an executor.
     """
     return f"{checkpoint_base(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, its lineage cut."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(checkpoint_base(spark))
+    return df.checkpoint()
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder and read back.
+
+    Like ``checkpointed``, but columnar and compressed: later readers scan only
+    the columns they need, and both sides of a later join start from files, so
+    adaptive execution can split a hot key on either side.
+    """
+    path = work_root(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
