@@ -7,11 +7,26 @@ Each job takes ``(spark, root)``, where ``root`` holds the tables as
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.llm.simhash import simhash_groups
+from starmart.llm.toxicity import fit_toxicity, score_toxicity
 from starmart.sources.tables import read_raw
 
 
 def simhash_near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the smallest id of its near-duplicate group."""
     return simhash_groups(read_raw(spark, root, "documents"))
+
+
+def _fold(divisor: int):
+    """The remainder that puts a document into a fold: crc32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def toxicity_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its toxicity score, and whether its fold was held out of training."""
+    docs, held_out = read_raw(spark, root, "documents"), F.coalesce(_fold(4) == 2, F.lit(False))
+    model = fit_toxicity(docs.where(~held_out), read_raw(spark, root, "labels"))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
