@@ -6,14 +6,23 @@ Each job takes ``(spark, root)``, where ``root`` holds the tables as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.contamination import find_passages
+from starmart.llm.packing import pack_documents
 from starmart.llm.simhash import simhash_groups
 from starmart.llm.toxicity import fit_toxicity, score_toxicity
 from starmart.sources.tables import read_raw
 
 
+def default_tokenizer() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def simhash_near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the smallest id of its near-duplicate group."""
     return simhash_groups(read_raw(spark, root, "documents"))
@@ -30,3 +39,13 @@ def toxicity_scores_job(spark: SparkSession, root: str) -> DataFrame:
     model = fit_toxicity(docs.where(~held_out), read_raw(spark, root, "labels"))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def packed_sequences_job(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
+    """All documents packed into sequences of at most 1024 tokens, one row per piece."""
+    return pack_documents(read_raw(spark, root, "documents"), tokenizer_path or default_tokenizer())
+
+
+def benchmark_passages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and their similarity."""
+    return find_passages(read_raw(spark, root, "documents"), read_raw(spark, root, "benchmark"))
