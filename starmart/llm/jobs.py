@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starmart.llm.contamination import find_passages
 from starmart.llm.packing import pack_documents
 from starmart.llm.simhash import simhash_groups
+from starmart.llm.topk import top_k
 from starmart.llm.toxicity import fit_toxicity, score_toxicity
 from starmart.sources.tables import read_raw
 
@@ -49,3 +50,9 @@ def packed_sequences_job(spark: SparkSession, root: str, tokenizer_path: str | N
 def benchmark_passages_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and their similarity."""
     return find_passages(read_raw(spark, root, "documents"), read_raw(spark, root, "benchmark"))
+
+
+def nearest_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best matches by inner product of every twentieth vector among all vectors."""
+    vectors = read_raw(spark, root, "embeddings")
+    return top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
