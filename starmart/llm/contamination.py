@@ -29,7 +29,8 @@ SHINGLES_AT_ONCE = 1_000_000
 
 def _shingles(text: str, length: int) -> tuple[F.Column, F.Column]:
     """Two steps: a text's words (letters and digits, lower-cased), and the hashes of runs of ``length`` of them."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), F.lit(r"([\p{L}\p{N}]+)"), 1)
+    text = F.lower(F.coalesce(F.col(text).cast("string"), F.lit("")))
+    words = F.array_remove(F.split(text, r"[^\p{L}\p{N}]+"), "")
     starts = F.when(F.size("words") >= length, F.sequence(F.lit(1), F.size("words") - (length - 1)))
     hashes = F.transform(starts, lambda i: F.xxhash64(*[F.element_at("words", i + k) for k in range(length)]))
     return words, hashes
@@ -70,7 +71,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     The best window of each pair is reported; ``first_word`` counts from 0.
     Whole texts are searched.  Null texts count as empty.  Items with fewer than
     ``shingle_words`` words have no shingle and are never found.  Repeated
-    documents and items are reported once per id.  The default radius leaves a
+    documents and items are reported once per id; documents without an id are not
+    reported.  The default radius leaves a
     pair at the smallest similarity, whose fingerprints differ in about ten
     bits, more than three standard deviations of room.
     """
@@ -79,27 +81,23 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text"))
         .select("item", words.alias("words")).select("item", F.size("words").alias("n"), hashes.alias("own"))
         .where(F.size("own") > 0).distinct().withColumn("fp", _fingerprint(F.col("own"))), "contamination-items")
-    marks = items.select("n", F.posexplode("own").alias("at", "shingle"),
-                         F.col("own").alias("own")).select(
-        "n", "at", "shingle", F.when(F.col("at") > 0, F.get("own", F.col("at") - 1)).alias("before")).distinct()
-    marks = stored(marks, "contamination-shingles")
+    marks = stored(items.select("n", F.posexplode("own").alias("at", "shingle")).distinct(), "contamination-shingles")
     passes = marks.count() // SHINGLES_AT_ONCE + 1
 
-    texts = (docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-             .select("doc", words.alias("words")).select("doc", hashes.alias("all")))
-    places = texts.select("doc", "all", F.posexplode("all").alias("pos", "shingle"))
-
-    def windows(part: DataFrame) -> DataFrame:
-        # One window per run of shared shingles: only where the run begins.
-        begins = F.col("before").isNull() | (F.col("pos") == 0) | (F.get("all", F.col("pos") - 1) != F.col("before"))
-        start = F.greatest(F.col("pos") - F.col("at"), F.lit(0))
-        return (places.join(F.broadcast(part), "shingle").where(begins)
-                .select("doc", "n", start.alias("start"),
-                        F.slice("all", start + 1, F.col("n") - (shingle_words - 1)).alias("window")))
-
-    found = stored(reduce(DataFrame.unionByName, [
-        windows(marks.where(F.pmod(F.xxhash64("shingle"), F.lit(passes)) == i)) for i in range(passes)]),
-        "contamination-windows").distinct().withColumn("window_fp", _fingerprint(F.col("window")))
+    def with_shingles(rows: DataFrame, *others: str) -> DataFrame:
+        return rows.select("doc", *others, words.alias("words")).select("doc", *others, hashes.alias("all"))
+
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where(F.col("doc").isNotNull())
+    # The outer form: for the plain one Spark would add a filter on the array and,
+    # pushing it down, split the text anew for every shingle.
+    shingles = with_shingles(texts).select("doc", F.posexplode_outer("all").alias("pos", "shingle"))
+    starts = [shingles.join(F.broadcast(marks.where(F.pmod(F.xxhash64("shingle"), F.lit(passes)) == i)), "shingle")
+              .select("doc", "n", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"))
+              for i in range(passes)]
+    starts = stored(reduce(DataFrame.unionByName, starts).distinct(), "contamination-starts")
+    found = (with_shingles(texts.join(starts, "doc"), "n", "start")
+             .select("doc", "n", "start", F.slice("all", F.col("start") + 1, F.col("n") - (shingle_words - 1)).alias("window"))
+             .distinct().withColumn("window_fp", _fingerprint(F.col("window"))))
     found = stored(found, "contamination-fingerprints")
 
     left = found.select("doc", "n", "start", "window", "window_fp", _blocks("window_fp", radius).alias("block", "bits"))
