@@ -11,8 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.chat import rotate_speakers
 from starmart.llm.contamination import find_passages
+from starmart.llm.licenses import scan_licenses
 from starmart.llm.packing import pack_documents
+from starmart.llm.pages import extract_pages
+from starmart.llm.quality import fit_rules, score_quality
+from starmart.llm.repeats import remove_repeats
 from starmart.llm.simhash import simhash_groups
 from starmart.llm.topk import top_k
 from starmart.llm.toxicity import fit_toxicity, score_toxicity
@@ -56,3 +61,32 @@ def nearest_vectors_job(spark: SparkSession, root: str) -> DataFrame:
     """The 20 best matches by inner product of every twentieth vector among all vectors."""
     vectors = read_raw(spark, root, "embeddings")
     return top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def quality_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its quality score, and whether its fold was held out of training."""
+    docs, held_out = read_raw(spark, root, "documents"), F.coalesce(_fold(3) == 1, F.lit(False))
+    rules = fit_rules(docs.where(~held_out), read_raw(spark, root, "labels"))
+    return score_quality(docs, rules).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts_job(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(read_raw(spark, root, "pages"))
+
+
+def license_notices_job(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices found in every document."""
+    return scan_licenses(read_raw(spark, root, "documents"))
+
+
+def unique_passages_job(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once strings of 400 bytes that occur elsewhere are removed."""
+    return remove_repeats(read_raw(spark, root, "documents"), length=400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def speaker_views_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation rendered from the point of view of each of its speakers."""
+    return rotate_speakers(read_raw(spark, root, "conversations"))
