@@ -41,7 +41,8 @@ def rotate_speakers(turns: DataFrame, conversation_col: str = "conv_id", turn_co
     own, is_system = F.col("speaker") == F.col("perspective"), F.col("speaker") == system
     role = F.when(own, "assistant").when(is_system, "system").otherwise("user")
     name = F.when(~own & ~is_system, F.col("speaker"))
-    head = F.concat(F.lit(OPEN), role, F.coalesce(F.concat(F.lit(" "), _plain(name)), F.lit("")), F.lit("\n"))
+    named = F.when(name.isNotNull(), F.concat(F.lit(" "), _plain(name))).otherwise("")
+    head = F.concat(F.lit(OPEN), role, named, F.lit("\n"))
     body = F.concat(_plain(F.col("said")), F.lit(CLOSE))
     return (said.join(speakers, F.col("conv").eqNullSafe(F.col("c")))
             .select(F.col("conv").alias(conversation_col), "perspective", F.col("at").alias(turn_col), role.alias("role"),
