@@ -14,11 +14,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from starmart.functions.numbers import strip_blanks
+
 
 def normalise_status(c: Column | str) -> Column:
     """Order status trimmed of surrounding white space and lower-cased."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(c))
+    return F.lower(strip_blanks(c))
 
 
 def fold_name(name: str | None) -> str | None:

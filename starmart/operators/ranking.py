@@ -1,10 +1,9 @@
 """Ranks and counts of smaller values without a single-partition window.
 
 A window with no PARTITION BY runs in one task.  These operators instead
-collapse the input to its distinct values first, then split the value range
-into buckets (from approximate quantiles) so that running counts are computed
-by many tasks; only per-bucket totals (one number per bucket) reach the Spark
-driver.
+collapse the input to its distinct values first, then split the values into
+ranges so that running counts are computed by many tasks and only one total per
+range is summed in a single one.
 """
 
 from __future__ import annotations
@@ -14,14 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _bucket_expr(value: Column, bounds: list[float]) -> Column:
-    # Number of bounds strictly below the value: monotone in the value, so
-    # buckets are contiguous ranges of values.
-    expr = F.lit(0)
-    for b in bounds:
-        expr = expr + F.when(value > F.lit(b), 1).otherwise(0)
-    return expr
+from starmart.sources.tables import stored
 
 
 def count_smaller(df: DataFrame, value: str, out: str = "n_smaller",
@@ -29,32 +21,20 @@ def count_smaller(df: DataFrame, value: str, out: str = "n_smaller",
     """Add ``out`` = number of rows of ``df`` whose ``value`` is strictly smaller.
 
     Returns the DataFrame and the total row count N (rows with a non-NULL value).
-    Ties share one count, so ``1 + out`` is the ascending rank with gaps.
+    Ties share one count, so ``1 + out`` is the ascending rank with gaps.  The
+    distinct values are sorted into ranges, one per partition (``n_buckets`` of
+    them if given), and a small table holds the rows before each range.
     """
-    spark = df.sparkSession
-    if n_buckets is None:
-        n_buckets = max(16, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("__c"))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = []
-    if probs:
-        q = counts.agg(F.percentile_approx(value, probs, 4 * n_buckets).alias("q")).first()["q"]
-        bounds = sorted({b for b in (q or []) if b is not None})
-    bucketed = counts.withColumn("__b", _bucket_expr(F.col(value), bounds))
-    totals = {r["__b"]: int(r["__t"]) for r in
-              bucketed.groupBy("__b").agg(F.sum("__c").alias("__t")).collect()}
-    offsets, acc = {}, 0
-    for b in sorted(totals):
-        offsets[b] = acc
-        acc += totals[b]
-    offset_col = F.lit(0)
-    if offsets:
-        offset_col = F.element_at(
-            F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o))]), F.col("__b"))
+    ranges = counts.repartitionByRange(n_buckets, value) if n_buckets else counts.repartitionByRange(value)
+    ranged = stored(ranges.withColumn("__b", F.spark_partition_id()), "ranges")
+    earlier = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)      # one row per range
+    totals = ranged.groupBy("__b").agg(F.sum("__c").alias("__t"))
+    offsets = totals.select("__b", F.coalesce(F.sum("__t").over(earlier), F.lit(0)).alias("__o"))
     w = Window.partitionBy("__b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    smaller = bucketed.select(
-        value, (offset_col + F.coalesce(F.sum("__c").over(w), F.lit(0))).cast("bigint").alias(out))
-    return df.join(smaller, value, "left"), acc
+    smaller = (ranged.withColumn("__s", F.coalesce(F.sum("__c").over(w), F.lit(0))).join(offsets, "__b")
+               .select(value, (F.col("__o") + F.col("__s")).cast("bigint").alias(out)))
+    return df.join(smaller, value, "left"), int(ranged.agg(F.sum("__c")).first()[0] or 0)
 
 
 def positions_within(counts: DataFrame, group: Sequence[str], value: str, count: str,

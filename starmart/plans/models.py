@@ -176,7 +176,8 @@ def monthly_category_lines(spark: SparkSession, root: str) -> DataFrame:
 def category_demand_forecast_job(spark: SparkSession, root: str, months: int = TREND_MONTHS) -> DataFrame:
     """Next-month order lines per category from a least-squares trend over the trailing months.
 
-    Months without lines count as zero.  The sums over the window need only the
+    Months without lines count as zero, so a category that has not sold for long
+    is forecast at zero.  The sums over the window need only the
     months that have lines (the sums of t and t^2 are fixed), so no
     category-by-month grid is built.  Returns the forecast month, the forecast,
     the trend per month, the last observed month's lines, and a one-month
@@ -196,7 +197,7 @@ def category_demand_forecast_job(spark: SparkSession, root: str, months: int = T
     t1 = F.lit(k) - F.months_between(F.lit(last), F.col("month")).cast("int")
     t0 = t1 + 1
     in1, in0 = (t1 >= 1) & (t1 <= k), (t0 >= 1) & (t0 <= k)
-    sums = m.where(t1 >= 0).groupBy("category_name").agg(
+    sums = m.groupBy("category_name").agg(
         F.sum(F.when(in1, F.col("n_lines")).otherwise(0)).cast("double").alias("sy"),
         F.sum(F.when(in1, t1 * F.col("n_lines")).otherwise(0)).cast("double").alias("sty"),
         F.sum(F.when(in0, F.col("n_lines")).otherwise(0)).cast("double").alias("sy0"),

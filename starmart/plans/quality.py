@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.geo import inside_box
-from starmart.functions.numbers import MONEY_TYPE, is_plain_decimal, strip_blanks
+from starmart.functions.numbers import is_plain_decimal, strip_blanks
 from starmart.functions.text import city_key, normalise_status
 from starmart.plans.inputs import once
 from starmart.plans.star import fact_items, silver_orders
@@ -107,7 +107,7 @@ def order_timeline_violations_job(spark: SparkSession, root: str) -> DataFrame:
 def amount_failure(c: str) -> F.Column:
     """True when an amount is NULL, not a plain decimal once trimmed, or negative."""
     return (F.col(c).isNull() | ~is_plain_decimal(c)
-            | F.coalesce(strip_blanks(c).try_cast(MONEY_TYPE) < 0, F.lit(False)))
+            | F.coalesce(strip_blanks(c).try_cast("double") < 0, F.lit(False)))
 
 
 def split_bad_amounts(items: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -58,9 +58,9 @@ def _fs_and_path(spark: SparkSession, location: str):
 def list_landable(spark: SparkSession, src: str) -> list[str]:
     """Names of the top-level files of ``src`` ending in lower-case ``.csv``.
 
-    Sub-folders, other extensions (``.CSV`` included) and hidden names starting
-    with ``_`` or ``.`` are skipped.  Raises if the folder is missing or holds no
-    such file.
+    Sub-folders and other extensions (``.CSV`` included) are skipped.  Raises if
+    the folder is missing or holds no such file, and for names that start with
+    ``_`` or ``.``: Spark reads such files as empty, so they must be renamed.
     """
     fs, path = _fs_and_path(spark, src)
     if not fs.exists(path) or not fs.getFileStatus(path).isDirectory():
@@ -68,8 +68,10 @@ def list_landable(spark: SparkSession, src: str) -> list[str]:
     names = sorted(
         st.getPath().getName() for st in fs.listStatus(path)
         if st.isFile() and st.getPath().getName().endswith(".csv")
-        and not st.getPath().getName().startswith(("_", "."))
     )
+    hidden = [n for n in names if n.startswith(("_", "."))]
+    if hidden:
+        raise ValueError(f"rename these files, Spark does not read names that start with _ or .: {hidden}")
     if not names:
         raise FileNotFoundError(f"no .csv file in {src}")
     return names

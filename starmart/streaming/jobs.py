@@ -148,6 +148,10 @@ def _run(q: StreamingQuery) -> None:
 
 
 def _stream_of(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """An export as a stream, stored as one file or as a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{table}.parquet")
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return read_stream(spark, path.toString(), max_files_per_trigger=1)
     return read_stream(spark, root, glob=f"{table}.parquet", max_files_per_trigger=1)
 
 

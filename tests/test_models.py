@@ -48,9 +48,6 @@ def test_demand_trend_matches_least_squares(spark):
     for cat, grp in monthly.groupby("category_name"):
         by = {m.year * 12 + m.month - 1: n for m, n in zip(grp.month, grp.n_lines)}
         y = np.array([by.get(m, 0) for m in months], dtype=float)
-        if y.sum() == 0 and by.get(months[0] - 1, 0) == 0:
-            assert cat not in got
-            continue
         slope, intercept = np.polyfit(np.arange(1, len(y) + 1), y, 1)
         assert got[cat].trend_per_month == pytest.approx(slope, abs=1e-9)
         assert got[cat].forecast_lines == pytest.approx(max(0.0, intercept + slope * (len(y) + 1)), abs=1e-9)
