@@ -3,13 +3,12 @@
 A byte goes when it lies in a string of ``length`` bytes that also starts
 anywhere else.  Sorting every suffix of a corpus is not needed for that:
 
-1. Equal texts are looked at once; what occurs in several documents goes anyway.
-2. Every window of ``length`` bytes has an anchor, the shorter string in it with
+1. Every window of ``length`` bytes has an anchor, the shorter string in it with
    the smallest hash.  Equal windows have equal anchors at the same place, so
    windows whose anchor occurs once in the corpus are done.
-3. All windows of one anchor in one text form a context.  Equal contexts repeat
-   as a whole; one of each kind goes on.
-4. The suffixes of the contexts of one anchor are sorted.  Two suffixes are
+2. All windows of one anchor in one text form a context.  Equal contexts repeat
+   as a whole; one of each kind goes on.  Up to here only hashes are moved.
+3. The suffixes of the contexts of one anchor are sorted.  Two suffixes are
    compared through the polynomial hashes of their prefixes: a binary search
    finds their common extension, and the next byte decides.  Moving the start
    one byte to the left keeps the order up to a stable merge by that byte.
@@ -34,6 +33,7 @@ from pyspark.sql import functions as F
 from starmart.sources.tables import stored
 
 BASE = 0x9E3779B97F4A7C15           # odd, so its powers never vanish
+INVERSE = pow(BASE, -1, 1 << 64)     # its powers take the start out of a hash
 POSITION_BITS = 30                  # texts up to a gigabyte
 CONTEXTS_PER_ANCHOR = 4_000         # more different ones are split by window
 CONTEXTS_AT_ONCE = 20_000
@@ -49,25 +49,31 @@ def _prefix_hashes(data: np.ndarray, powers: np.ndarray) -> np.ndarray:
                            np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)], dtype=np.uint64)])
 
 
+def _mixed(h: np.ndarray) -> np.ndarray:
+    """Spreads a polynomial hash over all bits."""
+    h = (h ^ h >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+    return h ^ h >> np.uint64(29)
+
+
 def window_hashes(data: bytes, length: int) -> np.ndarray:
     """A well-mixed hash of every string of ``length`` bytes in ``data``, by start."""
     n = len(data)
     if n < length:
         return np.zeros(0, np.uint64)
     h = _prefix_hashes(np.frombuffer(data, np.uint8), _powers(n))
-    back = _powers(n - length, pow(BASE, -1, 1 << 64))                  # undoes the power of the start
-    out = (h[length:] - h[:-length]) * back
-    out = (out ^ out >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
-    return out ^ out >> np.uint64(29)
+    return _mixed((h[length:] - h[:-length]) * _powers(n - length, INVERSE))
 
 
 def anchors(data: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """``(hash, position, first, last)`` per anchor: the windows starting at first..last have it."""
+    """``(hash, place, context, first, last)`` per anchor: the windows starting at first..last have it.
+
+    ``place`` counts from ``first`` and ``context`` is a hash of all bytes of these windows.
+    """
     size = length // 2
     hashes = window_hashes(data, size)
     span = length - size + 1                         # anchor positions inside one window
     if len(hashes) < span:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     low = np.uint64((1 << POSITION_BITS) - 1)
     order = hashes & ~low | np.arange(len(hashes), dtype=np.uint64)     # ties go to the left
     pad = np.full(-len(order) % span, ~np.uint64(0))
@@ -77,7 +83,10 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     starts = np.arange(len(hashes) - span + 1)
     at = (np.minimum(behind[starts], ahead[starts + span - 1]) & low).astype(np.int64)
     first = np.flatnonzero(np.diff(at, prepend=-1))
-    return hashes[at[first]].view(np.int64), at[first], first, np.append(first[1:], len(at)) - 1
+    last = np.append(first[1:], len(at)) - 1
+    prefix = _prefix_hashes(np.frombuffer(data, np.uint8), _powers(len(data)))
+    context = _mixed((prefix[last + length] - prefix[first]) * _powers(len(data), INVERSE)[first])
+    return hashes[at[first]].view(np.int64), at[first] - first, context.view(np.int64), first, last
 
 
 class SuffixSort:
@@ -161,8 +170,9 @@ def _sorted_contexts(length: int):
         contexts, starts = SuffixSort(t["context"].to_pylist(), groups, t["at"].to_numpy(), length).repeated()
         rows, first, last = _runs(contexts, starts)
         origin = t["first"].to_numpy()[rows]
-        return pa.RecordBatch.from_arrays([t["id"].combine_chunks().take(pa.array(rows)), pa.array(origin + first),
-                                           pa.array(origin + last)], ["id", "first", "last"])
+        return pa.RecordBatch.from_arrays(
+            [t["_key"].combine_chunks().take(pa.array(rows)), pa.array((origin + first).astype("i4")),
+             pa.array((origin + last).astype("i4"))], ["_key", "first", "last"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -186,66 +196,80 @@ def _sorted_contexts(length: int):
     return run
 
 
+def _texts(docs: DataFrame, text_col: str) -> DataFrame:
+    """``docs`` with ``_data``, the text's bytes, and ``_key``, which only equal texts share."""
+    data = F.encode(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "UTF-8")
+    return docs.withColumn("_data", data).withColumn("_key", F.substring(F.unhex(F.sha2("_data", 256)), 1, 16))
+
+
 def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
-    """``(id, first, last)``: runs of starts of repeated windows in texts ``(id, data)`` that all differ."""
+    """``(_key, runs)``: for texts ``(_key, _data)``, runs of starts of repeated windows."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 found = anchors(batch.column(1)[i].as_py(), length)
                 if len(found[0]):
-                    ids = np.full(len(found[0]), batch.column(0)[i].as_py())
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, (ids, *found))),
-                                                     ["id", "anchor", "position", "first", "last"])
-
-    places = "anchor bigint, position bigint, first bigint, last bigint"
-    all_anchors = stored(texts.select("id", "data").mapInArrow(find, f"id bigint, {places}"), "repeats-anchors")
-    often = stored(all_anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "repeats-often")
-    per_text = all_anchors.join(often, "anchor").groupBy("id").agg(
-        F.collect_list(F.struct("anchor", "position", "first", "last")).alias("places"))
+                    keys = pa.array([batch.column(0)[i].as_py()] * len(found[0]), pa.binary())
+                    columns = [pa.array(c.astype(k)) for c, k in zip(found, ("i8", "i4", "i8", "i4", "i4"))]
+                    yield pa.RecordBatch.from_arrays([keys, *columns], ["_key", "anchor", "at", "kind", "first", "last"])
+
+    with_text = texts.select("_key", "_data").where(F.octet_length("_data") >= length)
+    places = stored(with_text.mapInArrow(find, "_key binary, anchor bigint, at int, kind bigint, first int, last int"),
+                    "repeats-anchors")
+    often = stored(places.groupBy("anchor").count().where("count > 1").select("anchor"), "repeats-often")
+    places = stored(places.join(often, "anchor").withColumn("width", F.col("last") - F.col("first")), "repeats-places")
+
+    same = ["anchor", "at", "width", "kind"]
+    kinds = stored(places.groupBy(*same).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("_key", "first", "last")).alias("one")),
+                   "repeats-kinds")
+    whole = places.join(kinds.where("n > 1").select(*same), same).select("_key", "first", "last")
+    mixed = stored(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
+                   .where("kinds > 1 AND least = 1").select("anchor", "kinds"), "repeats-mixed")
+    wanted = kinds.join(mixed, "anchor").select("one._key", F.struct("anchor", "kinds", "at", "one.first", "one.last").alias("place"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for key, data, own in zip(*(batch.column(i) for i in range(3))):
-                key, data = key.as_py(), data.as_py()
-                out += [(p["anchor"], p["position"] - p["first"], key, p["first"], p["last"],
-                         data[p["first"]:p["last"] + length]) for p in own.as_py()]
-            yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in out], schema) if out else \
-                pa.RecordBatch.from_pylist([], schema)
-
-    names = ["anchor", "at", "id", "first", "last", "context"]
-    schema = pa.schema([(n, pa.int64()) for n in names[:5]] + [("context", pa.binary())])
-    contexts = stored(texts.join(per_text, "id").select("id", "data", "places").mapInArrow(
-        cut, "anchor bigint, at bigint, id bigint, first bigint, last bigint, context binary")
-        .withColumn("kind", F.sha2("context", 256)), "repeats-contexts")
-
-    kinds = stored(contexts.groupBy("anchor", "at", "kind").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "first")).alias("one")), "repeats-kinds")
-    whole = contexts.select("anchor", "at", "kind", "id", "first", "last").join(
-        kinds.where("n > 1").select("anchor", "at", "kind"), ["anchor", "at", "kind"]).select("id", "first", "last")
-    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).where(
-        "kinds > 1 AND least = 1").select("anchor", "kinds")
-    left = kinds.join(mixed, "anchor").select("anchor", "kinds", F.col("one.id").alias("id"), F.col("one.first").alias("first"))
-    rest = stored(contexts.drop("kind", "last").join(left, ["anchor", "id", "first"]), "repeats-mixed")
-
-    few = rest.where(F.col("kinds") <= CONTEXTS_PER_ANCHOR).select("anchor", "at", "id", "first", "context")
+            rows = [(p["anchor"], p["kinds"], p["at"], key, p["first"], data[p["first"]:p["last"] + length])
+                    for key, data, own in zip(*(c.to_pylist() for c in batch.columns)) for p in own]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 6, kinds_of)], names)
+
+    names = ["anchor", "kinds", "at", "_key", "first", "context"]
+    kinds_of = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.binary()]
+    contexts = with_text.join(wanted.groupBy("_key").agg(F.collect_list("place").alias("places")), "_key").mapInArrow(
+        cut, "anchor bigint, kinds bigint, at int, _key binary, first int, context binary")
+    rest = stored(contexts.dropDuplicates(["anchor", "_key", "first"]), "repeats-contexts")
+
+    few = rest.where(F.col("kinds") <= CONTEXTS_PER_ANCHOR).select("anchor", "at", "_key", "first", "context")
     sorted_few = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _sorted_contexts(length), "id bigint, first bigint, last bigint")
+        _sorted_contexts(length), "_key binary, first int, last int")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, first, context in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for key, first, context in zip(*(c.to_pylist() for c in batch.columns)):
                 rows = range(len(context) - length + 1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([hashlib.blake2b(context[i:i + length], digest_size=16).digest() for i in rows], pa.binary()),
-                     pa.array([key] * len(rows), pa.int64()), pa.array([first + i for i in rows], pa.int64())],
-                    ["window", "id", "first"])
+                     pa.array([key] * len(rows), pa.binary()), pa.array([first + i for i in rows], pa.int32())],
+                    ["window", "_key", "first"])
 
-    many = stored(rest.where(F.col("kinds") > CONTEXTS_PER_ANCHOR).select("id", "first", "context").mapInArrow(
-        windows, "window binary, id bigint, first bigint"), "repeats-windows")
+    many = stored(rest.where(F.col("kinds") > CONTEXTS_PER_ANCHOR).select("_key", "first", "context").mapInArrow(
+        windows, "window binary, _key binary, first int"), "repeats-windows")
     popular = stored(many.groupBy("window").count().where("count > 1").select("window"), "repeats-popular")
-    single = many.join(popular, "window").select("id", "first", F.col("first").alias("last"))
-    return whole.unionByName(sorted_few).unionByName(single)
+    single = many.join(popular, "window").select("_key", "first", F.col("first").alias("last"))
+    found = whole.unionByName(sorted_few).unionByName(single).distinct()
+    return stored(found.groupBy("_key").agg(F.collect_list(F.struct("first", "last")).alias("runs")), "repeats-runs")
+
+
+def _kept(text: bytes, runs: list[dict] | None, length: int) -> tuple[int, int, bytes]:
+    """Removed bytes, removed runs, and what is left of a text."""
+    if not runs:
+        return 0, 0, text
+    change = np.zeros(len(text) + 1, np.int64)
+    np.add.at(change, [r["first"] for r in runs], 1)
+    np.add.at(change, [r["last"] + length for r in runs], -1)
+    gone = np.cumsum(change[:-1]) > 0
+    spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
+    return int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -256,52 +280,39 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     ``kept`` holds the remaining bytes, ``n_spans`` the number of removed runs.
     Rows with equal texts, repeated rows among them, have equal results.
     """
-    data = F.encode(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "UTF-8")
-    rows = docs.select(F.col(id_col).alias("doc"), data.alias("data")).withColumn("digest", F.sha2("data", 256))
-    texts = stored(rows.groupBy("digest").agg(F.first("data").alias("data"), F.count(F.lit(1)).alias("copies"))
-                   .withColumn("id", F.monotonically_increasing_id()), "repeats-texts")
-    windows = repeated_windows(texts.where(F.octet_length("data") >= length), length)
-    runs = windows.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    texts = _texts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for digest, text, copies, own in zip(*(batch.column(i) for i in range(4))):
-                text = np.frombuffer(text.as_py(), np.uint8)
-                change = np.zeros(len(text) + 1, np.int64)
-                if copies.as_py() > 1 and len(text) >= length:
-                    change[0] = 1
-                for r in own.as_py() or ():
-                    change[r["first"]] += 1
-                    change[r["last"] + length] -= 1
-                gone = np.cumsum(change[:-1]) > 0
-                spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                out.append((digest.as_py(), len(text), int(gone.sum()), spans, text[~gone].tobytes()))
-            columns = list(zip(*out)) or [()] * 5
-            kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["digest", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    cleaned = stored(texts.join(runs, "id", "left").select("digest", "data", "copies", "runs").mapInArrow(
-        clean, "digest string, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"), "repeats-cleaned")
-    return rows.select(F.col("doc").alias(id_col), "digest").join(cleaned, "digest").drop("digest")
-
-
-def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                rows = [(len(t), *_kept(t, r, length)) for t, r in zip(part.column(1).to_pylist(), part.column(2).to_pylist())]
+                columns = [pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()])]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return (texts.join(repeated_windows(texts, length), "_key", "left").select("id", "_data", "runs")
+            .mapInArrow(clean, f"id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+            .withColumnRenamed("id", id_col))
+
+
+def without_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -> DataFrame:
     """``docs`` with every repeated passage cut from its text; the other columns stay as they are.
 
     Texts without a repeat are unchanged, nulls included.  A character that a cut
-    leaves incomplete is dropped.  Rows need distinct ids; those without one are unchanged.
+    leaves incomplete is dropped.
     """
-    changed = remove_repeats(docs, length, id_col, text_col).where("n_removed > 0").select(
-        F.col(id_col).alias("_cleaned_id"), F.col("kept").alias("_kept")).dropDuplicates(["_cleaned_id"])
+    texts = _texts(docs, text_col)
+    names = docs.columns
+    place, last = names.index(text_col), len(names)
 
-    def readable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([b.as_py().decode("utf-8", "ignore") for b in batch.column(1)], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), texts], ["_cleaned_id", "_kept"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    texts = changed.mapInArrow(readable, f"_cleaned_id {kind}, _kept string")
-    joined = docs.join(texts, docs[id_col] == F.col("_cleaned_id"), "left")
-    return joined.select(*[F.coalesce("_kept", docs[c]).alias(c) if c == text_col else docs[c] for c in docs.columns])
+            new = [t if not r else _kept(t.encode(), r, length)[2].decode("utf-8", "ignore")
+                   for t, r in zip(batch.column(place).to_pylist(), batch.column(last).to_pylist())]
+            columns = list(batch.columns[:last])
+            columns[place] = pa.array(new, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return (texts.join(repeated_windows(texts, length), "_key", "left").select(*names, "runs")
+            .mapInArrow(clean, docs.schema))
