@@ -121,5 +121,5 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     adaptive execution can split a hot key on either side.
     """
     path = work_root(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
