@@ -38,8 +38,9 @@ STATISTICS = {
     "line_breaks": lambda: _share("\n"),
     "letters_per_word": lambda: F.length("text") / F.greatest(F.size("words"), F.lit(1)),
     "distinct_words": lambda: F.size(F.array_distinct("words")) / F.greatest(F.size("words"), F.lit(1)),
-    # A word right after itself: neighbours are joined, compared and counted.
-    "repeated_words": lambda: F.regexp_count("text", F.lit(r"(?<!\S)(\S{1,80}) \1(?!\S)")) / F.greatest(F.size("words"), F.lit(1)),
+    # Share of the text that is a word followed by itself.
+    "repeated_words": lambda: 1 - F.length(F.regexp_replace("text", r"(?<!\S)(\S{1,80}) (?=\1(?!\S))", ""))
+    / F.greatest(F.length("text"), F.lit(1)),
 }
 
 
@@ -73,8 +74,10 @@ def fit_rules(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).where(
         F.col("label").isin(0.0, 1.0)).dropDuplicates(["id"])
-    chosen = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(known, "id")
-              .orderBy(F.xxhash64("id"), "id").limit(max_rows))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Only ids are sorted; the texts stay spread over the tasks that measure them.
+    ids = texts.select("id").join(known, "id").orderBy(F.xxhash64("id"), "id").limit(max_rows).dropDuplicates(["id"])
+    chosen = texts.join(ids, "id")
     rows = stored(text_statistics(chosen, "text", "label"), "quality-statistics")
     share = rows.agg(F.avg("label")).first()[0]
     if share is None or share in (0.0, 1.0):
