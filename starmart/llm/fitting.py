@@ -41,3 +41,26 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int =
         if np.abs(step).max() < 1e-6:
             break
     return w
+
+
+def fit_lasso(table: np.ndarray, penalty: float, steps: int = 5000) -> np.ndarray:
+    """Weights of a lasso-penalised logistic regression over yes/no columns, the intercept first.
+
+    The last column is the label.  Equal rows are counted once with their number
+    as weight; the steps are accelerated proximal gradient steps.
+    """
+    rows, counts = np.unique(table, axis=0, return_counts=True)
+    x, y, share = np.column_stack([np.ones(len(rows)), rows[:, :-1]]), rows[:, -1], counts / counts.sum()
+    rate = 4 / np.linalg.eigvalsh(x.T @ (x * share[:, None]))[-1]
+    shrink = np.full(x.shape[1], rate * penalty)
+    shrink[0] = 0
+    w = ahead = np.zeros(x.shape[1])
+    for step in range(steps):
+        error = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - y
+        moved = ahead - rate * (x.T @ (error * share))
+        new = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
+        ahead = new + step / (step + 3) * (new - w)
+        done, w = np.abs(new - w).max() < 1e-7, new
+        if done:
+            break
+    return w

@@ -1,6 +1,9 @@
 import random
 
-from starmart.llm import quality
+import numpy as np
+import pytest
+
+from starmart.llm import fitting, quality
 
 
 def text(rnd, good, n=None):
@@ -43,3 +46,23 @@ def test_one_class_or_no_rows(spark):
     labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
     assert quality.score_quality(docs, quality.fit_rules(docs, labels)).first().score > 0.99
     assert quality.score_quality(docs.limit(0), quality.fit_rules(docs.limit(0), labels)).count() == 0
+
+
+def test_statistics_of_texts(spark):
+    docs = spark.createDataFrame([(1, "A a a b.\n1!"), (2, None), (3, "é|")], "doc_id long, text string")
+    rows = {r.doc_id: r for r in quality.text_statistics(docs, "text", "doc_id").collect()}
+    one = rows[1]
+    assert (one.characters, one.capitals, one.digits, one.line_breaks) == (11, 1 / 11, 1 / 11, 1 / 11)
+    assert (one.letters_per_word, one.distinct_words, one.repeated_words) == (11 / 5, 4 / 5, 1 / 5)
+    assert set(rows[2][1:]) == {0.0} and rows[3].bars == 0.5
+
+
+def test_lasso_meets_its_optimality_conditions():
+    rnd = np.random.default_rng(4)
+    x = rnd.random((400, 12)) < 0.5
+    y = rnd.random(400) < np.where(x[:, 0], 0.9, 0.2)
+    w = fitting.fit_lasso(np.column_stack([x, y]), penalty=0.02)
+    slope = np.column_stack([np.ones(400), x]).T @ (1 / (1 + np.exp(-(w[0] + x @ w[1:]))) - y) / 400
+    assert w[1] > 1 and 0 < (w[1:] == 0).sum() and abs(slope[0]) < 1e-4
+    assert np.abs(slope[1:]).max() < 0.02 + 1e-4
+    assert slope[1:][w[1:] != 0] == pytest.approx(-0.02 * np.sign(w[1:][w[1:] != 0]), abs=1e-4)
