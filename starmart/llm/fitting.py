@@ -11,7 +11,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
                     id_col: str = "doc_id", text_col: str = "text") -> tuple[list[tuple[str, int]], float]:
     """``(text, label)`` of at most ``per_class`` labelled rows of each class, and the share of label 1 in all.
 
-    Rows are chosen by the hash of their id.  Rows with a null id, text or label
+    Rows are chosen by a hash, repeated ones once.  Rows with a null id, text or label
     and texts longer than ``max_chars`` are not used for fitting, so the
     sample's size is bounded.
     """
@@ -19,10 +19,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
              .where(F.col("label").isin(0, 1)).groupBy("id").agg(F.min("label").alias("label")))
     texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
              .where(F.length("text") <= max_chars))
-    rows = texts.join(known, "id").withColumn("pick", F.xxhash64("id", "text"))
+    texts = texts.withColumn("pick", F.xxhash64("id", "text"))
+    # Only ids and hashes are joined and sorted; the few chosen texts are fetched by a second scan.
+    rows = texts.select("id", "pick").join(known, "id")
     share = rows.agg(F.avg("label")).first()[0]
-    return [(r.text, r.label) for label in (0, 1)
-            for r in rows.where(F.col("label") == label).orderBy("pick", "text").limit(per_class).collect()], share or 0.0
+    ones, zeros = (rows.where(F.col("label") == label).distinct().orderBy("pick", "id").limit(per_class) for label in (1, 0))
+    chosen = texts.join(F.broadcast(zeros.union(ones)), ["id", "pick"]).groupBy("label", "pick", "id").agg(
+        F.min("text").alias("text"))
+    return [(r.text, r.label) for r in sorted(chosen.collect(), key=lambda r: (r.label, r.pick, r.text))], share or 0.0
 
 
 def log_odds(share: float) -> float:
