@@ -48,8 +48,8 @@ def toxicity_scores_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences_job(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
-    """All documents packed into sequences of at most 1024 tokens, one row per piece."""
-    return pack_documents(read_raw(spark, root, "documents"), tokenizer_path or default_tokenizer())
+    """Places and checksums of all documents packed into sequences of at most 1024 tokens, one row per piece."""
+    return pack_documents(read_raw(spark, root, "documents"), tokenizer_path or default_tokenizer(), keep_ids=False)
 
 
 def benchmark_passages_job(spark: SparkSession, root: str) -> DataFrame:

@@ -130,7 +130,11 @@ def packed(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Tokenise, cut and pack ``docs``; one row per piece.  An empty table gives no rows."""
-    return packed(stored(token_pieces(docs, tokenizer_path, capacity, end_id, id_col, text_col), "packing-pieces"),
-                  capacity)
+                   id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = True) -> DataFrame:
+    """Tokenise, cut and pack ``docs``; one row per piece.  An empty table gives no rows.
+
+    ``ids`` holds the tokens of each piece.  Without ``keep_ids`` only their
+    checksums and places are returned, which moves far less data.
+    """
+    pieces = token_pieces(docs, tokenizer_path, capacity, end_id, id_col, text_col, keep_ids)
+    return packed(stored(pieces, "packing-pieces"), capacity)

@@ -34,6 +34,7 @@ def test_round_trip(spark):
         assert [r.piece for r in own] == list(range(len(own)))
         assert [(r.start, r.length) for r in own] == packing.cut(len(ids), capacity)
         assert all(zlib.crc32(ids[r.start:r.start + r.length].tobytes()) == r.ids_crc32 for r in own)
+        assert [i for r in own for i in r.ids] == ids.tolist()
     sequences = {}
     for r in got:
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
