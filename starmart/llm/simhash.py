@@ -158,11 +158,25 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """The rows of ``docs`` that are the smallest id of their near-duplicate group.
+    """One row of ``docs`` for each near-duplicate group: the one with the smallest id.
 
-    All columns are kept as they are.  Rows with a null id cannot be told apart
-    and are kept.
+    All columns are kept as they are.  A row with a null id is only chosen when
+    no row of its group has an id.  Of rows with the same id, one text is chosen,
+    and of rows that also have the same text, any one.
     """
-    groups = simhash_groups(docs, id_col, text_col, shingle_words, radius)
-    others = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(others, id_col, "left_anti")
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+                   F.substring(F.unhex(F.sha2(text, 256)), 1, 16).alias("digest"))
+    marked = stored(fingerprints(docs.select(key.alias("_row"), text.alias("text")), "_row", "text", shingle_words),
+                    "simhash-fingerprints")
+    rows = marked.groupBy("fp", "_row").agg(F.count(F.lit(1)).alias("n"))
+    heads = stored(rows.groupBy("fp").agg(F.min(F.struct("_row", "n")).alias("head")), "simhash-heads")
+    groups = stored(linked_groups(heads.select("fp"), radius), "simhash-components")
+    chosen = stored(groups.join(heads, "fp").groupBy("component").agg(F.min("head").alias("head")).select("head.*"),
+                    "simhash-chosen")
+    keyed = docs.withColumn("_row", key)
+    kept = keyed.join(chosen.where("n = 1"), "_row", "left_semi")
+    repeated = chosen.where("n > 1")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.drop("_row")

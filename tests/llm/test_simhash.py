@@ -1,6 +1,6 @@
 import random
 
-from starmart.llm import simhash
+from starmart.llm import repeats, simhash
 
 
 def brute_components(rows, radius=4):
@@ -81,4 +81,13 @@ def test_empty_table_and_null_ids(spark):
     rows = spark.createDataFrame([(None, "a b"), (4, "a b"), (4, "a b"), (None, None)], "doc_id long, text string")
     got = sorted(((r.doc_id, r.component_id) for r in simhash.simhash_groups(rows).collect()), key=str)
     assert got == [(4, 4), (4, 4), (None, 4), (None, None)]
-    assert simhash.keep_one_per_group(rows).count() == 4
+    assert sorted(map(tuple, simhash.keep_one_per_group(rows).collect()), key=str) == [(4, "a b"), (None, None)]
+
+
+def test_one_copy_survives_the_removal_of_repeats(spark):
+    rnd = random.Random(8)
+    same_id, no_id, two_texts = (" ".join(rnd.choices([f"w{i}" for i in range(300)], k=120)) for _ in range(3))
+    rows = [(1, same_id)] * 3 + [(None, no_id)] * 3 + [(1, two_texts), (None, two_texts), (2, two_texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = repeats.without_repeats(simhash.keep_one_per_group(docs), length=400)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, same_id), (None, no_id), (1, two_texts)], key=str)
