@@ -6,8 +6,9 @@ anywhere else.  Sorting every suffix of a corpus is not needed for that:
 1. Every window of ``length`` bytes has an anchor, the shorter string in it with
    the smallest hash.  Equal windows have equal anchors at the same place, so
    windows whose anchor occurs once in the corpus are done.
-2. All windows of one anchor in one text form a context.  Equal contexts repeat
-   as a whole; one of each kind goes on.  Up to here only hashes are moved.
+2. All windows of one anchor in one text form a context.  Contexts with equal
+   128-bit digests repeat as a whole; one of each kind goes on.  Up to here only
+   hashes are moved.
 3. The suffixes of the contexts of one anchor are sorted.  Two suffixes are
    compared through the polynomial hashes of their prefixes: a binary search
    finds their common extension, and the next byte decides.  Moving the start
@@ -67,13 +68,13 @@ def window_hashes(data: bytes, length: int) -> np.ndarray:
 def anchors(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     """``(hash, place, context, first, last)`` per anchor: the windows starting at first..last have it.
 
-    ``place`` counts from ``first`` and ``context`` is a hash of all bytes of these windows.
+    ``place`` counts from ``first`` and ``context`` is a BLAKE2 digest of all bytes of these windows.
     """
     size = length // 2
     hashes = window_hashes(data, size)
     span = length - size + 1                         # anchor positions inside one window
     if len(hashes) < span:
-        return (np.zeros(0, np.int64),) * 5
+        return (np.zeros(0, np.int64),) * 2 + ([],) + (np.zeros(0, np.int64),) * 2
     low = np.uint64((1 << POSITION_BITS) - 1)
     order = hashes & ~low | np.arange(len(hashes), dtype=np.uint64)     # ties go to the left
     pad = np.full(-len(order) % span, ~np.uint64(0))
@@ -84,9 +85,10 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     at = (np.minimum(behind[starts], ahead[starts + span - 1]) & low).astype(np.int64)
     first = np.flatnonzero(np.diff(at, prepend=-1))
     last = np.append(first[1:], len(at)) - 1
-    prefix = _prefix_hashes(np.frombuffer(data, np.uint8), _powers(len(data)))
-    context = _mixed((prefix[last + length] - prefix[first]) * _powers(len(data), INVERSE)[first])
-    return hashes[at[first]].view(np.int64), at[first] - first, context.view(np.int64), first, last
+    view = memoryview(data)
+    context = [hashlib.blake2b(view[a:b], digest_size=16).digest()
+               for a, b in zip(first.tolist(), (last + length).tolist())]
+    return hashes[at[first]].view(np.int64), at[first] - first, context, first, last
 
 
 class SuffixSort:
@@ -204,17 +206,19 @@ def _texts(docs: DataFrame, text_col: str) -> DataFrame:
 
 def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     """``(_key, runs)``: for texts ``(_key, _data)``, runs of starts of repeated windows."""
+    kinds_found = [pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int32()]
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 found = anchors(batch.column(1)[i].as_py(), length)
                 if len(found[0]):
                     keys = pa.array([batch.column(0)[i].as_py()] * len(found[0]), pa.binary())
-                    columns = [pa.array(c.astype(k)) for c, k in zip(found, ("i8", "i4", "i8", "i4", "i4"))]
+                    columns = [pa.array(c, k) for c, k in zip(found, kinds_found)]
                     yield pa.RecordBatch.from_arrays([keys, *columns], ["_key", "anchor", "at", "kind", "first", "last"])
 
     with_text = texts.select("_key", "_data").where(F.octet_length("_data") >= length)
-    places = stored(with_text.mapInArrow(find, "_key binary, anchor bigint, at int, kind bigint, first int, last int"),
+    places = stored(with_text.mapInArrow(find, "_key binary, anchor bigint, at int, kind binary, first int, last int"),
                     "repeats-anchors")
     often = stored(places.groupBy("anchor").count().where("count > 1").select("anchor"), "repeats-often")
     places = stored(places.join(often, "anchor").withColumn("width", F.col("last") - F.col("first")), "repeats-places")

@@ -51,3 +51,13 @@ def test_matches_brute_force(spark, monkeypatch, per_anchor):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_equal_polynomial_hashes_of_different_texts_remove_nothing(spark):
+    # Thue-Morse strings and their complements have the same polynomial hash modulo 2**64.
+    bits = [i.bit_count() % 2 for i in range(2048)]
+    rnd = random.Random(8)
+    head, tail = ("".join(rnd.choices("cdefgh", k=n)) for n in (1500, 1500))
+    texts = [head + "".join("ab"[b ^ flip] for b in bits) + tail for flip in (0, 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.n_removed for r in repeats.remove_repeats(docs, len(texts[0])).collect()] == [0, 0]
