@@ -28,14 +28,23 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = frozenset("nav footer aside form button select dialog menu iframe svg head".split())
 _MAIN = frozenset(("article", "main"))
-_NAMED = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?"
-                    r"|menu|navigation|navbar|newsletter|notice|promo|related|sidebar|sponsor\w*|subscribe)(?![a-z])", re.I)
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+# Whole names of elements that are frame.
+_FRAME_NAME = re.compile(r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|cookie[-_](?:banner|notice)|menu|navigation|navbar"
+                         r"|newsletter|notice|promo|related|sidebar|sponsor\w*|subscribe", re.I)
+
+
+def _named_frame(attributes: str) -> bool:
+    return any(_FRAME_NAME.fullmatch(name) for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split())
 
 
 def lines(page: str | None) -> list[tuple[str, bool, bool]]:
-    """``(text, in an article, part of the frame by its markup)`` of every block with text."""
-    out: list[tuple[str, bool, bool]] = []
-    open_tags: list[tuple[str, bool, bool]] = []
+    """``(text, in an article, part of the frame by its markup)`` of every block with text.
+
+    Names such as ``sidebar`` do not make an element frame that is or holds an article or the whole page.
+    """
+    out: list[tuple[str, list[list]]] = []
+    open_tags: list[list] = []                  # name, article, frame by its tag, frame by its names
     parts: list[str] = []
     page = page or ""
 
@@ -43,7 +52,7 @@ def lines(page: str | None) -> list[tuple[str, bool, bool]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            out.append((text, any(m for _, m, _ in open_tags), any(f for _, _, f in open_tags)))
+            out.append((text, open_tags.copy()))
 
     at = 0
     for m in _TOKEN.finditer(page):
@@ -62,12 +71,16 @@ def lines(page: str | None) -> list[tuple[str, bool, bool]]:
             if depth is not None:
                 del open_tags[depth:]
         elif name not in _VOID and name not in ("p", "li", "tr", "td", "th", "dt", "dd", "option"):
-            inside = any(main for _, main, _ in open_tags)
-            frame = name in _FRAME or name == "header" and not inside or bool(_NAMED.search(m[4]))
-            open_tags.append((name, name in _MAIN, frame))
+            inside = any(tag[1] for tag in open_tags)
+            whole = name in _MAIN or name in ("html", "body")
+            if whole:
+                for tag in open_tags:
+                    tag[3] = False
+            frame = name in _FRAME or name == "header" and not inside
+            open_tags.append([name, name in _MAIN, frame, not whole and _named_frame(m[4])])
     parts.append(re.sub(r"<[^>]*\Z", "", page[at:]))        # a page may be cut inside a tag
     flush()
-    return out
+    return [(text, any(tag[1] for tag in tags), any(tag[2] or tag[3] for tag in tags)) for text, tags in out]
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:

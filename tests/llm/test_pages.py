@@ -36,3 +36,9 @@ def test_extracts_articles_and_differences_plain_pages(spark):
              "", "", "cut", "cut &am"]
     assert got == [(i, t, len(t)) for (i, _, _), t in zip(rows, texts)]
     assert pages.extract_pages(df.limit(0)).count() == 0
+
+
+def test_names_of_wrappers_do_not_make_the_text_frame():
+    page = """<body class="single has-sidebar menu"><div class="sidebar"><p>Intro<article class="post comments-open related">
+<p>Text</p><div class="ad">Buy</div></article></div><div id='menu'>Home</div></body>"""
+    assert pages.lines(page) == [("Intro", False, False), ("Text", True, False), ("Buy", True, True), ("Home", False, True)]
