@@ -1,11 +1,12 @@
 """License notices in texts, by an exact set-similarity join.
 
-Every line of a text is a block of words.  A block matches a template when it
-holds at least ``containment`` of the template's distinct words.  The words of
-the templates are ordered by how often they occur in the corpus, rarest first,
-and three filters leave few blocks to compare:
+A template matches a text when a window of successive words, across line breaks,
+holds at least ``containment`` of the template's distinct words.  The window is
+as long as the template and a little longer, to leave room for other words.  The
+words of the templates are ordered by how often they occur in the corpus, rarest
+first, and three filters leave few texts whose windows are compared:
 
-* prefix: a matching block holds one of the template's rarest words;
+* prefix: a matching text holds one of the template's rarest words;
 * length: it has at least as many words as must be shared;
 * position: behind the first shared word enough of the template is left.
 
@@ -15,7 +16,7 @@ Whole phrases are searched as well, over the words of the entire text.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -56,30 +57,47 @@ def word_counts(texts: DataFrame, wanted: set[bytes]) -> Counter:
     return Counter({bytes(r.word): r.n for r in counts.collect()})       # at most one row per template word
 
 
+def most_together(words: list[bytes], wanted: set[bytes], span: int) -> int:
+    """The largest number of different wanted words within ``span`` successive words."""
+    held, counts, best = deque(), Counter(), 0
+    for i, word in enumerate(words):
+        if word in wanted:
+            held.append((i, word))
+            counts[word] += 1
+            while held[0][0] <= i - span:
+                old = held.popleft()[1]
+                counts[old] -= 1
+                if not counts[old]:
+                    del counts[old]
+            best = max(best, len(counts))
+    return best
+
+
 class TemplateIndex:
     """Templates with their words in corpus order, and an index from prefix words to templates."""
 
     def __init__(self, templates: dict[str, str], counts: Counter, containment: float):
         self.templates, self.prefixes = [], {}
         for text, label in templates.items():
-            own = sorted(set(_split(text.encode())), key=lambda w: (counts[w], w))
+            words = _split(text.encode())
+            own = sorted(set(words), key=lambda w: (counts[w], w))
             need = math.ceil(containment * len(own) - 1e-9)
             for place, word in enumerate(own[:len(own) - need + 1]):
                 self.prefixes.setdefault(word, []).append((len(self.templates), place))
-            self.templates.append((own, need, label))
+            self.templates.append((own, need, int(len(words) / containment + 1e-9), label))
         self.rare = set(self.prefixes)
 
-    def matches(self, block: set[bytes]) -> dict[str, float]:
-        """Labels of the templates that the block contains far enough, with the share contained."""
+    def matches(self, words: list[bytes], distinct: set[bytes]) -> dict[str, float]:
+        """Labels of the templates that a window of the words contains far enough, with the share contained."""
         first: dict[int, int] = {}
-        for word in self.rare & block:
+        for word in self.rare & distinct:
             for template, place in self.prefixes[word]:
                 first[template] = min(place, first.get(template, place))
         found: dict[str, float] = {}
         for template, place in first.items():
-            own, need, label = self.templates[template]
-            if len(block) >= need and len(own) - place >= need:
-                shared = sum(w in block for w in own)
+            own, need, span, label = self.templates[template]
+            if len(distinct) >= need and len(own) - place >= need and sum(w in distinct for w in own) >= need:
+                shared = most_together(words, set(own), span)
                 if shared >= need:
                     found[label] = max(found.get(label, 0.0), shared / len(own))
         return found
@@ -105,7 +123,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     are their smallest and largest start, null if there are none.  ``labels``
     adds the labels of matching templates; both lists are distinct, sorted and
     joined by commas.  ``score`` is the largest share of a template found in a
-    line that matches it, 1 for a phrase, else 0.  A null text counts as empty.
+    window that matches it, 1 for a phrase, else 0.  A null text counts as empty.
     """
     phrases = {p.encode(): label for p, label in (PHRASES if phrases is None else phrases).items()}
     templates = TEMPLATES if templates is None else templates
@@ -117,15 +135,11 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         data = (text or "").encode("utf-8", "surrogatepass")
         words = _split(data)
         distinct = set(words)
-        places, base, found = [], set(), {}
+        places, base, found = [], set(), index.matches(words, distinct)
         for phrase, label in phrases.items():
             if distinct.issuperset(phrase.split()) and (at := _places(words, phrase)):
                 places += at
                 base.add(label)
-        if not index.rare.isdisjoint(distinct):
-            for line in data.split(b"\n"):
-                for label, share in index.matches(set(_split(line))).items():
-                    found[label] = max(share, found.get(label, 0.0))
         return (len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),
                 ",".join(sorted(base | set(found))), 1.0 if base else max(found.values(), default=0.0))
 
