@@ -1,11 +1,12 @@
 """Main text of web pages, by differencing neighbouring pages of a site.
 
 Pages of one host are sorted by URL path, and each is compared with the
-neighbour whose path is most alike.  The lines of both are aligned by their
-longest common subsequence: what they share is the site's frame, not the page's
-text, and goes.  Lines inside an article are only taken out when the markup says
-what they are (menu, notice, advert, form, comments), because neighbouring URLs
-may well show the same article.
+neighbour whose path is most alike and that is not a copy of it, such as a print
+view.  The lines of both are aligned by their longest common subsequence: what
+they share is the site's frame, not the page's text, and goes.  Lines inside an
+article only go when several different neighbours all have them.  What the markup
+names as a menu, notice, advert, form or comments goes in any case.  Without a
+neighbour to compare, a page with an article is cut down to it.
 """
 
 from __future__ import annotations
@@ -14,12 +15,21 @@ import html
 import os
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import islice, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Different pages looked at on either side of a page.
+NEIGHBOURS = 4
+# A neighbour that leaves less than this share of a page's text is a copy of it.
+COPY_REST = 0.1
+# Neighbours that must all have a line of an article before it counts as frame.
+ARTICLE_WITNESSES = 3
+
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title)\b.*?(?:</\1\s*>|\Z)"
                     r"|<(/?)([a-zA-Z][\w-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 # Elements that run on within a line of text.
@@ -102,14 +112,59 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     return out
 
 
-def main_text(own: list[tuple[str, bool, bool]], neighbour: list[tuple[str, bool, bool]]) -> str:
-    """A page's text without its frame and without what it shares with a neighbour outside articles."""
-    outside = [i for i, (_, inside, _) in enumerate(own) if not inside]
-    shared = shared_lines([own[i][0] for i in outside], [t for t, inside, _ in neighbour if not inside])
-    gone = {outside[i] for i in shared}
-    has_article = len(outside) < len(own)
-    return "\n\n".join(text for i, (text, inside, frame) in enumerate(own)
-                       if not frame and i not in gone and (inside or not has_article))
+def main_text(own: list[tuple[str, bool, bool]], neighbours: list[list[tuple[str, bool, bool]]]) -> str:
+    """A page's text without its frame, given the pages around it, the nearest first.
+
+    A neighbour that leaves hardly anything of the page is a copy of it and tells
+    nothing about the frame.
+    """
+    text = [line for line, _, frame in own if not frame]
+    known = [{line for line, _, _ in page} for page in neighbours]
+    rest = [sum(len(line) for line in text if line not in page) for page in known]
+    least = max(max(rest, default=0) / 2, sum(map(len, text)) * COPY_REST, 1)
+    others = [i for i, n in enumerate(rest) if n >= least]
+    gone: set[int] = set()
+    if others:
+        outside = [i for i, (_, inside, _) in enumerate(own) if not inside]
+        shared = shared_lines([own[i][0] for i in outside], [t for t, inside, _ in neighbours[others[0]] if not inside])
+        gone = {outside[i] for i in shared}
+    if len(others) >= ARTICLE_WITNESSES:
+        gone |= {i for i, (line, inside, _) in enumerate(own) if inside and all(line in known[k] for k in others)}
+    only_inside = not others and any(inside for _, inside, _ in own)
+    return "\n\n".join(line for i, (line, inside, frame) in enumerate(own)
+                       if not frame and i not in gone and (inside or not only_inside))
+
+
+def page_texts(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """``(id, url, text)`` of pages ``(id, url, host, path, lines)`` that come sorted by host and path.
+
+    Successive pages with the same lines are handled as one.
+    """
+    def nearest_first(here: tuple, around: list[tuple]) -> list[list]:
+        near = [page for page in around if page[0] == here[0]]
+        return [page[2] for page in sorted(near, key=lambda page: -len(os.path.commonprefix([here[1], page[1]])))]
+
+    def distinct() -> Iterator[tuple | None]:
+        page = None
+        for key, url, host, path, own in rows:
+            if page is None or page[0] != host or page[2] != own:
+                if page:
+                    yield page
+                page = (host, path, own, [])
+            page[3].append((key, url))
+        if page:
+            yield page
+        yield from [None] * NEIGHBOURS
+
+    before, after = deque(maxlen=NEIGHBOURS), deque()
+    for page in distinct():
+        after.append(page)
+        if len(after) > NEIGHBOURS:
+            here = after.popleft()
+            around = [p for pair in zip_longest(reversed(before), after) for p in pair if p]
+            text = main_text(here[2], nearest_first(here, around))
+            yield from ((key, url, text) for key, url in here[3])
+            before.append(here)
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -118,7 +173,7 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     Blocks are joined by an empty line.  A null page gives an empty text.  Pages
     with a null or odd URL are compared among themselves.  Sorting by host and
     path deals a large site over many tasks; a page at the edge of a task is
-    compared with the neighbour it has there.
+    compared with the neighbours it has there.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     dealt = (pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).cast("string").alias("html"))
@@ -126,27 +181,16 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
              .withColumn("path", F.regexp_extract(url, r"^(?:\w+://[^/?#]*)?([^?#]*)", 1)))
     order = ["host", "path", "id"]
 
-    def closeness(a: tuple, b: tuple | None) -> int:
-        return -1 if b is None or a[2] != b[2] else len(os.path.commonprefix([a[3], b[3]]))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for batch in batches:
                 for i in range(batch.num_rows):
                     key, link, page, host, path = (c[i].as_py() for c in batch.columns)
                     yield key, link, host, path, lines(page)
-            yield None
-
-        before, here, out = None, None, []
-        for after in rows():
-            if here is not None:
-                near = max((before, after), key=lambda x: closeness(here, x))
-                text = main_text(here[4], near[4] if closeness(here, near) >= 0 else [])
-                out.append((here[0], here[1], text, len(text)))
-                if len(out) == 500 or after is None:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
-                    out = []
-            before, here = here, after
+
+        texts = page_texts(rows())
+        while out := [(key, link, text, len(text)) for key, link, text in islice(texts, 500)]:
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
     names = ["id", "url", "text", "n_chars"]
     id_type, url_type = (pages.schema[c].dataType.simpleString() for c in (id_col, url_col))

@@ -42,3 +42,19 @@ def test_names_of_wrappers_do_not_make_the_text_frame():
     page = """<body class="single has-sidebar menu"><div class="sidebar"><p>Intro<article class="post comments-open related">
 <p>Text</p><div class="ad">Buy</div></article></div><div id='menu'>Home</div></body>"""
     assert pages.lines(page) == [("Intro", False, False), ("Text", True, False), ("Buy", True, True), ("Home", False, True)]
+
+
+def test_copies_of_a_page_do_not_take_its_text():
+    def texts(*rows):
+        return [t for _, _, t in pages.page_texts((i, None, "a.example", path, pages.lines(page)) for i, (path, page) in enumerate(rows))]
+    plain = "<div>Shop</div><div>{}</div><div>Call us</div>"
+    red, blue = plain.format("Red shoes for long walks"), plain.format("Blue hat against the sun")
+    assert texts(("/1", red), ("/1", red), ("/1/print", red + "<p>1"), ("/2", blue)) == [
+        "Red shoes for long walks"] * 2 + ["Red shoes for long walks\n\n1", "Blue hat against the sun"]
+    assert texts(("/1", red), ("/1", red)) == ["Shop\n\nRed shoes for long walks\n\nCall us"] * 2
+
+
+def test_shared_lines_decide_on_pages_with_articles():
+    page = "<div>Shop</div><div>By {0}</div><article><p>Story of {0}</p><p>Share this</p></article>"
+    rows = [(i, None, "a.example", f"/{i}", pages.lines(page.format(name))) for i, name in enumerate(["Ann", "Bob", "Cleo", "Dan"])]
+    assert [t for _, _, t in pages.page_texts(rows)] == [f"By {n}\n\nStory of {n}" for n in ["Ann", "Bob", "Cleo", "Dan"]]
