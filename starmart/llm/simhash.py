@@ -84,11 +84,17 @@ def _signed(bits: int) -> int:
 
 
 def _variants(fps: DataFrame, radius: int) -> DataFrame:
-    """One row per fingerprint and deleted bit: ``(bit, rest, ...)``; equal rows share a key."""
+    """One row per fingerprint and deleted bit: ``(bit, rest, ...)``; equal rows share a key.
+
+    The rows are many times those of ``fps``, which Spark's size estimates do not
+    see: the fingerprints are spread over all tasks first, and joins of the index
+    must ask for a sort-merge join, or Spark would broadcast it.
+    """
     keys = [F.struct(F.lit(low + i).cast("tinyint").alias("bit"),
                      F.col("fp").bitwiseAND(F.lit(_signed(((1 << width) - 1 << low) & ~(1 << low + i)))).alias("rest"))
             for low, width in _segments(radius) for i in range(width)]
-    return fps.select("*", F.explode(F.array(*keys)).alias("k")).select(
+    spread = fps.repartition(int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.select("*", F.explode(F.array(*keys)).alias("k")).select(
         F.col("k.bit").alias("bit"), F.col("k.rest").alias("rest"), *fps.columns)
 
 
@@ -110,6 +116,23 @@ def _first_shared_bit(a: str, b: str, radius: int) -> F.Column:
     return out
 
 
+def _links_to_pivots(fps: DataFrame, crowded: DataFrame, radius: int) -> DataFrame:
+    """Links ``(a, b)`` between the members of crowded keys and the pivot of each."""
+    return (_variants(fps, radius).join(crowded.hint("merge"), ["bit", "rest"])
+            .where((F.col("fp") != F.col("pivot")) & (_distance("fp", "pivot") <= radius))
+            .select(F.col("fp").alias("a"), F.col("pivot").alias("b")).distinct())
+
+
+def _links_between(grouped: DataFrame, radius: int) -> DataFrame:
+    """Links ``(a, b)`` between fingerprints ``fp`` of different groups ``grp``."""
+    left = _variants(grouped, radius)
+    right = left.select("bit", "rest", F.col("fp").alias("fp2"), F.col("grp").alias("grp2"))
+    return (left.join(right.hint("merge"), ["bit", "rest"])
+            .where((F.col("grp") < F.col("grp2")) & (_distance("fp", "fp2") <= radius)
+                   & (F.col("bit") == _first_shared_bit("fp", "fp2", radius)))
+            .select(F.col("fp").alias("a"), F.col("fp2").alias("b")))
+
+
 def linked_groups(fps: DataFrame, radius: int = 4) -> DataFrame:
     """``(fp, component)`` for distinct fingerprints: the smallest fingerprint reachable by links.
 
@@ -120,19 +143,12 @@ def linked_groups(fps: DataFrame, radius: int = 4) -> DataFrame:
     crowded = stored(_variants(fps, radius).groupBy("bit", "rest")
                      .agg(F.count(F.lit(1)).alias("n"), F.min("fp").alias("pivot"))
                      .where(F.col("n") > CROWDED_KEY).drop("n"), "simhash-pivots")
-    to_pivots = stored(_variants(fps, radius).join(crowded, ["bit", "rest"])
-                       .where((F.col("fp") != F.col("pivot")) & (_distance("fp", "pivot") <= radius))
-                       .select(F.col("fp").alias("a"), F.col("pivot").alias("b")).distinct(), "simhash-pivot-links")
+    to_pivots = stored(_links_to_pivots(fps, crowded, radius), "simhash-pivot-links")
     grouped = fps.withColumn("grp", F.col("fp"))
     if not to_pivots.isEmpty():
         grouped = stored(connected_components(fps.withColumnRenamed("fp", "node"), to_pivots)
                          .select(F.col("node").alias("fp"), F.col("component").alias("grp")), "simhash-groups")
-    left = _variants(grouped, radius)
-    right = left.select("bit", "rest", F.col("fp").alias("fp2"), F.col("grp").alias("grp2"))
-    between = left.join(right, ["bit", "rest"]).where(
-        (F.col("grp") < F.col("grp2")) & (_distance("fp", "fp2") <= radius)
-        & (F.col("bit") == _first_shared_bit("fp", "fp2", radius)))
-    links = to_pivots.unionByName(between.select(F.col("fp").alias("a"), F.col("fp2").alias("b")))
+    links = to_pivots.unionByName(_links_between(grouped, radius))
     return (connected_components(fps.withColumnRenamed("fp", "node"), links)
             .withColumnRenamed("node", "fp"))
 

@@ -91,3 +91,12 @@ def test_one_copy_survives_the_removal_of_repeats(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = repeats.without_repeats(simhash.keep_one_per_group(docs), length=400)
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, same_id), (None, no_id), (1, two_texts)], key=str)
+
+
+def test_the_expanded_index_is_never_broadcast(spark):
+    """The few bytes of these fingerprints must not mislead the planner about the index made from them."""
+    fps = spark.range(100).selectExpr("id * 7919 AS fp", "id * 7919 AS grp")
+    crowded = spark.createDataFrame([(0, 0, 0)], "bit tinyint, rest bigint, pivot bigint")
+    for links in (simhash._links_between(fps, 4), simhash._links_to_pivots(fps.select("fp"), crowded, 4)):
+        plan = links._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
