@@ -18,6 +18,7 @@ from starmart.llm.packing import pack_documents
 from starmart.llm.pages import extract_pages
 from starmart.llm.quality import fit_rules, score_quality
 from starmart.llm.repeats import remove_repeats
+from starmart.llm.sharding import shard_documents
 from starmart.llm.simhash import simhash_groups
 from starmart.llm.topk import top_k
 from starmart.llm.toxicity import fit_toxicity, score_toxicity
@@ -90,3 +91,10 @@ def unique_passages_job(spark: SparkSession, root: str) -> DataFrame:
 def speaker_views_job(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation rendered from the point of view of each of its speakers."""
     return rotate_speakers(read_raw(spark, root, "conversations"))
+
+
+def shards_by_metadata_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in 40 shards of nearly equal bytes, each holding similar documents."""
+    return shard_documents(read_raw(spark, root, "documents"), shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
