@@ -36,9 +36,9 @@ WITH RECURSIVE climb (row, step, parent, place, folded, siblings) AS (
          concat(substring(n.children, 1, 32 * c.place), substring(n.children, 32 * c.place + 33))
   FROM climb c JOIN {nodes} n ON n.node = c.parent
 )
-SELECT row, lower(hex(max_by(folded, step))) AS folded_root,
-       sha2(array_join(transform(array_sort(collect_list(struct(step, siblings))), s -> lower(hex(s.siblings))), ''), 256)
-         AS proof_sha256
+SELECT row, max(CASE WHEN parent IS NULL THEN folded END) AS folded_root,
+       unhex(sha2(array_join(transform(array_sort(collect_list(struct(step, siblings))), s -> lower(hex(s.siblings))), ''),
+                  256)) AS proof
 FROM climb GROUP BY row
 """
 
@@ -58,6 +58,12 @@ def leaf_digest(columns: Sequence[str]) -> Column:
                               for v in values]))
 
 
+def _kept(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back."""
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _link(df: DataFrame) -> DataFrame:
     """Add ``parent`` and ``place``: where each node of a level belongs in the level above."""
     alone = F.col("n") == 1
@@ -66,15 +72,15 @@ def _link(df: DataFrame) -> DataFrame:
         F.when(alone, F.col("up_place")).otherwise((F.col("at") % RUN).cast("int")).alias("place"))
 
 
-def _build(leaves: DataFrame) -> tuple[DataFrame | None, DataFrame]:
-    """All nodes above ``leaves`` (None if there are none), and the top digest of every ``tree``.
+def _build(leaves: DataFrame, path: str) -> tuple[list[str], DataFrame]:
+    """Write the nodes above ``leaves`` level by level; returns their folders and each tree's top digest.
 
     A leaf has its ``tree``, its position ``at`` among the tree's ``n`` leaves, its
     ``digest``, the number ``base`` of the first node above it, and ``up`` and
     ``up_place``, where the top of the tree belongs.  The nodes of a tree with n
     leaves take fewer than n numbers.
     """
-    level, nodes = leaves, None
+    level, written = leaves, []
     tops = level.where("n = 1").select("tree", "digest")
     height = level.agg(F.max("n")).first()[0] or 1
     while height > 1:
@@ -83,14 +89,13 @@ def _build(leaves: DataFrame) -> tuple[DataFrame | None, DataFrame]:
                .agg(F.array_sort(F.collect_list(F.struct(F.col("at").alias("i"), "digest"))).alias("c")))
         children = F.concat(*[F.coalesce(F.get("c", F.lit(i))["digest"], F.lit(b"")) for i in range(RUN)])
         above = F.ceil(F.col("n") / RUN)
-        level = stored(_link(run.select(
+        parents = _link(run.select(
             "tree", "at", (F.col("base") + F.col("at")).alias("node"), children.alias("children"), above.alias("n"),
-            (F.col("base") + above).alias("base"), "up", "up_place").withColumn("digest", _digest(_hex("children")))),
-            "manifest-level")
-        rows = level.select("node", "children", "parent", "place")
-        nodes = rows if nodes is None else nodes.unionByName(rows)
+            (F.col("base") + above).alias("base"), "up", "up_place").withColumn("digest", _digest(_hex("children"))))
+        written.append(f"{path}/{len(written)}")
+        level = _kept(parents, written[-1])
         tops = tops.unionByName(level.where("n = 1").select("tree", "digest"))
-    return nodes, tops
+    return written, tops
 
 
 def _unlimited(spark: SparkSession) -> SparkSession:
@@ -103,18 +108,6 @@ def _unlimited(spark: SparkSession) -> SparkSession:
     return own
 
 
-def _climb(leaves: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``(row, folded_root, proof_sha256)`` per leaf, by the recursive query."""
-    spark, path = leaves.sparkSession, work_root(leaves.sparkSession, "manifest-climb")
-    own = _unlimited(spark)
-    for name, df in (("leaves", leaves), ("nodes", nodes)):
-        df.write.parquet(f"{path}/{name}")
-    climbed = own.sql(CLIMB_SQL, leaves=own.read.schema(leaves.schema).parquet(f"{path}/leaves"),
-                      nodes=own.read.schema(nodes.schema).parquet(f"{path}/nodes"))
-    climbed.write.parquet(f"{path}/climbed")
-    return spark.read.schema(climbed.schema).parquet(f"{path}/climbed")
-
-
 def check_against_manifest(docs: DataFrame, received: Mapping[str, str] | None = None,
                            columns: Sequence[str] = ("doc_id", "source", "lang", "n_chars", "text"),
                            id_col: str = "doc_id", group_col: str = "source") -> DataFrame:
@@ -147,22 +140,26 @@ def check_against_manifest(docs: DataFrame, received: Mapping[str, str] | None =
         "named", "group", "tree", "n", "rank", F.col("tree").alias("base"),
         F.when(several, F.lit(total) + F.floor(F.col("rank") / RUN)).alias("up"),
         F.when(several, (F.col("rank") % RUN).cast("int")).alias("up_place"))
-    leaves = stored(_link(placed.join(trees, ["named", "group"]).withColumn("at", F.col("number") - F.col("tree"))),
-                    "manifest-leaves")
-    nodes, subroots = _build(leaves.select("tree", "at", "n", "digest", "base", "up", "up_place"))
+    work = work_root(spark, "manifest")
+    leaves = _kept(_link(placed.join(trees, ["named", "group"]).withColumn("at", F.col("number") - F.col("tree"))),
+                   f"{work}/leaves")
+    levels, subroots = _build(leaves.select("tree", "at", "n", "digest", "base", "up", "up_place"), f"{work}/inner")
     top_leaves = subroots.join(ranked.select("tree", "rank"), "tree").select(
         F.lit(-1).cast("bigint").alias("tree"), F.col("rank").alias("at"), F.lit(n_groups).cast("bigint").alias("n"),
         "digest", F.lit(total).cast("bigint").alias("base"), F.lit(None).cast("bigint").alias("up"),
         F.lit(None).cast("int").alias("up_place"))
-    top_nodes, root = _build(stored(top_leaves, "manifest-subroots"))
-    root = (root.first() or {"digest": b""})["digest"]
-    links = [n for n in (nodes, top_nodes) if n is not None] or [spark.createDataFrame(
-        [], "node bigint, children binary, parent bigint, place int")]
-    links = links[0].unionByName(links[1]) if len(links) > 1 else links[0]
-
-    climbed = _climb(leaves.select("row", "parent", "place", "received"), links)
-    folded = F.col("folded_root")
-    return (leaves.join(climbed, "row")
-            .join(subroots.select("tree", _hex("digest").alias("subroot")), "tree")
-            .select(F.col("id").alias(id_col), _hex("digest").alias("leaf"), "subroot", F.lit(root.hex()).alias("root"),
-                    "proof_sha256", "folded_root", (folded == root.hex()).alias("verified")))
+    top_levels, root = _build(_kept(top_leaves, f"{work}/subroots"), f"{work}/outer")
+    root = (root.first() or {"digest": b""})["digest"].hex()
+
+    own = _unlimited(spark)
+    nodes = "node bigint, children binary, parent bigint, place int"
+    paths = levels + top_levels
+    climbed = own.sql(CLIMB_SQL, leaves=own.read.schema(leaves.schema).parquet(f"{work}/leaves"),
+                      nodes=own.read.schema(nodes).parquet(*paths) if paths else own.createDataFrame([], nodes))
+    climbed.write.option("compression", "zstd").parquet(f"{work}/climbed")
+    return (leaves.select("row", "id", "digest", "tree")
+            .join(spark.read.schema(climbed.schema).parquet(f"{work}/climbed"), "row")
+            .join(subroots.select("tree", F.col("digest").alias("subroot")), "tree")
+            .select(F.col("id").alias(id_col), _hex("digest").alias("leaf"), _hex("subroot").alias("subroot"),
+                    F.lit(root).alias("root"), _hex("proof").alias("proof_sha256"),
+                    _hex("folded_root").alias("folded_root"), (_hex("folded_root") == root).alias("verified")))
