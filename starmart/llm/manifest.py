@@ -6,7 +6,7 @@ subroot.  The subroots, ordered by source, are hashed the same way to the root.
 Whoever knows the root can check any one document with its proof, the digests of
 its siblings on the way up, without seeing the rest.
 
-The levels are built bottom-up and kept as node rows that name their parent.  A
+The levels are built bottom-up, two at a time, and kept as node rows that name their parent.  A
 recursive query then climbs from every leaf at once: each step looks up the
 parent, appends the siblings to the proof and folds the received document's digest
 with them.  A changed document ends at a different root.
@@ -24,17 +24,35 @@ from starmart.sources.tables import stored, work_root
 
 # Nodes that are hashed together.
 RUN = 3
+# A stored node row spans two levels, so it has this many children and a climb takes half the steps.
+SPAN = RUN * RUN
 
-# One row per leaf and step.  `children` holds the digests of a node's children, 32 bytes each.
-CLIMB_SQL = """
+
+def _fold(run: str, place: str, own: str) -> str:
+    """SQL: the digest of a run of 32-byte digests with ``own`` in its place."""
+    return (f"unhex(sha2(lower(hex(concat(substring({run}, 1, 32 * {place}), {own}, "
+            f"substring({run}, 32 * {place} + 33)))), 256))")
+
+
+def _others(run: str, place: str) -> str:
+    """SQL: a run of digests without the one at ``place``."""
+    return f"concat(substring({run}, 1, 32 * {place}), substring({run}, 32 * {place} + 33))"
+
+
+# One row per leaf and step.  `children` holds the digests below a node row and `middle` the digests of
+# their runs, or null where the children are hashed straight to the node.
+CLIMB_SQL = f"""
 WITH RECURSIVE climb (row, step, parent, place, folded, siblings) AS (
-  SELECT row, 0, parent, place, received, CAST('' AS BINARY) FROM {leaves}
+  SELECT row, 0, parent, place, received, CAST('' AS BINARY) FROM {{leaves}}
   UNION ALL
-  SELECT c.row, c.step + 1, n.parent, n.place,
-         unhex(sha2(lower(hex(concat(substring(n.children, 1, 32 * c.place), c.folded,
-                                     substring(n.children, 32 * c.place + 33)))), 256)),
-         concat(substring(n.children, 1, 32 * c.place), substring(n.children, 32 * c.place + 33))
-  FROM climb c JOIN {nodes} n ON n.node = c.parent
+  SELECT row, step + 1, parent, place,
+         CASE WHEN middle IS NULL THEN low ELSE {_fold("middle", "at_run", "low")} END,
+         CASE WHEN middle IS NULL THEN beside ELSE concat(beside, {_others("middle", "at_run")}) END
+  FROM (SELECT row, step, parent, place, middle, at_run, {_fold("run", "at", "folded")} AS low,
+               {_others("run", "at")} AS beside
+        FROM (SELECT c.row, c.step, c.folded, n.parent, n.place, n.middle, c.place % {RUN} AS at,
+                     c.place div {RUN} AS at_run, substring(n.children, {32 * RUN} * (c.place div {RUN}) + 1, {32 * RUN}) AS run
+              FROM climb c JOIN {{nodes}} n ON n.node = c.parent))
 )
 SELECT row, max(CASE WHEN parent IS NULL THEN folded END) AS folded_root,
        unhex(sha2(array_join(transform(array_sort(collect_list(struct(step, siblings))), s -> lower(hex(s.siblings))), ''),
@@ -47,7 +65,7 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def _hex(digest: str) -> Column:
+def _hex(digest: Column | str) -> Column:
     return F.lower(F.hex(digest))
 
 
@@ -68,8 +86,8 @@ def _link(df: DataFrame) -> DataFrame:
     """Add ``parent`` and ``place``: where each node of a level belongs in the level above."""
     alone = F.col("n") == 1
     return df.select(
-        "*", F.when(alone, F.col("up")).otherwise(F.col("base") + F.floor(F.col("at") / RUN)).alias("parent"),
-        F.when(alone, F.col("up_place")).otherwise((F.col("at") % RUN).cast("int")).alias("place"))
+        "*", F.when(alone, F.col("up")).otherwise(F.col("base") + F.floor(F.col("at") / SPAN)).alias("parent"),
+        F.when(alone, F.col("up_place")).otherwise((F.col("at") % SPAN).cast("int")).alias("place"))
 
 
 def _build(leaves: DataFrame, path: str) -> tuple[list[str], DataFrame]:
@@ -84,14 +102,17 @@ def _build(leaves: DataFrame, path: str) -> tuple[list[str], DataFrame]:
     tops = level.where("n = 1").select("tree", "digest")
     height = level.agg(F.max("n")).first()[0] or 1
     while height > 1:
-        height = -(-height // RUN)
-        run = (level.where("n > 1").groupBy("tree", F.floor(F.col("at") / RUN).alias("at"), "n", "base", "up", "up_place")
-               .agg(F.array_sort(F.collect_list(F.struct(F.col("at").alias("i"), "digest"))).alias("c")))
-        children = F.concat(*[F.coalesce(F.get("c", F.lit(i))["digest"], F.lit(b"")) for i in range(RUN)])
-        above = F.ceil(F.col("n") / RUN)
-        parents = _link(run.select(
-            "tree", "at", (F.col("base") + F.col("at")).alias("node"), children.alias("children"), above.alias("n"),
-            (F.col("base") + above).alias("base"), "up", "up_place").withColumn("digest", _digest(_hex("children"))))
+        height = -(-height // SPAN)
+        spans = (level.where("n > 1").groupBy("tree", F.floor(F.col("at") / SPAN).alias("at"), "n", "base", "up", "up_place")
+                 .agg(F.array_sort(F.collect_list(F.struct(F.col("at").alias("i"), "digest"))).alias("c")))
+        child = [F.coalesce(F.get("c", F.lit(i))["digest"], F.lit(b"")) for i in range(SPAN)]
+        runs = [F.concat(*child[i:i + RUN]) for i in range(0, SPAN, RUN)]
+        middle = F.concat(*[F.when(F.octet_length(r) > 0, _digest(_hex(r))).otherwise(F.lit(b"")) for r in runs])
+        above = F.ceil(F.col("n") / SPAN)
+        parents = _link(spans.select(
+            "tree", "at", (F.col("base") + F.col("at")).alias("node"), F.concat(*child).alias("children"),
+            F.when(F.col("n") > RUN, middle).alias("middle"), above.alias("n"), (F.col("base") + above).alias("base"),
+            "up", "up_place").withColumn("digest", _digest(_hex(F.coalesce("middle", "children")))))
         written.append(f"{path}/{len(written)}")
         level = _kept(parents, written[-1])
         tops = tops.unionByName(level.where("n = 1").select("tree", "digest"))
@@ -138,8 +159,8 @@ def check_against_manifest(docs: DataFrame, received: Mapping[str, str] | None =
     several = F.lit(n_groups > 1)
     trees = ranked.select(
         "named", "group", "tree", "n", "rank", F.col("tree").alias("base"),
-        F.when(several, F.lit(total) + F.floor(F.col("rank") / RUN)).alias("up"),
-        F.when(several, (F.col("rank") % RUN).cast("int")).alias("up_place"))
+        F.when(several, F.lit(total) + F.floor(F.col("rank") / SPAN)).alias("up"),
+        F.when(several, (F.col("rank") % SPAN).cast("int")).alias("up_place"))
     work = work_root(spark, "manifest")
     leaves = _kept(_link(placed.join(trees, ["named", "group"]).withColumn("at", F.col("number") - F.col("tree"))),
                    f"{work}/leaves")
@@ -152,7 +173,7 @@ def check_against_manifest(docs: DataFrame, received: Mapping[str, str] | None =
     root = (root.first() or {"digest": b""})["digest"].hex()
 
     own = _unlimited(spark)
-    nodes = "node bigint, children binary, parent bigint, place int"
+    nodes = "node bigint, children binary, middle binary, parent bigint, place int"
     paths = levels + top_levels
     climbed = own.sql(CLIMB_SQL, leaves=own.read.schema(leaves.schema).parquet(f"{work}/leaves"),
                       nodes=own.read.schema(nodes).parquet(*paths) if paths else own.createDataFrame([], nodes))

@@ -53,7 +53,7 @@ def expected(docs):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("sizes", [{"a": 1}, {"a": 4}, {None: 2, "": 1, "b": 30, "é": 3, "z": 10}],
+@pytest.mark.parametrize("sizes", [{"a": 1}, {"a": 4}, {None: 2, "": 1, "b": 95, "é": 3, "f": 5, "g": 9, "h": 28, "z": 10}],
                          ids=["one", "single group", "groups"])
 def test_proofs_match_a_tree_built_in_python(spark, sizes):
     docs = []
