@@ -29,18 +29,21 @@ def _strict(c: Column, parsed: Column, what: str) -> Column:
     return F.when(bad, F.raise_error(F.concat(F.lit(f"not {what}: "), c.cast("string")))).otherwise(parsed)
 
 
+def as_type(c: Column | str, kind: str, strict: bool = True, what: str | None = None) -> Column:
+    """Cast to the type ``kind``.  Malformed text fails the job (``strict``) or becomes NULL."""
+    c = _col(c)
+    parsed = c.try_cast(kind)
+    return _strict(c, parsed, what or f"a value of type {kind}") if strict else parsed
+
+
 def as_double(c: Column | str, strict: bool = True) -> Column:
     """Cast to double.  Malformed text fails the job (``strict``) or becomes NULL."""
-    c = _col(c)
-    parsed = c.try_cast("double")
-    return _strict(c, parsed, "a number") if strict else parsed
+    return as_type(c, "double", strict, "a number")
 
 
 def as_money(c: Column | str, strict: bool = True) -> Column:
     """Decimal text to ``DECIMAL(18, 2)`` for exact sums; malformed text fails (``strict``) or is NULL."""
-    c = _col(c)
-    parsed = c.try_cast(MONEY_TYPE)
-    return _strict(c, parsed, "an amount") if strict else parsed
+    return as_type(c, MONEY_TYPE, strict, "an amount")
 
 
 def money_to_double(c: Column | str) -> Column:

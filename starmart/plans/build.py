@@ -1,4 +1,6 @@
-"""The whole build: raw exports -> raw zone -> five silver tables -> five gold tables.
+"""The whole build: raw exports -> raw zone -> silver tables -> gold tables.
+
+Six exports give five silver and five gold tables; payments and reviews each add one.
 
 One job in one session.  Steps run in dependency order and stop at the first
 failure: an exception propagates and no later table is written.  Every write
@@ -17,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from starmart.operators.basic import deduplicate
 from starmart.plans import star
-from starmart.sources.csv import land_csv, read_csv
+from starmart.sources.csv import land_csv, read_csv, read_text_csv
 from starmart.sources.jdbc import JdbcTarget, publish_tables
 from starmart.sources.parquet import read_parquet, write_parquet
 from starmart.sources.tables import RAW_TABLES
@@ -31,20 +33,28 @@ SILVER_TO_GOLD = {
     "items": "fact_items",
     "sellers": "dim_sellers",
 }
+# The same for exports that a build may add.
+EXTRA_TO_GOLD = {"payments": "fact_payments", "reviews": "fact_reviews"}
+
+# Exports a build may add, with the silver table that each becomes.
+EXTRA_TABLES = {"payments": "payments", "order_reviews": "reviews"}
 
 
 @dataclass
 class BuildOptions:
     """How the raw exports are found and read.
 
-    ``files`` maps each dataset to its file name in the source folder;
-    ``schemas`` (optional) replaces type inference per dataset; ``deduplicate``
-    removes rows repeated in every column on the way to silver (never for the
-    coordinates, whose repeats weigh the means).
+    ``files`` maps each dataset to its file name in the source folder; if it is
+    given, only these files are landed.  With ``payments`` or ``order_reviews``
+    in it, their tables are built too.  ``schemas`` (optional) replaces type
+    inference per dataset; ``multi_line`` names datasets whose records may hold
+    line breaks (reviews always may); ``deduplicate`` removes rows repeated in every column on the
+    way to silver (never for the coordinates, whose repeats weigh the means).
     """
 
-    files: dict[str, str] = field(default_factory=lambda: {t: f"{t}.csv" for t in RAW_TABLES})
+    files: dict[str, str] | None = None
     schemas: dict[str, StructType | str] = field(default_factory=dict)
+    multi_line: frozenset[str] = frozenset()
     deduplicate: bool = False
     csv_options: dict[str, str] = field(default_factory=dict)
 
@@ -57,20 +67,28 @@ def _write_counted(df: DataFrame, path: str, name: str) -> int:
 
 def build_star(spark: SparkSession, source: str, zones: Zones, warehouse: JdbcTarget | None = None,
                options: BuildOptions | None = None) -> DataFrame:
-    """Run the whole build; returns ``(layer, table_name, n_rows)`` for the ten tables written.
+    """Run the whole build; returns ``(layer, table_name, n_rows)`` for every table written.
 
     ``source`` is the folder of raw CSV exports; ``zones`` gives the raw, silver
     and gold roots (gold is the Parquet warehouse zone); ``warehouse``, if
-    given, also receives the gold tables over JDBC.  Locations that overlap
-    each other or the source are refused before anything is written.
+    given, also receives the gold tables over JDBC.  Locations that overlap each
+    other or the source, and missing files, are refused before anything is written.
     """
     opts = options or BuildOptions()
-    zones.check(source=source)
-    land_csv(spark, source, zones.raw)
+    files = opts.files or {t: f"{t}.csv" for t in RAW_TABLES}
+    unknown = set(files) - {*RAW_TABLES, *EXTRA_TABLES}
+    if unknown or set(RAW_TABLES) - set(files):
+        raise ValueError(f"files must name {', '.join(RAW_TABLES)} and may name {', '.join(EXTRA_TABLES)}")
+    zones.check(spark, source=source)
+    spanning = {*opts.multi_line, "order_reviews"}
+    land_csv(spark, source, zones.raw, multi_line={files[t] for t in spanning if t in files},
+             names=opts.files and files.values())
 
     def raw(name: str) -> DataFrame:
-        df = read_csv(spark, zones.path("raw", opts.files[name]), schema=opts.schemas.get(name),
-                      **opts.csv_options)
+        path = zones.path("raw", files[name])
+        df = (read_text_csv(spark, path) if name == "order_reviews" else
+              read_csv(spark, path, schema=opts.schemas.get(name),
+                       **({"multiLine": True} if name in spanning else {}), **opts.csv_options))
         return deduplicate(df) if opts.deduplicate and name != "geolocation" else df
 
     silver_plans = {
@@ -80,12 +98,17 @@ def build_star(spark: SparkSession, source: str, zones: Zones, warehouse: JdbcTa
         "items": lambda: star.fact_items(raw("purchase_items")),
         "sellers": lambda: star.dim_sellers(raw("sellers"), raw("geolocation")),
     }
+    if "payments" in files:
+        silver_plans["payments"] = lambda: star.fact_payments(raw("payments"))
+    if "order_reviews" in files:
+        silver_plans["reviews"] = lambda: star.fact_reviews(raw("order_reviews"))
     counts: list[tuple[str, str, int]] = []
     for name, plan in silver_plans.items():
         counts.append(("silver", name, _write_counted(plan(), zones.path("silver", name), f"silver_{name}")))
 
     gold: dict[str, DataFrame] = {}
-    for name, gold_name in SILVER_TO_GOLD.items():
+    for name in silver_plans:
+        gold_name = {**SILVER_TO_GOLD, **EXTRA_TO_GOLD}[name]
         silver = read_parquet(spark, zones.path("silver", name))
         table = star.fact_orders(silver) if name == "orders" else silver
         path = zones.path("gold", gold_name)
@@ -97,6 +120,16 @@ def build_star(spark: SparkSession, source: str, zones: Zones, warehouse: JdbcTa
     return spark.createDataFrame(counts, "layer string, table_name string, n_rows bigint")
 
 
+def build_reviews(spark: SparkSession, source: str, file_name: str, zones: Zones) -> DataFrame:
+    """Land one reviews export and rebuild its silver and gold tables; returns ``fact_reviews``."""
+    zones.check(spark, source=source)
+    land_csv(spark, source, zones.raw, multi_line=True, names=[file_name])
+    write_parquet(star.fact_reviews(read_text_csv(spark, zones.path("raw", file_name))), zones.path("silver", "reviews"))
+    gold = zones.path("gold", "fact_reviews")
+    write_parquet(read_parquet(spark, zones.path("silver", "reviews")), gold)
+    return read_parquet(spark, gold)
+
+
 def gold_from_zone(spark: SparkSession, zones: Zones) -> dict[str, DataFrame]:
     """The five gold tables of a finished build."""
     return {g: read_parquet(spark, zones.path("gold", g)) for g in SILVER_TO_GOLD.values()}
@@ -135,5 +168,5 @@ def publish_gold(spark: SparkSession, zones: Zones, warehouse: JdbcTarget) -> Da
     return publish_tables(spark, gold_from_zone(spark, zones), warehouse)
 
 
-__all__ = ["BuildOptions", "build_star", "gold_from_zone", "star_query_over", "star_sql", "infer_csv_schemas",
+__all__ = ["BuildOptions", "build_star", "build_reviews", "gold_from_zone", "star_query_over", "star_sql", "infer_csv_schemas",
            "publish_gold", "SILVER_TO_GOLD"]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import as_date, days_between
-from starmart.functions.numbers import as_double, as_money, money_to_double
+from starmart.functions.numbers import as_double, as_money, as_type, money_to_double
 from starmart.operators.basic import apply_if_present, fill_nulls, preview
 from starmart.operators.joins import enrich
 from starmart.sources.parquet import read_parquet, write_parquet
@@ -75,6 +75,18 @@ def fact_items(raw: DataFrame, strict: bool = True) -> DataFrame:
         as_double("freight_value", strict).alias("freight_value"))
 
 
+def fact_payments(raw: DataFrame, strict: bool = True) -> DataFrame:
+    """Every payment with its value read from text as a double."""
+    return raw.withColumn("payment_value", as_double("payment_value", strict))
+
+
+def fact_reviews(raw: DataFrame, strict: bool = True) -> DataFrame:
+    """Every review with its comment untouched, the score as a number and the day as a timestamp."""
+    return raw.select(
+        "review_id", "order_id", as_type("review_score", "int", strict).alias("review_score"), "review_comment_message",
+        as_type("review_creation_date", "timestamp_ntz", strict).alias("review_creation_date"))
+
+
 def zip_centroids(geo: DataFrame) -> DataFrame:
     """Mean coordinate and point count of every postal prefix, the NULL prefix included."""
     return geo.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code")).agg(

@@ -8,11 +8,14 @@ brought to the Spark driver.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.sources.zones import zone_path
+from starmart.sources.replace import replace_table
+from starmart.sources.zones import hadoop_path, zone_path
 
 # Dialect shared by every CSV this library reads and writes: RFC 4180 quoting
 # (a quote inside a quoted field is doubled) and no trimming of blanks.
@@ -21,6 +24,12 @@ CSV_DIALECT = {"quote": '"', "escape": '"'}
 # Wall-clock timestamp text written by ``write_csv``.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
+# Stands for a quoted empty field while a file is read; Spark would make it null.
+EMPTY_TEXT = "\x00\x01quoted empty field\x01\x00"
+
+# Records per landed file of an export whose records span lines, so that later reads are spread over tasks.
+SPANNING_RECORDS_PER_FILE = 1_000_000
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              infer: bool = True, **options) -> DataFrame:
@@ -49,10 +58,22 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options) -> N
        .csv(path))
 
 
-def _fs_and_path(spark: SparkSession, location: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Header CSV scan that keeps every field exactly as it is, line breaks included.
+
+    All columns are strings.  An empty field is null and a pair of quotes is an
+    empty text.  Records may span lines, so each file is read by one task.
+    """
+    # With a fixed line end Spark leaves the line breaks inside fields alone.  In files whose lines end in
+    # carriage return and line feed, the former then sticks to the last field and to its name.
+    df = read_csv(spark, path, infer=False, multiLine=True, lineSep="\n", emptyValue=EMPTY_TEXT)
+    fields = []
+    for name in df.columns:
+        c = df[f"`{name}`"]
+        if name.endswith("\r"):
+            c = F.when(c != "\r", F.regexp_replace(c, "\r$", ""))
+        fields.append(F.when(c == EMPTY_TEXT, "").otherwise(c).alias(name.removesuffix("\r")))
+    return df.select(*fields)
 
 
 def list_landable(spark: SparkSession, src: str) -> list[str]:
@@ -62,7 +83,7 @@ def list_landable(spark: SparkSession, src: str) -> list[str]:
     the folder is missing or holds no such file, and for names that start with
     ``_`` or ``.``: Spark reads such files as empty, so they must be renamed.
     """
-    fs, path = _fs_and_path(spark, src)
+    fs, path = hadoop_path(spark, src)
     if not fs.exists(path) or not fs.getFileStatus(path).isDirectory():
         raise FileNotFoundError(f"source folder not found: {src}")
     names = sorted(
@@ -77,19 +98,29 @@ def list_landable(spark: SparkSession, src: str) -> list[str]:
     return names
 
 
-def land_csv(spark: SparkSession, src: str, raw_root: str, multi_line: bool = False) -> DataFrame:
-    """Land every top-level ``*.csv`` of ``src`` into ``raw_root/<file name>``.
+def land_csv(spark: SparkSession, src: str, raw_root: str, multi_line: bool | Collection[str] = False,
+             names: Collection[str] | None = None) -> DataFrame:
+    """Land the top-level ``*.csv`` files of ``src``, or those in ``names``, into ``raw_root/<file name>``.
 
-    An earlier copy of the same name is replaced.  Returns ``(file_name, n_rows)``
-    with the data rows of each file, header excluded, counted while writing.
-    ``multi_line`` reads quoted line breaks but makes each file one task.
+    An earlier copy of the same name is replaced once the new one is complete.
+    Returns ``(file_name, n_rows)`` with the data rows of each file, header
+    excluded, counted while writing.  ``multi_line`` (True, or the names of some
+    files) keeps quoted line breaks and quoted empty fields, but makes each such file one task.
+    A name that is missing from ``src`` raises before anything is written.
     """
+    found = list_landable(spark, src)
+    missing = sorted(set(names or ()) - set(found))
+    if missing:
+        raise FileNotFoundError(f"not in {src}: {', '.join(missing)}")
     results = []
-    for i, name in enumerate(list_landable(spark, src)):
-        df = (spark.read.option("header", True).option("inferSchema", False)
-              .option("multiLine", multi_line).options(**CSV_DIALECT)
-              .csv(f"{src.rstrip('/')}/{name}"))
+    for i, name in enumerate(found if names is None else sorted(set(names))):
+        path, options = f"{src.rstrip('/')}/{name}", {}
+        if multi_line is True or (multi_line and name in multi_line):
+            df, options = read_text_csv(spark, path), {"maxRecordsPerFile": SPANNING_RECORDS_PER_FILE}
+        else:
+            df = read_csv(spark, path, infer=False)
         obs = Observation(f"land_{i}")
-        write_csv(df.observe(obs, F.count(F.lit(1)).alias("n_rows")), zone_path(raw_root, name))
+        counted = df.observe(obs, F.count(F.lit(1)).alias("n_rows"))
+        replace_table(spark, zone_path(raw_root, name), lambda folder: write_csv(counted, folder, **options))
         results.append((name, int(obs.get["n_rows"])))
     return spark.createDataFrame(results, "file_name string, n_rows bigint")

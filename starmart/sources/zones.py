@@ -7,8 +7,12 @@ one job cannot send a table somewhere else.  Roots may be any Hadoop URI
 
 from __future__ import annotations
 
+import os
+import posixpath
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
 
 def zone_path(root: str, table: str) -> str:
     """``<root>/<table>``.  A ``//`` in the root must follow a scheme (``s3a://``)."""
@@ -22,20 +26,37 @@ def zone_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
-def _norm(p: str) -> str:
-    p = p.rstrip("/")
-    if p.startswith("file:"):
-        p = "/" + p[len("file:"):].lstrip("/")
-    return p + "/"
+# Schemes that different connectors use for the same object store.
+SAME_STORE = {"s3": "s3a", "s3n": "s3a"}
+
+
+def hadoop_path(spark: SparkSession, location: str):
+    """The file system of a location, and the location as a path of it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def resolve(spark: SparkSession, location: str) -> str:
+    """One spelling per place: absolute, with a scheme, without ``..``, doubled slashes or local links."""
+    uri = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location).toUri()
+    scheme = uri.getScheme()
+    if scheme is None or (scheme not in SAME_STORE and uri.getAuthority() is None):
+        fs, path = hadoop_path(spark, location)         # adds the working folder and the default file system
+        uri = fs.makeQualified(path).toUri()
+        scheme = uri.getScheme()
+    path = posixpath.normpath("/" + uri.getPath().lstrip("/"))
+    if scheme == "file":
+        path = os.path.realpath(path)
+    return f"{SAME_STORE.get(scheme, scheme)}://{(uri.getAuthority() or '').lower()}{path.rstrip('/')}/"
 
 
-def check_disjoint(**paths: str) -> None:
-    """Raise if any two locations are equal or nested in one another.
+def check_disjoint(spark: SparkSession, **paths: str) -> None:
+    """Raise if any two locations are equal or nested in one another, however they are spelled.
 
     Overwriting a folder that the same plan reads deletes the input before it is
     read, so output zones must never overlap the sources or each other.
     """
-    items = [(k, _norm(v)) for k, v in paths.items() if v]
+    items = [(k, resolve(spark, v)) for k, v in paths.items() if v]
     for i, (ka, a) in enumerate(items):
         for kb, b in items[i + 1:]:
             if a.startswith(b) or b.startswith(a):
@@ -53,8 +74,8 @@ class Zones:
     def path(self, layer: str, table: str) -> str:
         return zone_path(getattr(self, layer), table)
 
-    def check(self, **inputs: str) -> None:
-        check_disjoint(raw=self.raw, silver=self.silver, gold=self.gold, **inputs)
+    def check(self, spark: SparkSession, **inputs: str) -> None:
+        check_disjoint(spark, raw=self.raw, silver=self.silver, gold=self.gold, **inputs)
 
 
 def s3a_options(endpoint: str, *, path_style: bool = True, ssl: bool = True,

@@ -12,11 +12,11 @@ import duckdb
 from starmart.sources.tables import RAW_TABLES
 
 
-def duck(sql: str, root: str, tables=(*RAW_TABLES, "payments")) -> tuple[list[str], list[tuple]]:
+def duck(sql: str, root: str, tables=(*RAW_TABLES, "payments", "order_reviews")) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in tables:
-        if t == "payments" and not os.path.exists(f"{root}/{t}.parquet"):
+        if t not in RAW_TABLES and not os.path.exists(f"{root}/{t}.parquet"):
             continue        # only some exports have it
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     cur = con.execute(sql)
