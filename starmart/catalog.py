@@ -10,14 +10,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import approx, customers, graph, incremental, logistics, models, payments, quality, sales, star
+from starmart.plans import approx, cube, customers, graph, incremental, logistics, models, payments, quality, reviews, sales, star
 from starmart.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    modules = [star, sales, logistics, customers, quality, payments, approx, graph, incremental, models, streams]
+    modules = [star, sales, cube, logistics, customers, quality, payments, reviews, approx, graph, incremental, models, streams]
     found: dict[str, Job] = {}
     for m in modules:
         for name in dir(m):

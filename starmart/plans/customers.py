@@ -6,12 +6,13 @@ records (one per order), so orders reach persons through the buyers export.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
 from starmart.functions.numbers import as_money, money_to_double
 from starmart.operators.ranking import count_smaller
+from starmart.operators.runs import unbroken_runs
 from starmart.plans.inputs import lines, once, persons
 from starmart.plans.logistics import END_OF_DATA
 from starmart.sources.tables import checkpointed
@@ -150,3 +151,41 @@ SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, pm.month) AS INT)
 FROM pm JOIN c ON pm.customer_unique_id = c.customer_unique_id JOIN sz ON c.cohort_month = sz.cohort_month
 GROUP BY 1, 2, 4
 """
+
+
+def dim_customers_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's successive addresses with the period in which each was valid.
+
+    An address lasts as long as the person's orders, by time of purchase, go to the
+    same postal prefix; another spelling of the city is no move.
+    """
+    orders = once(spark, root, "purchases", ["order_id", "customer_id", "order_purchase_timestamp"])
+    buyers = persons(spark, root, ["customer_zip_code_prefix", "customer_city", "customer_state"])
+    placed = orders.join(buyers, "customer_id").withColumn("month", month_start("order_purchase_timestamp"))
+    moves = unbroken_runs(placed, ["customer_unique_id"], ["order_purchase_timestamp", "order_id"],
+                          "customer_zip_code_prefix", "n_orders", slices="month")
+    w = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
+    next_move = F.lead("order_purchase_timestamp").over(w)
+    return moves.select(
+        "customer_unique_id", F.row_number().over(w).alias("version"), F.col("customer_zip_code_prefix").alias("zip_code"),
+        F.col("customer_city").alias("city"), F.col("customer_state").alias("state"),
+        F.col("order_purchase_timestamp").alias("valid_from"), next_move.alias("valid_to"),
+        F.lead("order_id").over(w).isNull().alias("is_current"), "n_orders")
+
+
+DIM_CUSTOMERS_HISTORY_SQL = """
+WITH o AS (
+  SELECT customer_unique_id AS person, customer_zip_code_prefix AS zip, customer_city, customer_state,
+         order_purchase_timestamp AS t, order_id
+  FROM (SELECT DISTINCT * FROM purchases) JOIN (SELECT DISTINCT * FROM buyers) USING (customer_id)),
+m AS (SELECT *, CASE WHEN zip IS NOT DISTINCT FROM LAG(zip) OVER w AND ROW_NUMBER() OVER w > 1 THEN 0 ELSE 1 END AS moved
+      FROM o WINDOW w AS (PARTITION BY person ORDER BY t, order_id)),
+r AS (SELECT *, SUM(moved) OVER (PARTITION BY person ORDER BY t, order_id) AS version FROM m),
+f AS (SELECT person, version, arg_min(struct_pack(zip, customer_city, customer_state, t), (t, order_id)) AS first,
+             COUNT(*) AS n_orders FROM r GROUP BY 1, 2)
+SELECT person AS customer_unique_id, CAST(version AS INT) AS version, first.zip AS zip_code, first.customer_city AS city,
+       first.customer_state AS state, first.t AS valid_from,
+       LEAD(first.t) OVER (PARTITION BY person ORDER BY version) AS valid_to,
+       LEAD(version) OVER (PARTITION BY person ORDER BY version) IS NULL AS is_current, n_orders
+FROM f
+"""

@@ -1,43 +1,46 @@
 """Month-by-month load of the orders fact into a keyed target.
 
-The export is cut into monthly batches by calendar month of purchase (a range
-predicate on the timestamp, so Parquet row-group statistics skip other
-months).  Each batch is merged into the target by order_id as its own version
-(partition ``_version=<yyyymm>``), and later months take precedence on read.
+The export is cut into monthly batches by calendar month of purchase.  Each batch
+is merged into the target by order_id as its own version (partition
+``_version=<yyyymm>``), and later months take precedence on read.  One job writes
+all months that are missing, so a backfill of years scans the export once.
 The committed version partitions are the record of finished batches: a restart
 skips them, and rerunning a batch replaces its partition instead of adding rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
 from starmart.plans.star import fact_orders, silver_orders
 from starmart.sources.tables import read_raw, work_root
-from starmart.streaming.keyed import KeyedTable
+from starmart.streaming.keyed import VERSION_COLUMN, KeyedTable
 
 FACT_ORDER_COLUMNS = ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
                       "order_delivered_carrier_date", "order_delivered_customer_date",
                       "order_estimated_delivery_date", "delivery_delay_days"]
 
 
+def _month_number() -> Column:
+    return F.date_format(month_start("order_purchase_timestamp"), "yyyyMM").cast("int")
+
+
 def month_batches(raw: DataFrame) -> list[int]:
     """Batch ids (yyyymm) of the months present, oldest first (one row per month reaches the Spark driver)."""
-    months = raw.select(F.date_format(month_start("order_purchase_timestamp"), "yyyyMM").cast("int").alias("m"))
-    return sorted(r["m"] for r in months.distinct().collect())
-
+    return sorted(r["m"] for r in raw.select(_month_number().alias("m")).distinct().collect())
 
-def month_slice(raw: DataFrame, batch: int) -> DataFrame:
-    year, month = divmod(batch, 100)
-    next_year, next_month = (year + 1, 1) if month == 12 else (year, month + 1)
 
-    def first_day(y: int, m: int):
-        return F.make_timestamp_ntz(F.lit(y), F.lit(m), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+def month_slices(raw: DataFrame, batches: list[int]) -> DataFrame:
+    """The orders of the given months.  Row groups outside their span are skipped at the scan."""
+    def first_day(batch: int, months_later: int = 0) -> Column:
+        year, month = divmod(batch // 100 * 12 + batch % 100 - 1 + months_later, 12)
+        return F.make_timestamp_ntz(F.lit(year), F.lit(month + 1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
 
     ts = F.col("order_purchase_timestamp")
-    return raw.where((ts >= first_day(year, month)) & (ts < first_day(next_year, next_month)))
+    span = raw.where((ts >= first_day(min(batches))) & (ts < first_day(max(batches), 1)))
+    return span if len(batches) == 1 else span.where(_month_number().isin(batches))
 
 
 class MonthlyLoader:
@@ -51,20 +54,23 @@ class MonthlyLoader:
         """Batches whose partition has been committed."""
         return set(self.table.versions())
 
-    def load(self, raw: DataFrame, batch: int) -> None:
+    def load(self, raw: DataFrame, *batches: int) -> None:
+        """Write the orders of some months in one job, each month to its own version."""
         # Copies of an order inside a batch are equal, and reading keeps one row
-        # per order, so the batch is written as it comes (no shuffle).
-        fact = fact_orders(silver_orders(month_slice(raw, batch)))
-        self.table.upsert(fact.select(*FACT_ORDER_COLUMNS), batch)
+        # per order, so batches are written as they come.  Rebalancing gives each
+        # month few files, and a large month several tasks.
+        rows = month_slices(raw, list(batches)).withColumn(VERSION_COLUMN, _month_number().cast("bigint"))
+        fact = fact_orders(silver_orders(rows)).select(*FACT_ORDER_COLUMNS, VERSION_COLUMN)
+        self.table.upsert_all(fact.hint("rebalance", VERSION_COLUMN))
 
     def run(self, raw: DataFrame, batches: list[int] | None = None, stop_after: int | None = None) -> list[int]:
-        """Load every batch not yet in the ledger, in month order; returns the batches loaded now."""
+        """Load every batch that is not in the target yet; returns the batches loaded now."""
         done = self.loaded()
         todo = [b for b in (batches or month_batches(raw)) if b not in done]
         if stop_after is not None:
             todo = todo[:stop_after]
-        for b in todo:
-            self.load(raw, b)
+        if todo:
+            self.load(raw, *todo)
         return todo
 
     def read(self) -> DataFrame:

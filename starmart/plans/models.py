@@ -102,7 +102,7 @@ def _split(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     return features.where(before), features.where(~before)
 
 
-def _save_metrics(spark: SparkSession, path: str, metrics: dict[str, float]) -> None:
+def save_metrics(spark: SparkSession, path: str, metrics: dict[str, float]) -> None:
     spark.createDataFrame([(k, float(v)) for k, v in metrics.items()], "metric string, value double") \
         .coalesce(1).write.mode("overwrite").parquet(path)
 
@@ -128,7 +128,7 @@ def late_delivery_model_job(spark: SparkSession, root: str) -> DataFrame:
         "order_id", "label", vector_to_array("probability")[1].alias("p_late")))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="p_late",
                                         metricName="areaUnderROC").evaluate(scored)
-    _save_metrics(spark, f"{out}/metrics", {"test_auc": auc})
+    save_metrics(spark, f"{out}/metrics", {"test_auc": auc})
     return scored.select("order_id", "p_late")
 
 
@@ -158,7 +158,7 @@ def delivery_time_model_job(spark: SparkSession, root: str) -> DataFrame:
         (F.col("order_purchase_timestamp") >= F.lit(TRAIN_UNTIL).cast("timestamp_ntz")).alias("in_test")))
     held = pred.where(F.col("in_test") & F.col("actual_days").isNotNull())
     ev = RegressionEvaluator(labelCol="actual_days", predictionCol="predicted_days")
-    _save_metrics(spark, f"{out}/metrics", {"test_rmse": ev.evaluate(held, {ev.metricName: "rmse"}),
+    save_metrics(spark, f"{out}/metrics", {"test_rmse": ev.evaluate(held, {ev.metricName: "rmse"}),
                                             "test_mae": ev.evaluate(held, {ev.metricName: "mae"})})
     return pred
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
 from starmart.functions.numbers import as_money, money_to_double
 from starmart.functions.text import normalise_status
-from starmart.plans.inputs import once
-from starmart.sources.tables import read_raw
+from starmart.plans.inputs import lines, once
+from starmart.sources.parquet import write_parquet
+from starmart.sources.tables import read_raw, stored, work_root
+from starmart.sources.zones import zone_path
 
 
 def _dated_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -75,3 +77,51 @@ d AS (SELECT month, v / n AS part, unnest(range(n)) AS later FROM p)
 SELECT CAST(month + to_months(CAST(later AS INT)) AS DATE) AS due_month, COUNT(*) AS n_parts, SUM(part) AS amount_due
 FROM d GROUP BY 1
 """
+
+
+def _complete_sum(amount: Column) -> Column:
+    """Exact sum over a group, or null if any amount of it is null."""
+    return F.when(F.count(F.lit(1)) == F.count(amount), F.sum(amount))
+
+
+def order_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Every order id of any export with what was due, what was paid and how the two compare.
+
+    Lines and payments are summed per order first, so one row per order and export meets the others.
+    """
+    orders = once(spark, root, "purchases", ["order_id"]).withColumn("ordered", F.lit(True))
+    due = lines(spark, root, ["price", "freight_value"]).groupBy("order_id").agg(
+        _complete_sum(as_money("price") + as_money("freight_value")).alias("due"),
+        F.lit(True).alias("has_lines"))
+    paid = once(spark, root, "payments", ["payment_value"]).groupBy("order_id").agg(
+        _complete_sum(as_money("payment_value")).alias("paid"), F.lit(True).alias("has_payments"))
+    difference = F.col("paid") - F.col("due")
+    status = (F.when(F.col("ordered").isNull(), "no_order").when(F.col("has_lines").isNull(), "no_lines")
+              .when(F.col("has_payments").isNull(), "no_payment").when(difference.isNull(), "unknown")
+              .when(difference == 0, "balanced").when(difference < 0, "underpaid").otherwise("overpaid"))
+    return orders.join(due, "order_id", "full").join(paid, "order_id", "full").select(
+        "order_id", money_to_double("due").alias("due"), money_to_double("paid").alias("paid"),
+        money_to_double(difference).alias("difference"), status.alias("status"))
+
+
+def reconcile_payments_job(spark: SparkSession, root: str) -> DataFrame:
+    """Balances of all orders; those that do not balance are also written as their own gold table."""
+    balances = stored(order_balances(spark, root), "order-balances")
+    write_parquet(balances.where("status != 'balanced'"),
+                  zone_path(f"{work_root(spark, 'reconcile_payments')}/gold", "unbalanced_orders"))
+    return balances
+
+
+RECONCILE_PAYMENTS_SQL = """
+WITH d AS (SELECT order_id, CASE WHEN COUNT(*) = COUNT(price || freight_value) THEN
+                  SUM(CAST(price AS DECIMAL(18, 2)) + CAST(freight_value AS DECIMAL(18, 2))) END AS due
+           FROM (SELECT DISTINCT * FROM purchase_items) GROUP BY 1),
+p AS (SELECT order_id, CASE WHEN COUNT(*) = COUNT(payment_value) THEN SUM(CAST(payment_value AS DECIMAL(18, 2))) END AS paid
+      FROM (SELECT DISTINCT * FROM payments) GROUP BY 1),
+k AS (SELECT order_id FROM purchases UNION SELECT order_id FROM d UNION SELECT order_id FROM p)
+SELECT k.order_id, CAST(due AS DOUBLE) AS due, CAST(paid AS DOUBLE) AS paid, CAST(paid - due AS DOUBLE) AS difference,
+       CASE WHEN k.order_id NOT IN (SELECT order_id FROM purchases) THEN 'no_order' WHEN d.order_id IS NULL THEN 'no_lines'
+            WHEN p.order_id IS NULL THEN 'no_payment' WHEN paid - due IS NULL THEN 'unknown' WHEN paid = due THEN 'balanced'
+            WHEN paid < due THEN 'underpaid' ELSE 'overpaid' END AS status
+FROM k LEFT JOIN d ON d.order_id = k.order_id LEFT JOIN p ON p.order_id = k.order_id
+"""

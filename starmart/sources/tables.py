@@ -25,6 +25,8 @@ COPY_KEYS: dict[str, tuple[str, ...] | None] = {
     "products": ("product_id",),
     "sellers": ("seller_id",),
     "geolocation": None,
+    "payments": ("order_id", "payment_sequential"),
+    "order_reviews": ("order_id", "review_id"),
 }
 
 # Declared schemas of the CSV exports, as header-and-inference reading types

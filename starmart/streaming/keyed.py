@@ -26,9 +26,12 @@ class KeyedTable:
 
     def upsert(self, df: DataFrame, version: int) -> None:
         """Insert new keys and replace known ones with the rows of ``df`` (one row per key)."""
-        (df.withColumn(VERSION_COLUMN, F.lit(int(version)).cast("bigint"))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(VERSION_COLUMN).parquet(self.path))
+        self.upsert_all(df.withColumn(VERSION_COLUMN, F.lit(int(version)).cast("bigint")))
+
+    def upsert_all(self, df: DataFrame) -> None:
+        """Write several versions in one job; ``df`` names each row's version in ``VERSION_COLUMN``."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(VERSION_COLUMN).parquet(self.path))
 
     def exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
