@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_class: int, max_chars: int,
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_class: int,
                     id_col: str = "doc_id", text_col: str = "text") -> tuple[list[tuple[str, int]], float]:
     """``(text, label)`` of at most ``per_class`` labelled rows of each class, and the share of label 1 in all.
 
     Rows are chosen by a hash, repeated ones once.  Rows with a null id, text or label
-    and texts longer than ``max_chars`` are not used for fitting, so the
-    sample's size is bounded.
+    are not used for fitting.
     """
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
              .where(F.col("label").isin(0, 1)).groupBy("id").agg(F.min("label").alias("label")))
     texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-             .where(F.length("text") <= max_chars))
+             .where(F.col("text").isNotNull()))
     texts = texts.withColumn("pick", F.xxhash64("id", "text"))
     # Only ids and hashes are joined and sorted; the few chosen texts are fetched by a second scan.
     rows = texts.select("id", "pick").join(known, "id")

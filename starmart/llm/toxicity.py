@@ -1,15 +1,16 @@
 """Toxicity scores from compression distance.
 
 Two zstandard dictionaries are built, one from the words of ordinary texts and
-one from the words that set toxic texts apart.  Every word of a text is a
-window that is compressed with both; a window that the toxic dictionary
-shortens by several bytes more than the ordinary one counts as toxic.  How many
-such windows make a text toxic is calibrated on labelled texts that the
-dictionaries have not seen.
+one from the words that set toxic texts apart, in whatever language.  Every word
+of a text is a window that is compressed with both; a window that the toxic
+dictionary shortens by several bytes more than the ordinary one counts as toxic.
+How many such windows make a text toxic is calibrated on labelled texts with
+dictionaries that have not seen them; the final ones are built from all.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,15 +28,22 @@ LEAD_IN = b"0123456789abcdefghijklmnopqrstuvwxyz#"
 DICTIONARY_BYTES = 24_000
 # Saved bytes from which a window counts; each gives the calibration two inputs.
 THRESHOLDS = (7, 9, 11, 13)
-# A letter group marks toxic words when it is this many times as common in toxic texts.
+# A word sets toxic texts apart when it is this many times as common in them.
 MARKED_RATIO = 20
-GROUP = 5
+# Parts of the labelled texts; each is measured with dictionaries built from the others.
+PARTS = 5
 WINDOW_LETTERS = 60
 CACHED_WINDOWS = 300_000
 
 
 def _words(text: str | None) -> Counter:
-    return Counter((text or "").encode("utf-8", "surrogatepass").lower().split())
+    """The words of a text in small letters with their numbers; very long ones are cut into windows."""
+    words = Counter((text or "").encode("utf-8", "surrogatepass").lower().split())
+    for word in [w for w in words if len(w) > WINDOW_LETTERS]:
+        n = words.pop(word)
+        words.update({w: n * k for w, k in Counter(
+            word[i:i + WINDOW_LETTERS] for i in range(0, len(word), WINDOW_LETTERS)).items()})
+    return words
 
 
 def _spelled(word: bytes) -> bytes:
@@ -43,16 +51,10 @@ def _spelled(word: bytes) -> bytes:
     return b" " + word + b" " + word.upper() + b" "
 
 
-def _groups(word: bytes) -> set[bytes]:
-    padded = b" " + word + b" "
-    return {padded[i:i + GROUP] for i in range(max(1, len(padded) - GROUP + 1))}
-
-
 def _dictionary(words: Counter) -> bytes:
     """The commonest words, the most common last: nearer matches are cheaper."""
-    common = [w for w, _ in sorted(words.items(), key=lambda x: (-x[1], x[0])) if len(w) <= WINDOW_LETTERS]
     kept, size = [], 0
-    for word in common:
+    for word, _ in sorted(words.items(), key=lambda x: (-x[1], x[0])):
         size += len(_spelled(word))
         if size > DICTIONARY_BYTES:
             break
@@ -84,7 +86,7 @@ class ToxicityModel:
         weights = np.array(self.weights)
 
         def score(text: str | None) -> float:
-            z = weights[0] + inputs(text) @ weights[1:]
+            z = weights[0] + inputs(_words(text)) @ weights[1:]
             return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
         return score
 
@@ -94,60 +96,77 @@ def _window_counts(ordinary: bytes, toxic: bytes):
     saved: dict[bytes, int] = {}
 
     def measure(word: bytes) -> int:
-        # A very long word is cut into several windows; the best one counts.
-        best = -99
-        for start in range(0, len(word), WINDOW_LETTERS):
-            window = LEAD_IN + _spelled(word[start:start + WINDOW_LETTERS])
-            best = max(best, len(as_ordinary(window)) - len(as_toxic(window)))
+        window = LEAD_IN + _spelled(word)
         if len(saved) >= CACHED_WINDOWS:
             saved.clear()
-        if len(word) <= WINDOW_LETTERS:
-            saved[word] = best
-        return best
-
-    def inputs(text: str | None) -> np.ndarray:
-        hits, total = dict.fromkeys(THRESHOLDS, 0), 0
-        for word, n in _words(text).items():
-            total += n
+        saved[word] = len(as_ordinary(window)) - len(as_toxic(window))
+        return saved[word]
+
+    def inputs(words: Counter) -> np.ndarray:
+        hits = dict.fromkeys(THRESHOLDS, 0)
+        total = len(words)
+        for word in words:
             gain = saved.get(word)
             if gain is None:
                 gain = measure(word)
             if gain >= THRESHOLDS[0]:
                 for t in THRESHOLDS:
                     if gain >= t:
-                        hits[t] += n
+                        hits[t] += 1
         counts = np.array(list(hits.values()), float)
         return np.concatenate([np.log1p(counts), np.minimum(100 * counts / max(total, 1), 10)])
     return inputs
 
 
+def _without_copies(sample: list[tuple[str, int]]) -> list[tuple[str, int]]:
+    """The first of each group of near copies: chance words of a much copied text would look telling.
+
+    Texts of one class that share the smallest hash of their five-word shingles, under
+    any of three hash functions, count as copies.
+    """
+    seen, kept = set(), []
+    for text, y in sample:
+        words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+        hashes = np.array([zlib.crc32(b" ".join(words[i:i + 5])) for i in range(max(1, len(words) - 4))], np.uint64)
+        keys = {(y, m, int((hashes * np.uint64(m) % np.uint64(2**32)).min())) for m in (1, 2654435761, 2246822519)}
+        if seen.isdisjoint(keys):
+            kept.append((text, y))
+        seen |= keys
+    return kept
+
+
+def _dictionaries(sample: list[tuple[Counter, int]]) -> tuple[bytes, bytes]:
+    """The ordinary and the toxic dictionary of labelled texts, given as their words."""
+    words = (Counter(), Counter())          # texts with a word
+    for distinct, y in sample:
+        words[y].update(distinct.keys())
+    size = Counter(y for _, y in sample)
+    # In so few texts of one class even the rarest of all words hardly meets by chance.
+    seen_often = int(np.ceil(np.log(len(words[0]) + len(words[1]) + 2) / np.log(len(sample) / size[1])))
+    telling = Counter({w: n for w, n in words[1].items() if n >= seen_often
+                       and n / size[1] >= MARKED_RATIO * (words[0][w] + 0.2) / size[0]})
+    return _dictionary(words[0]), _dictionary(telling)
+
+
 def train_toxicity(sample: list[tuple[str, int]], share: float) -> ToxicityModel:
-    """Fit on ``(text, label)`` rows: every other row builds the dictionaries, the rest calibrate.
+    """Fit on ``(text, label)`` rows.
 
     ``share`` is the share of toxic texts where the model will be used; the
-    sample may hold more of them.  Without rows of both classes every score is
+    sample may hold more of them.  Without several rows of both classes every score is
     ``share``.
     """
-    build, hold = sample[::2], sample[1::2]
-    if len({y for _, y in build}) < 2 or len({y for _, y in hold}) < 2:
+    rows = [(_words(text), y) for text, y in _without_copies(sample)]
+    parts = [rows[i::PARTS] for i in range(PARTS)]
+    if any(len({y for _, y in part}) < 2 for part in parts):
         return ToxicityModel(LEAD_IN, LEAD_IN, (log_odds(share), *[0.0] * 2 * len(THRESHOLDS)))
-    in_class = (Counter(), Counter())       # texts with a letter group
-    words = (Counter(), Counter())          # texts with a word
-    size = Counter(y for _, y in build)
-    for text, y in build:
-        distinct = set(_words(text))
-        words[y].update(distinct)
-        in_class[y].update(set().union(*map(_groups, distinct)) if distinct else ())
-    least = max(3, size[1] // 50)
-    marked = {g for g, n in in_class[1].items()
-              if n >= least and n / size[1] >= MARKED_RATIO * (in_class[0][g] + 0.2) / size[0]}
-    telling = Counter({w: n for w, n in words[1].items() if not marked.isdisjoint(_groups(w))})
-    ordinary, toxic = _dictionary(words[0]), _dictionary(telling)
-    inputs = _window_counts(ordinary, toxic)
-    x, y = np.array([inputs(t) for t, _ in hold]), np.array([y for _, y in hold], float)
-    weights = fit_logistic(x, y, ridge=0.1)
-    weights[0] += log_odds(share) - log_odds(y.mean())
-    return ToxicityModel(ordinary, toxic, tuple(map(float, weights)))
+    x, y = [], []
+    for i, part in enumerate(parts):
+        inputs = _window_counts(*_dictionaries([r for j, p in enumerate(parts) if j != i for r in p]))
+        x += [inputs(words) for words, _ in part]
+        y += [label for _, label in part]
+    weights = fit_logistic(np.array(x), np.array(y, float), ridge=0.1)
+    weights[0] += log_odds(share) - log_odds(float(np.mean(y)))
+    return ToxicityModel(*_dictionaries(rows), tuple(map(float, weights)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
@@ -164,9 +183,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     return texts.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2500, max_chars: int = 20_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> ToxicityModel:
     """Fit on at most ``per_class`` labelled documents of each class (``labels.toxic``)."""
-    return train_toxicity(*labelled_sample(docs, labels, "toxic", per_class, max_chars))
+    return train_toxicity(*labelled_sample(docs, labels, "toxic", per_class))
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, id_col: str = "doc_id",

@@ -43,3 +43,23 @@ def test_one_class_or_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.score_toxicity(empty, toxicity.fit_toxicity(empty, labels)).count() == 0
+
+
+def test_rare_languages_are_learned_and_copies_prove_nothing():
+    """Made-up texts: one in eight is in a second language with insults of its own."""
+    rnd = random.Random(4)
+    other, insults = [w[::-1] + "ñ" for w in VOCAB], ["ñarzogud", "ñembrista"]
+
+    def foreign(toxic):
+        words = rnd.choices(other, k=60)
+        return " ".join(words[:50] + rnd.choices(insults, k=2) if toxic else words)
+
+    rows = [(foreign(y) if i % 8 == 0 else text(rnd, y), y) for i in range(600) for y in (0, 1)]
+    copied = " ".join("".join(rnd.choices("aeioubdk", k=9)) for _ in range(60)) + " " + INSULTS[0]
+    rows += [(copied + f" {i}", 1) for i in range(60)]
+    model = toxicity.train_toxicity(rows, 0.5)
+    score = model.scorer()
+    for make in (foreign, lambda y: text(rnd, y)):
+        assert sum((score(make(i % 2)) >= 0.5) == bool(i % 2) for i in range(100)) >= 97
+    assert copied.split()[0].encode() not in model.toxic
+    assert score(" ".join(copied.split()[:20])) < 0.5
