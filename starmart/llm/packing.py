@@ -11,29 +11,69 @@ side by side, so no task's work grows with the corpus.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from starmart.sources.tables import stored
 
 # Pieces that one task packs; larger groups waste less, smaller ones spread wider.
 GROUP_PIECES = 50_000
+# How byte-level tokenizers cut a text into words.
+BYTE_LEVEL_WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 # Texts tokenised at a time, to bound the tokenizer's memory.
 TEXTS_AT_ONCE = 64
 
 
+def _byte_names() -> dict[str, int]:
+    """The character that stands for each byte in the vocabulary of a byte-level tokenizer."""
+    printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b and b != 173]
+    hidden = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(path: str):
+def encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
+    """The tokenizer of a ``tokenizer.json`` file as a function from texts to ids, without special tokens.
+
+    A plain byte-level BPE vocabulary whose merges are numbered in order is run by
+    tiktoken, which gives the same ids in a fifth of the time.  Texts that spell
+    out an added token, and all other tokenizers, go the general way.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"      # Spark's tasks already use every core
-    from tokenizers import Tokenizer
-    return Tokenizer.from_file(path)
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+
+    def general(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    model, split = spec["model"], spec.get("pre_tokenizer") or {}
+    options = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges")
+    if (model.get("type") != "BPE" or any(model.get(o) for o in options) or spec.get("normalizer")
+            or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True)):
+        return general
+    vocabulary, names = model["vocab"], _byte_names()
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged) or len(vocabulary) != len(merged) + 256:
+        return general
+    plain = tiktoken.Encoding(path, pat_str=BYTE_LEVEL_WORDS, special_tokens={}, mergeable_ranks={
+        bytes(names[c] for c in token): i for token, i in vocabulary.items()})
+    added = [t["content"] for t in spec.get("added_tokens", ())]
+
+    def fast(texts: list[str]) -> list[list[int]]:
+        return [general([t])[0] if any(a in t for a in added) else plain.encode_ordinary(t) for t in texts]
+
+    return fast
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -53,14 +93,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
     names = ["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tok = _tokenizer(tokenizer_path)
+        encode = encoder(tokenizer_path)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 texts = [t.as_py() or "" for t in part.column(1)]
                 rows, out = [], []
-                for row, e in enumerate(tok.encode_batch_fast(texts, add_special_tokens=False)):
-                    ids = np.array(e.ids + [end_id], "<u4")
+                for row, e in enumerate(encode(texts)):
+                    ids = np.array(e + [end_id], "<u4")
                     for k, (start, length) in enumerate(cut(len(ids), capacity)):
                         own = ids[start:start + length]
                         rows.append(row)

@@ -1,6 +1,9 @@
+import os
+import random
 import zlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from starmart.llm import packing
@@ -13,6 +16,18 @@ def test_cut():
     assert packing.cut(1, 4) == [(0, 1)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_are_those_of_the_tokenizer(name):
+    """The quick way gives the same ids on odd texts and on random mixtures of difficult pieces."""
+    path = os.path.join(os.path.dirname(default_tokenizer()), name)
+    encode, tokenizer = packing.encoder(path), Tokenizer.from_file(path)
+    pieces = ["", " ", "\n", "\r\n", "\t ", "it's", "I'LL", "'", "é", "e\u0301", "日本", "🙂", "12", "²", "\u00a0", "\u2003", "\x00",
+              "<|endoftext|>", "word", "Words", "--", "\u200b", "x" * 50, "  "]
+    rnd = random.Random(8)
+    texts = ["x" * 100_000, " " * 100_000, *["".join(rnd.choices(pieces, k=rnd.randrange(40))) for _ in range(2000)]]
+    assert encode(texts) == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_sum_of_squares_is_nearly_full():
     rng = np.random.default_rng(4)
     lengths = rng.integers(1, 1025, 20_000)
