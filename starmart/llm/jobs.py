@@ -83,9 +83,12 @@ def license_notices_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unique_passages_job(spark: SparkSession, root: str) -> DataFrame:
-    """What is left of every document once strings of 400 bytes that occur elsewhere are removed."""
+    """What is left of every document once strings of 400 bytes that occur elsewhere are removed.
+
+    ``n_repeated_words`` counts the words in passages of over 50 words that occur elsewhere, however short in bytes.
+    """
     return remove_repeats(read_raw(spark, root, "documents"), length=400).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "n_repeated_words")
 
 
 def speaker_views_job(spark: SparkSession, root: str) -> DataFrame:

@@ -18,12 +18,17 @@ anywhere else.  Sorting every suffix of a corpus is not needed for that:
 
 An anchor with very many different contexts is split further, by the whole
 window instead of the anchor, so that no task holds a popular passage.
+
+The same search finds passages of a number of words: a text is then read as its
+words' 32-bit checksums, so spacing and line breaks do not matter.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import re
+import zlib
+from collections.abc import Callable, Iterator
 from functools import cmp_to_key
 
 import numpy as np
@@ -38,6 +43,8 @@ INVERSE = pow(BASE, -1, 1 << 64)     # its powers take the start out of a hash
 POSITION_BITS = 30                  # texts up to a gigabyte
 CONTEXTS_PER_ANCHOR = 4_000         # more different ones are split by window
 CONTEXTS_AT_ONCE = 20_000
+CODE_BYTES = 4                      # of one word
+WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def _powers(n: int, base: int = BASE) -> np.ndarray:
@@ -59,6 +66,8 @@ def _mixed(h: np.ndarray) -> np.ndarray:
 def window_hashes(data: bytes, length: int) -> np.ndarray:
     """A well-mixed hash of every string of ``length`` bytes in ``data``, by start."""
     n = len(data)
+    if n >> POSITION_BITS:
+        raise ValueError(f"a text of {n} bytes is too long; cut texts of a gigabyte or more first")
     if n < length:
         return np.zeros(0, np.uint64)
     h = _prefix_hashes(np.frombuffer(data, np.uint8), _powers(n))
@@ -204,20 +213,34 @@ def _texts(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.withColumn("_data", data).withColumn("_key", F.substring(F.unhex(F.sha2("_data", 256)), 1, 16))
 
 
-def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
-    """``(_key, runs)``: for texts ``(_key, _data)``, runs of starts of repeated windows."""
+def word_codes(text: bytes) -> bytes:
+    """The words of a text as ``CODE_BYTES`` bytes each."""
+    return np.fromiter(map(zlib.crc32, text.split()), "<u4").tobytes()
+
+
+def _as_is(text: bytes) -> bytes:
+    return text
+
+
+def repeated_windows(texts: DataFrame, length: int, read: Callable[[bytes], bytes] = _as_is) -> DataFrame:
+    """``(_key, runs)``: for texts ``(_key, _data)``, runs of starts of repeated windows.
+
+    ``read`` turns a text into the bytes that are searched.
+    """
     kinds_found = [pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int32()]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                found = anchors(batch.column(1)[i].as_py(), length)
+                found = anchors(read(batch.column(1)[i].as_py()), length)
                 if len(found[0]):
                     keys = pa.array([batch.column(0)[i].as_py()] * len(found[0]), pa.binary())
                     columns = [pa.array(c, k) for c, k in zip(found, kinds_found)]
                     yield pa.RecordBatch.from_arrays([keys, *columns], ["_key", "anchor", "at", "kind", "first", "last"])
 
-    with_text = texts.select("_key", "_data").where(F.octet_length("_data") >= length)
+    # A text of n words has at least 2 n - 1 bytes.
+    least = length if read is _as_is else 2 * length // CODE_BYTES - 1
+    with_text = texts.select("_key", "_data").where(F.octet_length("_data") >= least)
     places = stored(with_text.mapInArrow(find, "_key binary, anchor bigint, at int, kind binary, first int, last int"),
                     "repeats-anchors")
     often = stored(places.groupBy("anchor").count().where("count > 1").select("anchor"), "repeats-often")
@@ -234,7 +257,8 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(p["anchor"], p["kinds"], p["at"], key, p["first"], data[p["first"]:p["last"] + length])
-                    for key, data, own in zip(*(c.to_pylist() for c in batch.columns)) for p in own]
+                    for key, data, own in ((k, read(d), o) for k, d, o in zip(*(c.to_pylist() for c in batch.columns)))
+                    for p in own]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 6, kinds_of)], names)
 
     names = ["anchor", "kinds", "at", "_key", "first", "context"]
@@ -264,24 +288,49 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     return stored(found.groupBy("_key").agg(F.collect_list(F.struct("first", "last")).alias("runs")), "repeats-runs")
 
 
+def _covered(size: int, runs: list[dict] | None, length: int) -> np.ndarray:
+    """Which of ``size`` places lie in a window that starts in a run."""
+    change = np.zeros(size + 1, np.int64)
+    np.add.at(change, [r["first"] for r in runs or ()], 1)
+    np.add.at(change, [r["last"] + length for r in runs or ()], -1)
+    return np.cumsum(change[:-1]) > 0
+
+
 def _kept(text: bytes, runs: list[dict] | None, length: int) -> tuple[int, int, bytes]:
     """Removed bytes, removed runs, and what is left of a text."""
     if not runs:
         return 0, 0, text
-    change = np.zeros(len(text) + 1, np.int64)
-    np.add.at(change, [r["first"] for r in runs], 1)
-    np.add.at(change, [r["last"] + length for r in runs], -1)
-    gone = np.cumsum(change[:-1]) > 0
+    gone = _covered(len(text), runs, length)
     spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
     return int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id_col, n_bytes, n_removed, n_spans, kept)`` for every row of ``docs``.
+def _repeated_words(n_words: int, runs: list[dict] | None, words: int) -> np.ndarray:
+    """Which words lie in a repeated passage, from runs of starts in their codes."""
+    whole = [{"first": -(-r["first"] // CODE_BYTES), "last": r["last"] // CODE_BYTES} for r in runs or ()]
+    return _covered(n_words, [r for r in whole if r["first"] <= r["last"]], words)
+
+
+def _without_words(text: bytes, runs: list[dict], words: int) -> bytes:
+    """``text`` without its repeated passages, each cut from its first word to its last."""
+    places = [m.span() for m in WORD.finditer(text)]
+    gone = np.flatnonzero(np.diff(_repeated_words(len(places), runs, words).astype(np.int8), prepend=0, append=0))
+    kept, at = [], 0
+    for first, after in zip(gone[::2].tolist(), gone[1::2].tolist()):
+        kept.append(text[at:places[first][0]])
+        at = places[after - 1][1]
+    return b"".join(kept) + text[at:]
+
+
+def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text",
+                   words: int = 51) -> DataFrame:
+    """``(id_col, n_bytes, n_removed, n_spans, kept, n_repeated_words)`` for every row of ``docs``.
 
     Texts are UTF-8 bytes, a null text counts as empty, and a match never
     crosses documents.  Repeats are judged on the input: all copies go.
     ``kept`` holds the remaining bytes, ``n_spans`` the number of removed runs.
+    ``n_repeated_words`` counts the words in passages of ``words`` words that also
+    start anywhere else, whether or not they have ``length`` bytes.
     Rows with equal texts, repeated rows among them, have equal results.
     """
     texts = _texts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
@@ -290,33 +339,38 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                rows = [(len(t), *_kept(t, r, length)) for t, r in zip(part.column(1).to_pylist(), part.column(2).to_pylist())]
-                columns = [pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()])]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
-
+                rows = [(len(t), *_kept(t, r, length), int(_repeated_words(len(t.split()), w, words).sum()) if w else 0)
+                        for t, r, w in zip(*(c.to_pylist() for c in part.columns[1:]))]
+                columns = [pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary(), pa.int64()])]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names)
+
+    names = ["id", "n_bytes", "n_removed", "n_spans", "kept", "n_repeated_words"]
+    passages = repeated_windows(texts, words * CODE_BYTES, word_codes).withColumnRenamed("runs", "word_runs")
+    runs = repeated_windows(texts, length).join(passages, "_key", "full")
     kind = docs.schema[id_col].dataType.simpleString()
-    return (texts.join(repeated_windows(texts, length), "_key", "left").select("id", "_data", "runs")
-            .mapInArrow(clean, f"id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    return (texts.join(runs, "_key", "left").select("id", "_data", "runs", "word_runs")
+            .mapInArrow(clean, f"id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, n_repeated_words bigint")
             .withColumnRenamed("id", id_col))
 
 
-def without_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -> DataFrame:
-    """``docs`` with every repeated passage cut from its text; the other columns stay as they are.
+def without_repeats(docs: DataFrame, words: int = 51, text_col: str = "text") -> DataFrame:
+    """``docs`` with every passage of ``words`` or more words that also occurs elsewhere cut from its text.
 
-    Texts without a repeat are unchanged, nulls included.  A character that a cut
-    leaves incomplete is dropped.
+    The other columns stay as they are, whatever their names.  Texts without a
+    repeat are unchanged, nulls included.  The white space around a cut stays.
     """
-    texts = _texts(docs, text_col)
     names = docs.columns
-    place, last = names.index(text_col), len(names)
+    place = names.index(text_col)
+    plain = docs.toDF(*[f"c{i}" for i in range(len(names))])
+    texts = _texts(plain, f"c{place}")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            new = [t if not r else _kept(t.encode(), r, length)[2].decode("utf-8", "ignore")
-                   for t, r in zip(batch.column(place).to_pylist(), batch.column(last).to_pylist())]
-            columns = list(batch.columns[:last])
+            new = [t if not r else _without_words(t.encode(), r, words).decode()
+                   for t, r in zip(batch.column(place).to_pylist(), batch.column(len(names)).to_pylist())]
+            columns = list(batch.columns[:-1])
             columns[place] = pa.array(new, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return (texts.join(repeated_windows(texts, length), "_key", "left").select(*names, "runs")
+    return (texts.join(repeated_windows(texts, words * CODE_BYTES, word_codes), "_key", "left").select(*plain.columns, "runs")
             .mapInArrow(clean, docs.schema))

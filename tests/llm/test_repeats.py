@@ -42,11 +42,60 @@ def test_matches_brute_force(spark, monkeypatch, per_anchor):
     expected = brute_force([(t or "").encode() for t in texts], 40)
     got = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in repeats.remove_repeats(df, 40).collect()}
     assert got == dict(enumerate(expected))
-    if per_anchor > 3:
-        clean = repeats.without_repeats(df, 40)
-        assert clean.columns == df.columns
-        assert {r.doc_id: r.text for r in clean.collect()} == {
-            i: t if not gone else kept.decode("utf-8", "ignore") for i, (t, (kept, gone, _)) in enumerate(zip(texts, expected))}
+
+
+def repeated_words(texts, words):
+    """Which words of every text lie in a passage that starts anywhere else too."""
+    split = [(t or "").encode().split() for t in texts]
+    starts = {}
+    for i, w in enumerate(split):
+        for s in range(len(w) - words + 1):
+            starts.setdefault(tuple(w[s:s + words]), []).append((i, s))
+    gone = [[False] * len(w) for w in split]
+    for places in starts.values():
+        if len(places) > 1:
+            for i, s in places:
+                gone[i][s:s + words] = [True] * words
+    return gone
+
+
+def test_word_passages_match_brute_force(spark):
+    rnd = random.Random(12)
+    vocabulary = ["a", "é", "no", "yes,", "tree", "long-word", "B"]
+
+    def prose(n):
+        return [rnd.choice(vocabulary) for _ in range(n)]
+    passages = [prose(n) for n in (12, 30, 90)]
+    texts = [None, "", " \n", "no " * 40, "one word", "one word"]
+    for _ in range(80):
+        parts = [prose(rnd.randrange(20))]
+        for _ in range(rnd.randrange(4)):
+            p = rnd.choice(passages)
+            a = rnd.randrange(len(p) // 2)
+            parts += [p[a:a + rnd.randrange(len(p))], prose(rnd.randrange(15))]
+        texts.append("".join(w + rnd.choice([" ", "\n", "  "]) for part in parts for w in part))
+    gone = repeated_words(texts, 10)
+    # Extra columns named like the operator's own ones.
+    df = spark.createDataFrame([(i, t, 3, "k", None, "d") for i, t in enumerate(texts)],
+                               "doc_id long, text string, runs int, _key string, _data string, c1 string")
+    got = {r.doc_id: r.n_repeated_words for r in repeats.remove_repeats(df, 40, words=10).collect()}
+    assert got == {i: sum(g) for i, g in enumerate(gone)}
+    clean = repeats.without_repeats(df, 10)
+    assert clean.schema == df.schema
+    for r in clean.collect():
+        text, g = texts[r.doc_id], gone[r.doc_id]
+        assert r[2:] == (3, "k", None, "d")
+        assert r.text == text if not any(g) else r.text.encode().split() == [
+            w for w, x in zip(text.encode().split(), g) if not x]
+
+
+def test_very_long_texts(spark):
+    rnd = random.Random(1)
+    long = " ".join(str(rnd.getrandbits(40)) for _ in range(200_000))
+    docs = spark.createDataFrame([(1, long), (2, long[1_000_000:1_001_000])], "doc_id long, text string")
+    got = {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
+    assert got[2].n_removed == 1000 == got[1].n_removed and got[1].n_bytes == len(long)
+    assert got[1].n_repeated_words == got[2].n_repeated_words >= 70
 
 
 def test_empty_table(spark):
