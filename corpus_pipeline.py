@@ -18,8 +18,8 @@ from starmart.llm.simhash import keep_one_per_group
 from starmart.llm.toxicity import fit_toxicity, without_toxic
 from starmart.sources.tables import read_raw, stored
 
-# 51 words in a row, with the blanks between them, are seldom shorter.
-REPEAT_BYTES = 200
+# Passages of over 50 words that occur elsewhere are cut.
+REPEAT_WORDS = 51
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,11 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages of over 50 words that occur elsewhere from the texts.
-
-    They are found as strings of ``REPEAT_BYTES``, which fit into 51 words of ordinary prose.
-    """
-    return without_repeats(docs, length=REPEAT_BYTES)
+    """Cut passages of over 50 words that occur elsewhere from the texts."""
+    return without_repeats(docs, words=REPEAT_WORDS)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
