@@ -42,7 +42,8 @@ BASE = 0x9E3779B97F4A7C15           # odd, so its powers never vanish
 INVERSE = pow(BASE, -1, 1 << 64)     # its powers take the start out of a hash
 POSITION_BITS = 30                  # texts up to a gigabyte
 CONTEXTS_PER_ANCHOR = 4_000         # more different ones are split by window
-CONTEXTS_AT_ONCE = 20_000
+CONTEXTS_AT_ONCE = 4_000            # sorted together, unless one anchor has more
+TEXTS_AT_ONCE = 500                 # held as Python objects
 CODE_BYTES = 4                      # of one word
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -255,7 +256,7 @@ def repeated_windows(texts: DataFrame, length: int, read: Callable[[bytes], byte
     wanted = kinds.join(mixed, "anchor").select("one._key", F.struct("anchor", "kinds", "at", "one.first", "one.last").alias("place"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows = [(p["anchor"], p["kinds"], p["at"], key, p["first"], data[p["first"]:p["last"] + length])
                     for key, data, own in ((k, read(d), o) for k, d, o in zip(*(c.to_pylist() for c in batch.columns)))
                     for p in own]
@@ -288,6 +289,13 @@ def repeated_windows(texts: DataFrame, length: int, read: Callable[[bytes], byte
     return stored(found.groupBy("_key").agg(F.collect_list(F.struct("first", "last")).alias("runs")), "repeats-runs")
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``TEXTS_AT_ONCE``."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
 def _covered(size: int, runs: list[dict] | None, length: int) -> np.ndarray:
     """Which of ``size`` places lie in a window that starts in a run."""
     change = np.zeros(size + 1, np.int64)
@@ -336,13 +344,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     texts = _texts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                rows = [(len(t), *_kept(t, r, length), int(_repeated_words(len(t.split()), w, words).sum()) if w else 0)
-                        for t, r, w in zip(*(c.to_pylist() for c in part.columns[1:]))]
-                columns = [pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary(), pa.int64()])]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names)
+        for batch in _slices(batches):
+            rows = [(len(t), *_kept(t, r, length), int(_repeated_words(len(t.split()), w, words).sum()) if w else 0)
+                    for t, r, w in zip(*(c.to_pylist() for c in batch.columns[1:]))]
+            columns = [pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary(), pa.int64()])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
 
     names = ["id", "n_bytes", "n_removed", "n_spans", "kept", "n_repeated_words"]
     passages = repeated_windows(texts, words * CODE_BYTES, word_codes).withColumnRenamed("runs", "word_runs")
@@ -365,7 +371,7 @@ def without_repeats(docs: DataFrame, words: int = 51, text_col: str = "text") ->
     texts = _texts(plain, f"c{place}")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             new = [t if not r else _without_words(t.encode(), r, words).decode()
                    for t, r in zip(batch.column(place).to_pylist(), batch.column(len(names)).to_pylist())]
             columns = list(batch.columns[:-1])
