@@ -4,7 +4,7 @@ Pages of one host are sorted by URL path, and each is compared with the
 neighbour whose path is most alike and that is not a copy of it, such as a print
 view.  The lines of both are aligned by their longest common subsequence: what
 they share is the site's frame, not the page's text, and goes.  Lines inside an
-article only go when several different neighbours all have them.  What the markup
+article stay even if every page has them, such as the heading of a summary.  What the markup
 names as a menu, notice, advert, form or comments goes in any case.  Without a
 neighbour to compare, a page with an article is cut down to it.
 """
@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 NEIGHBOURS = 4
 # A neighbour that leaves less than this share of a page's text is a copy of it.
 COPY_REST = 0.1
-# Neighbours that must all have a line of an article before it counts as frame.
-ARTICLE_WITNESSES = 3
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title)\b.*?(?:</\1\s*>|\Z)"
                     r"|<(/?)([a-zA-Z][\w-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
@@ -38,9 +36,13 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = frozenset("nav footer aside form button select dialog menu iframe svg head".split())
 _MAIN = frozenset(("article", "main"))
+# Elements whose end tag may be missing, with the open ones that they end, up to the list or table around them.
+_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"tr", "td", "th"},
+         "td": {"td", "th"}, "th": {"td", "th"}}
+_HOLDERS = frozenset("ul ol menu dl select table".split())
 _NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 # Whole names of elements that are frame.
-_FRAME_NAME = re.compile(r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|cookie[-_](?:banner|notice)|menu|navigation|navbar"
+_FRAME_NAME = re.compile(r"ads?(?:[-_]\w+)*|advert\w*|banner|breadcrumbs?|cookies?|comments?(?:[-_]?(?:area|body|list|section|thread))?|cookie[-_](?:banner|notice)|menu|navigation|navbar"
                          r"|newsletter|notice|promo|related|sidebar|sponsor\w*|subscribe", re.I)
 
 
@@ -80,7 +82,13 @@ def lines(page: str | None) -> list[tuple[str, bool, bool]]:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
             if depth is not None:
                 del open_tags[depth:]
-        elif name not in _VOID and name not in ("p", "li", "tr", "td", "th", "dt", "dd", "option"):
+        elif name not in _VOID:
+            if open_tags and open_tags[-1][0] == "p":       # a paragraph holds no other block
+                open_tags.pop()
+            if name in _ENDS:
+                start = next((i + 1 for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] in _HOLDERS), 0)
+                ended = next((i for i in range(start, len(open_tags)) if open_tags[i][0] in _ENDS[name]), len(open_tags))
+                del open_tags[ended:]
             inside = any(tag[1] for tag in open_tags)
             whole = name in _MAIN or name in ("html", "body")
             if whole:
@@ -128,8 +136,6 @@ def main_text(own: list[tuple[str, bool, bool]], neighbours: list[list[tuple[str
         outside = [i for i, (_, inside, _) in enumerate(own) if not inside]
         shared = shared_lines([own[i][0] for i in outside], [t for t, inside, _ in neighbours[others[0]] if not inside])
         gone = {outside[i] for i in shared}
-    if len(others) >= ARTICLE_WITNESSES:
-        gone |= {i for i, (line, inside, _) in enumerate(own) if inside and all(line in known[k] for k in others)}
     only_inside = not others and any(inside for _, inside, _ in own)
     return "\n\n".join(line for i, (line, inside, frame) in enumerate(own)
                        if not frame and i not in gone and (inside or not only_inside))

@@ -54,7 +54,14 @@ def test_copies_of_a_page_do_not_take_its_text():
     assert texts(("/1", red), ("/1", red)) == ["Shop\n\nRed shoes for long walks\n\nCall us"] * 2
 
 
-def test_shared_lines_decide_on_pages_with_articles():
-    page = "<div>Shop</div><div>By {0}</div><article><p>Story of {0}</p><p>Share this</p></article>"
+def test_shared_lines_decide_outside_articles():
+    page = "<div>Shop</div><div>By {0}</div><article><h2>Summary</h2><p>Story of {0}</p></article>"
     rows = [(i, None, "a.example", f"/{i}", pages.lines(page.format(name))) for i, name in enumerate(["Ann", "Bob", "Cleo", "Dan"])]
-    assert [t for _, _, t in pages.page_texts(rows)] == [f"By {n}\n\nStory of {n}" for n in ["Ann", "Bob", "Cleo", "Dan"]]
+    assert [t for _, _, t in pages.page_texts(rows)] == [f"By {n}\n\nSummary\n\nStory of {n}" for n in ["Ann", "Bob", "Cleo", "Dan"]]
+
+
+def test_adverts_and_comments_are_found_on_any_element():
+    page = """<article><p>One<p class="ad">Buy<p>Two<div class="ad-box">Buy</div><ul><li class="comment">Nice<li>Three
+<ul><li class=comment><p>Bad<li>Four</ul><li>Five</ul><ol class="commentlist"><li>Hm</ol><table><tr><td class="sponsored">Buy<td>Six
+<tr><td>Seven</table></article>"""
+    assert [t for t, _, frame in pages.lines(page) if not frame] == ["One", "Two", "Three", "Four", "Five", "Six", "Seven"]
