@@ -28,6 +28,8 @@ from starmart.sources.tables import stored
 
 # Pieces that one task packs; larger groups waste less, smaller ones spread wider.
 GROUP_PIECES = 50_000
+# The same when pieces bring their tokens, which the task then holds.
+GROUP_PIECES_WITH_IDS = 10_000
 # How byte-level tokenizers cut a text into words.
 BYTE_LEVEL_WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 # Texts tokenised at a time, to bound the tokenizer's memory.
@@ -41,6 +43,12 @@ def _byte_names() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(path: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"      # Spark's tasks already use every core
+    return Tokenizer.from_file(path)
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
     """The tokenizer of a ``tokenizer.json`` file as a function from texts to ids, without special tokens.
@@ -49,13 +57,11 @@ def encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
     tiktoken, which gives the same ids in a fifth of the time.  Texts that spell
     out an added token, and all other tokenizers, go the general way.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"      # Spark's tasks already use every core
-    tokenizer = Tokenizer.from_file(path)
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
 
     def general(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [e.ids for e in _tokenizer(path).encode_batch_fast(texts, add_special_tokens=False)]
 
     model, split = spec["model"], spec.get("pre_tokenizer") or {}
     options = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges")
@@ -164,7 +170,7 @@ def packed(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
             yield from (table.append_column("sequence_id", pa.array(sequence))
                         .append_column("offset", pa.array(offset)).to_batches())
 
-    groups = max(1, round(pieces.count() / GROUP_PIECES))
+    groups = max(1, round(pieces.count() / (GROUP_PIECES_WITH_IDS if "ids" in pieces.columns else GROUP_PIECES)))
     schema = pieces.schema.simpleString()[len("struct<"):-1] + ",sequence_id:bigint,offset:bigint"
     return pieces.repartition(groups).mapInArrow(run, schema)
 
