@@ -1,19 +1,22 @@
 """Exact top-k search by inner product over a bit-sliced index.
 
 Vectors are quantised to whole numbers.  The index keeps, for every block of
-rows, one bitmap per component and bit.  A query's scores for a whole block are
-built with bitmap arithmetic alone: each set bit of a query component adds that
-component's bitmaps at the right weight, and full adders reduce them to one
-bitmap per bit of the score.  The best rows are then selected from the most
-significant bitmap downward; rows that tie at the boundary are resolved by their
-id, and the selected rows' scores are computed exactly.
-
-Blocks of rows meet blocks of queries in bounded groups, so neither side is ever
-held whole by one task.
+rows, one bitmap per component and bit, and is built once.  A query's scores for
+a whole block are built with bitmap arithmetic alone: each set bit of a query
+component adds that component's bitmaps at the right weight, and full adders
+reduce them to one bitmap per bit of the score.  The best rows are then selected
+from the most significant bitmap downward; rows that tie at the boundary are
+resolved by their id, and the selected rows' scores are computed exactly.
+
+Queries are sent to the index in bounded groups, so the index is never shuffled
+and neither side is ever held whole by one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -21,8 +24,9 @@ from pyspark.sql import functions as F
 
 from starmart.sources.tables import stored
 
-ROWS_PER_BLOCK = 32_768
-QUERIES_PER_BLOCK = 2_048
+ROWS_PER_BLOCK = 16_384
+# Components of queries that are sent to every executor at once, 8 bytes each.
+QUERY_VALUES_AT_ONCE = 4_000_000
 
 
 def quantised(vectors: DataFrame, id_col: str, vector_col: str, scale: float) -> DataFrame:
@@ -50,18 +54,27 @@ def _bitmap(bits: np.ndarray) -> np.ndarray:
 
 
 class SlicedBlock:
-    """Bitmaps of one block of rows, ordered by id."""
+    """Bitmaps of one block of rows, ordered by id: ``slices[component, bit]`` of the values less ``lowest``."""
 
-    def __init__(self, ids: np.ndarray, values: np.ndarray):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.values = ids[order], values[order]
-        shifted = self.values - (self.values.min() if values.size else 0)
-        self.bits = max(1, int(shifted.max()).bit_length()) if values.size else 1
-        slices = np.stack([_bitmap((shifted.T >> b & 1).astype(bool)) for b in range(self.bits)], axis=1)
+    def __init__(self, ids: np.ndarray, lowest: int, slices: np.ndarray):
+        self.ids, self.lowest, self.bits = ids, lowest, slices.shape[1]
         self.every = _bitmap(np.ones(len(ids), bool))
         # A negative weight adds the complement instead: every score moves by the same amount.
         self.slices = np.stack([slices, ~slices & self.every])
 
+    @staticmethod
+    def build(ids: np.ndarray, values: np.ndarray) -> SlicedBlock:
+        order = np.argsort(ids, kind="stable")
+        lowest = int(values.min(initial=0))
+        shifted = (values[order] - lowest).T
+        bits = max(1, int(shifted.max(initial=0)).bit_length())
+        return SlicedBlock(ids[order], lowest, np.stack([_bitmap((shifted >> b & 1).astype(bool)) for b in range(bits)], axis=1))
+
+    def values(self, rows: np.ndarray) -> np.ndarray:
+        """The vectors of some rows, put together from their bits."""
+        bits = self.slices[0][:, :, rows >> 6] >> (rows & 63).astype(np.uint64) & np.uint64(1)
+        return (bits.astype(np.int64) << np.arange(self.bits)[:, None]).sum(axis=1).T + self.lowest
+
     def score_bitmaps(self, query: np.ndarray) -> list[np.ndarray]:
         """Bitmaps of the scores, the lowest bit first, up to a shift common to all rows."""
         size = np.abs(query)
@@ -102,7 +115,52 @@ class SlicedBlock:
         rows = np.flatnonzero(np.unpackbits(sure.view(np.uint8), bitorder="little"))
         ties = np.flatnonzero(np.unpackbits(tied.view(np.uint8), bitorder="little"))[:k - len(rows)]
         rows = np.concatenate([rows, ties])
-        return self.ids[rows], self.values[rows] @ query
+        return self.ids[rows], self.values(rows) @ query
+
+
+def sliced_index(rows: DataFrame) -> DataFrame:
+    """The index of quantised vectors ``(id, v)``, one row per block of about ``ROWS_PER_BLOCK`` vectors.
+
+    ``rows`` should be a stored table: it is read twice.
+    """
+    def build(block: pa.Table) -> pa.Table:
+        width = max(map(len, block["v"]))
+        index = SlicedBlock.build(block["id"].to_numpy(), _matrix(block["v"], width))
+        return pa.table([[index.ids.tobytes()], [index.lowest], [width], [index.bits], [index.slices[0].tobytes()]],
+                        schema=pa.schema([("ids", pa.binary()), ("lowest", pa.int64()), ("width", pa.int32()),
+                                          ("bits", pa.int32()), ("slices", pa.binary())]))
+
+    blocks = rows.count() // ROWS_PER_BLOCK + 1
+    # Repeated ids are spread as well, so no block outgrows its bound by much.
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", F.monotonically_increasing_id()), F.lit(blocks)))
+    return dealt.groupBy("block").applyInArrow(build, "ids binary, lowest bigint, width int, bits int, slices binary")
+
+
+def search(index: DataFrame, queries: pa.Table, k: int) -> DataFrame:
+    """``(query_id, id, score)``: for every task over the index, the ``k`` best of its rows for each query."""
+    width = max(map(len, queries["v"]), default=0)
+    sent = index.sparkSession.sparkContext.broadcast((queries["id"].to_numpy(), _matrix(queries["v"], width)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        query_ids, asked = sent.value
+        best: list[tuple | None] = [None] * len(query_ids)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            slices = np.frombuffer(row["slices"], np.uint64).reshape(row["width"], row["bits"], -1)
+            # Components that only one side has add nothing to a score.
+            block = SlicedBlock(np.frombuffer(row["ids"], np.int64), row["lowest"], slices[:asked.shape[1]])
+            for i, query in enumerate(asked[:, :row["width"]]):
+                found = block.top(query_ids[i], query, k)
+                if best[i]:
+                    ids, scores = map(np.concatenate, zip(best[i], found))
+                    first = np.lexsort((ids, -scores))[:k]
+                    found = ids[first], scores[first]
+                best[i] = found
+        for query_id, found in zip(query_ids, best):
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found[0]), query_id)), *map(pa.array, found)],
+                                                 ["query_id", "id", "score"])
+
+    return index.mapInArrow(run, "query_id bigint, id bigint, score bigint")
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: float = 64.0, id_col: str = "vec_id",
@@ -110,33 +168,19 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: float = 64
     """``(query_id, rank, id_col, score)``: each query's ``k`` best rows by inner product.
 
     Ties go to the smaller id.  A row with the query's own id is no candidate.
-    Null vectors and vectors with a null or non-finite component take no part.
-    Fewer than ``k`` candidates are all returned.  Repeated rows count one by one.
+    Null vectors and vectors with a null or non-finite component take no part; a
+    shorter vector counts as filled up with zeros.  Fewer than ``k`` candidates are
+    all returned.  Repeated rows count one by one.
     """
-    rows = stored(quantised(vectors, id_col, vector_col, scale), "topk-rows")
+    index = stored(sliced_index(stored(quantised(vectors, id_col, vector_col, scale), "topk-rows")), "topk-index")
     asked = stored(quantised(queries, id_col, vector_col, scale), "topk-queries")
-    row_blocks = rows.count() // ROWS_PER_BLOCK + 1
-    query_blocks = asked.count() // QUERIES_PER_BLOCK + 1
-    # Repeated ids are spread as well, so no block outgrows its bound by much.
-    dealt = F.xxhash64("id", F.monotonically_increasing_id())
-    left = (rows.withColumn("r", F.pmod(dealt, F.lit(row_blocks)))
-            .withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
-    right = (asked.withColumn("q", F.pmod(dealt, F.lit(query_blocks)).cast("int"))
-             .withColumn("r", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(row_blocks - 1).cast("bigint")))))
-
-    def search(block: pa.Table, queries: pa.Table) -> pa.Table:
-        found = []
-        if block.num_rows and queries.num_rows:
-            width = max(max(map(len, t["v"])) for t in (block, queries))
-            index = SlicedBlock(block["id"].to_numpy(), _matrix(block["v"], width))
-            for query_id, query in zip(queries["id"].to_numpy(), _matrix(queries["v"], width)):
-                ids, scores = index.top(query_id, query, k)
-                found.append((np.full(len(ids), query_id), ids, scores))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
-        return pa.table(columns, names=["query_id", "id", "score"])
-
-    near = (left.groupBy("r", "q").cogroup(right.groupBy("r", "q"))
-            .applyInArrow(search, "query_id bigint, id bigint, score bigint"))
+    groups = (asked.agg(F.sum(F.size("v"))).first()[0] or 0) // QUERY_VALUES_AT_ONCE + 1
+    dealt = asked.withColumn("group", F.pmod(F.xxhash64("id", F.monotonically_increasing_id()), F.lit(groups)))
+    if groups > 1:          # sorted, so that reading one group skips the others
+        dealt = stored(dealt.repartitionByRange("group").sortWithinPartitions("group"), "topk-query-groups")
+    near = reduce(DataFrame.unionByName, [
+        stored(search(index, dealt.where(F.col("group") == g).select("id", "v").toArrow(), k), "topk-found")
+        for g in range(groups)])
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))

@@ -18,7 +18,7 @@ def brute_force(rows, queries, k):
 
 def test_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "ROWS_PER_BLOCK", 100)
-    monkeypatch.setattr(topk, "QUERIES_PER_BLOCK", 7)
+    monkeypatch.setattr(topk, "QUERY_VALUES_AT_ONCE", 35)
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in np.round(rng.normal(size=5), 1)]) for i in range(400)]      # coarse: many ties
     rows += [(1000, None), (1001, [1.0, None, 0.0, 0.0, 0.0]), (1002, [float("nan")] * 5),
@@ -28,6 +28,13 @@ def test_matches_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in got} == brute_force(rows, {i for i, _ in rows if i % 20 == 0}, 6)
 
 
+def test_shorter_vectors_count_as_filled_with_zeros(spark):
+    df = spark.createDataFrame([(0, [1.0, 2.0]), (1, [-3.0]), (2, [1.0, 1.0, -9.0]), (3, [])], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id): r.score // 4096 for r in topk.top_k(df, df).collect()}
+    assert got == {(0, 1): -3, (1, 0): -3, (0, 2): 3, (2, 0): 3, (1, 2): -3, (2, 1): -3} | {
+        pair: 0 for i in range(3) for pair in ((i, 3), (3, i))}
+
+
 def test_few_or_no_rows(spark):
     df = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in topk.top_k(df, df.where("vec_id = 0")).collect()] == [(0, 1, 1, 64 * 128)]
