@@ -36,8 +36,8 @@ N_HUBS = 12
 
 _CATEGORICAL = ["customer_state", "seller_state"]
 _NUMERIC = ["lead_days", "purchase_dow", "purchase_month", "purchase_hour", "n_lines", "n_sellers",
-            "price_total", "freight_total", "freight_share", "distance_km", "customer_lat", "customer_lng",
-            "seller_lat", "seller_lng", "same_state"]
+            "price_total", "freight_total", "freight_share", "weight_total_g", "longest_side_cm", "distance_km",
+            "customer_lat", "customer_lng", "seller_lat", "seller_lng", "same_state"]
 
 
 def order_features(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +48,12 @@ def order_features(spark: SparkSession, root: str) -> DataFrame:
     sellers = once(spark, root, "sellers", ["seller_id", "seller_state", "seller_zip_code_prefix"])
     # One row per prefix, used for both customers and sellers: materialised once.
     centres = checkpointed(zip_centroids(read_raw(spark, root, "geolocation")).where(F.col("zip_code").isNotNull()))
-    li = (lines(spark, root, ["seller_id", "price", "freight_value"])
+    sides = [F.col(f"product_{side}_cm").cast("double") for side in ("length", "height", "width")]
+    products = once(spark, root, "products", ["product_id", "product_weight_g", "product_length_cm", "product_height_cm",
+                                              "product_width_cm"]).select(
+        "product_id", F.col("product_weight_g").cast("double").alias("weight_g"), F.greatest(*sides).alias("side_cm"))
+    li = (lines(spark, root, ["product_id", "seller_id", "price", "freight_value"])
+          .join(products, "product_id", "left")
           .join(sellers, "seller_id", "left")
           .join(centres.select(F.col("zip_code").alias("seller_zip_code_prefix"),
                                F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng")),
@@ -57,6 +62,7 @@ def order_features(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"), F.countDistinct("seller_id").alias("n_sellers"),
         F.sum(as_money("price")).cast("double").alias("price_total"),
         F.sum(as_money("freight_value")).cast("double").alias("freight_total"),
+        F.sum("weight_g").alias("weight_total_g"), F.max("side_cm").alias("longest_side_cm"),
         F.min("seller_state").alias("seller_state"),
         F.avg("s_lat").alias("seller_lat"), F.avg("s_lng").alias("seller_lng"))
     t = F.col("order_purchase_timestamp")
@@ -81,6 +87,8 @@ def order_features(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("freight_total", F.lit(0.0)).alias("freight_total"),
         F.coalesce(F.col("freight_total") / F.when(F.col("price_total") > 0, F.col("price_total")),
                    F.lit(0.0)).alias("freight_share"),
+        F.coalesce("weight_total_g", F.lit(0.0)).alias("weight_total_g"),
+        F.coalesce("longest_side_cm", F.lit(0.0)).alias("longest_side_cm"),
         F.coalesce(haversine_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"),
                    F.lit(-1.0)).alias("distance_km"),
         F.coalesce("customer_lat", F.lit(0.0)).alias("customer_lat"),
