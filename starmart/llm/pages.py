@@ -188,8 +188,11 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     order = ["host", "path", "id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = []
+
         def rows():
             for batch in batches:
+                kinds[:] = [*batch.schema.types[:2], pa.string(), pa.int64()]
                 for i in range(batch.num_rows):
                     key, link, page, host, path = (c[i].as_py() for c in batch.columns)
                     yield key, link, host, path, lines(page)
@@ -200,8 +203,6 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
 
     names = ["id", "url", "text", "n_chars"]
     id_type, url_type = (pages.schema[c].dataType.simpleString() for c in (id_col, url_col))
-    arrow = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
-    kinds = [arrow[id_type], arrow[url_type], pa.string(), pa.int64()]
     return (dealt.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "url", "html", "host", "path")
             .mapInArrow(run, f"id {id_type}, url {url_type}, text string, n_chars bigint")
             .withColumnsRenamed({"id": id_col, "url": url_col}))

@@ -36,6 +36,10 @@ def test_extracts_articles_and_differences_plain_pages(spark):
              "", "", "cut", "cut &am"]
     assert got == [(i, t, len(t)) for (i, _, _), t in zip(rows, texts)]
     assert pages.extract_pages(df.limit(0)).count() == 0
+    for kind in ("smallint", "decimal(20,0)", "binary"):
+        same = pages.extract_pages(df.withColumn("page_id", df.page_id.cast("string").cast(kind)))
+        assert same.schema["page_id"].dataType.simpleString() == kind and same.count() == len(rows)
+        assert sorted(r.text for r in same.collect()) == sorted(texts)
 
 
 def test_names_of_wrappers_do_not_make_the_text_frame():
