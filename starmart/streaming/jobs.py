@@ -19,12 +19,17 @@ from starmart.plans.star import DEFAULT_CATEGORY, fact_orders, silver_orders
 from starmart.sources.tables import work_root
 from starmart.streaming.keyed import KeyedTable
 
+# Bytes of files that one micro-batch takes from a backlog.  Every micro-batch opens and commits all state,
+# reads the dimensions and rewrites changed totals, so a backlog of many small files is read in few of them.
+BACKLOG_BYTES_PER_BATCH = 1 << 30
+
 
 def read_stream(spark: SparkSession, source: str, glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Parquet files arriving in ``source`` as a stream, oldest first.
 
-    The schema is taken from the files already present (footers only).
+    The schema is taken from the files already present (footers only).  A
+    micro-batch can be limited by files or by bytes (at least one file), not both.
     """
     batch = spark.read
     if glob:
@@ -35,6 +40,8 @@ def read_stream(spark: SparkSession, source: str, glob: str | None = None,
         r = r.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        r = r.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return r.parquet(source)
 
 
@@ -147,12 +154,13 @@ def _run(q: StreamingQuery) -> None:
         raise q.exception()
 
 
-def _stream_of(spark: SparkSession, root: str, table: str) -> DataFrame:
+def _stream_of(spark: SparkSession, root: str, table: str, **limit: int) -> DataFrame:
     """An export as a stream, stored as one file or as a folder of part files."""
+    limit = limit or {"max_bytes_per_trigger": BACKLOG_BYTES_PER_BATCH}
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{table}.parquet")
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
-        return read_stream(spark, path.toString(), max_files_per_trigger=1)
-    return read_stream(spark, root, glob=f"{table}.parquet", max_files_per_trigger=1)
+        return read_stream(spark, path.toString(), **limit)
+    return read_stream(spark, root, glob=f"{table}.parquet", **limit)
 
 
 def stream_silver_orders_job(spark: SparkSession, root: str) -> DataFrame:
@@ -196,10 +204,14 @@ def stream_items_enriched_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_upsert_fact_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the orders export into a keyed orders fact (upserts); return its current rows."""
+    """Stream the orders export into a keyed orders fact (upserts); return its current rows.
+
+    Each file is a micro-batch of its own, so a later file's row replaces an earlier one's.
+    """
     out = work_root(spark, "stream_upsert_fact_orders")
     table = KeyedTable(spark, f"{out}/gold/fact_orders", ["order_id"])
-    _run(start_upsert_fact_orders(_stream_of(spark, root, "purchases"), table, f"{out}/checkpoint"))
+    stream = _stream_of(spark, root, "purchases", max_files_per_trigger=1)
+    _run(start_upsert_fact_orders(stream, table, f"{out}/checkpoint"))
     cols = ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
             "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date",
             "delivery_delay_days"]

@@ -86,6 +86,31 @@ def test_restart_from_checkpoint_counts_every_row_once(spark, scratch, kind):
     assert_matches(got, sql, root)
 
 
+def _small_exports(spark, root, files):
+    """Made-up exports of a few rows each; the streamed ones arrived in ``files`` files."""
+    dates = [f"timestamp_ntz'2024-01-02 03:04:05' + make_dt_interval(cast(id % 3 AS int)) AS {c}" for c in (
+        "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
+        "order_delivered_customer_date", "order_estimated_delivery_date")]
+    ids = spark.range(0, 4 * files, 1, files)
+    ids.selectExpr("'o' || id AS order_id", "'c' || id AS customer_id", "'delivered' AS order_status",
+                   *dates).write.parquet(f"{root}/purchases.parquet")
+    ids.selectExpr("'o' || id AS order_id", "1 AS order_item_id", "'p' || id % 3 AS product_id",
+                   "'s' || id % 2 AS seller_id", "'1.50' AS price").write.parquet(f"{root}/purchase_items.parquet")
+    spark.sql("SELECT 'p1' AS product_id, 'toys' AS product_category_name").write.parquet(f"{root}/products.parquet")
+    spark.sql("SELECT 's1' AS seller_id, 'SP' AS seller_state").write.parquet(f"{root}/sellers.parquet")
+
+
+@pytest.mark.parametrize("job,rows", [
+    (jobs.stream_daily_deliveries_job, 3),
+])
+def test_backlog_of_small_files_is_one_micro_batch(spark, scratch, monkeypatch, job, rows):
+    _small_exports(spark, scratch, 5)
+    ran, run = [], jobs._run
+    monkeypatch.setattr(jobs, "_run", lambda q: (run(q), ran.append(q)))
+    assert job(spark, scratch).count() == rows
+    assert sum(p.numInputRows > 0 for p in ran[0].recentProgress) == 1
+
+
 def test_monthly_load_restart_and_rerun_leave_target_unchanged(spark, scratch):
     root = data_root("sf0.001")
     raw = spark.read.parquet(f"{root}/purchases.parquet")
