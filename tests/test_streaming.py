@@ -105,6 +105,7 @@ def _small_exports(spark, root, files):
     (jobs.stream_orders_per_hour_job, 3),
     (jobs.stream_items_enriched_job, 20),
     (jobs.stream_dedup_orders_job, 20),
+    (jobs.stream_seller_running_revenue_job, 2),
 ])
 def test_backlog_of_small_files_is_one_micro_batch(spark, scratch, monkeypatch, job, rows):
     _small_exports(spark, scratch, 5)
