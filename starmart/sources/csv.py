@@ -8,8 +8,10 @@ brought to the Spark driver.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import re
+from collections.abc import Collection, Iterable, Iterator
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,9 +29,16 @@ TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 # Stands for a quoted empty field while a file is read; Spark would make it null.
 EMPTY_TEXT = "\x00\x01quoted empty field\x01\x00"
 
-# Records per landed file of an export whose records span lines, so that later reads are spread over tasks.
+# Records per landed file of an export whose records span lines.
 SPANNING_RECORDS_PER_FILE = 1_000_000
 
+# Bytes of a file of such records that one task reads.
+SPANNING_BYTES_PER_TASK = 32 << 20
+
+# The end of a quoted field, and a line that leaves one open.  A quote opens a field only as its first character.
+CLOSED = re.compile(r'(?:[^"]|"")*+"')
+LEFT_OPEN = re.compile(r'(?:(?>"(?:[^"]|"")*+"[^,]*+|(?!")[^,]*+),)*+"(?:[^"]|"")*+\Z')
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              infer: bool = True, **options) -> DataFrame:
@@ -58,15 +67,88 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options) -> N
        .csv(path))
 
 
+def _open_after(line: str, inside: bool) -> bool:
+    """Whether a quoted field is open after ``line``, given whether one is open before it."""
+    if '"' not in line:
+        return inside
+    if inside:
+        end = CLOSED.match(line)
+        if end is None:
+            return True
+        line = "." + line[end.end():]       # what follows a closing quote opens no field
+    return LEFT_OPEN.match(line) is not None
+
+
+def _piece_states(lines: Iterable[tuple[int, str]]) -> Iterator[tuple[bool, bool, bool]]:
+    """Whether this piece begins a file, and whether a quoted field is open at its end: if none, and if one is at its start."""
+    first, after_closed, after_open = False, False, True
+    for at, line in lines:
+        first |= at == 0
+        after_closed, after_open = _open_after(line, after_closed), _open_after(line, after_open)
+    yield first, after_closed, after_open
+
+
+def _record_end(lines: Iterable[tuple[int, str]]) -> Iterator[tuple[list[str], bool]]:
+    """The lines that end the record open at the start of this piece, and whether it does end here."""
+    head: list[str] = []
+    for _, line in lines:
+        head.append(line)
+        if not _open_after(line, True):
+            yield head, True
+            return
+    yield head, False
+
+
+def spanning_records(spark: SparkSession, path: str) -> RDD[str]:
+    """The CSV records of the files at ``path``, line breaks in quoted fields included, without the headers.
+
+    Each file is read in pieces by many tasks.  A first pass finds the pieces that
+    begin inside a record; only the ends of those records come to the Spark driver.
+    """
+    sc = spark.sparkContext
+    lines = sc.newAPIHadoopRDD(
+        "org.apache.hadoop.mapreduce.lib.input.TextInputFormat", "org.apache.hadoop.io.LongWritable",
+        "org.apache.hadoop.io.Text", conf={
+            "mapreduce.input.fileinputformat.inputdir": re.sub(r"([\\,])", r"\\\1", path),
+            "mapreduce.input.fileinputformat.split.maxsize": str(SPANNING_BYTES_PER_TASK),
+            "textinputformat.record.delimiter": "\n"})
+    begins_inside, inside = [], False
+    for first, after_closed, after_open in lines.mapPartitions(_piece_states).collect():
+        begins_inside.append(inside and not first)
+        inside = after_open if begins_inside[-1] else after_closed
+    cut = [i for i, x in enumerate(begins_inside) if x]
+    rest: dict[int, list[str]] = {}         # per piece, the lines after it that end its last record
+    for i, (head, ended) in reversed(list(zip(cut, sc.runJob(lines, _record_end, cut) if cut else []))):
+        rest[i - 1] = head if ended else head + rest.get(i, [])
+
+    def records(piece: int, rows: Iterable[tuple[int, str]]) -> Iterator[str]:
+        skip, inside, header, held = begins_inside[piece], begins_inside[piece], False, []
+        for at, line in rows:
+            header |= at == 0
+            inside = _open_after(line, inside)
+            if not skip:
+                held.append(line)
+            if not inside:
+                if held and not header:
+                    yield "\n".join(held)
+                skip, header, held = False, False, []
+        if held and not header:
+            yield "\n".join(held + rest.get(piece, []))
+
+    return lines.mapPartitionsWithIndex(records)
+
+
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV scan that keeps every field exactly as it is, line breaks included.
 
     All columns are strings.  An empty field is null and a pair of quotes is an
-    empty text.  Records may span lines, so each file is read by one task.
+    empty text.  Records may span lines; a large file is still read by many tasks.
     """
     # With a fixed line end Spark leaves the line breaks inside fields alone.  In files whose lines end in
     # carriage return and line feed, the former then sticks to the last field and to its name.
-    df = read_csv(spark, path, infer=False, multiLine=True, lineSep="\n", emptyValue=EMPTY_TEXT)
+    exact = {"multiLine": True, "lineSep": "\n", "emptyValue": EMPTY_TEXT}
+    schema = read_csv(spark, path, infer=False, **exact).schema
+    df = spark.read.schema(schema).options(**CSV_DIALECT, **exact).csv(spanning_records(spark, path))
     fields = []
     for name in df.columns:
         c = df[f"`{name}`"]
@@ -105,7 +187,7 @@ def land_csv(spark: SparkSession, src: str, raw_root: str, multi_line: bool | Co
     An earlier copy of the same name is replaced once the new one is complete.
     Returns ``(file_name, n_rows)`` with the data rows of each file, header
     excluded, counted while writing.  ``multi_line`` (True, or the names of some
-    files) keeps quoted line breaks and quoted empty fields, but makes each such file one task.
+    files) keeps quoted line breaks and quoted empty fields.
     A name that is missing from ``src`` raises before anything is written.
     """
     found = list_landable(spark, src)

@@ -102,3 +102,20 @@ def test_quoted_empty_text_is_not_null(spark, scratch):
     with open(f"{scratch}/a.csv", "w") as f:
         f.write('id,a.b\n1,\n2,""\n')
     assert sorted(map(tuple, read_text_csv(spark, f"{scratch}/a.csv").collect())) == [("1", None), ("2", "")]
+
+
+@pytest.mark.parametrize("size", [7, 40, 1000])
+def test_records_that_span_lines_are_read_in_pieces(spark, scratch, monkeypatch, size):
+    """Made-up comments; pieces of a few bytes cut them anywhere, some into several."""
+    texts = ["plain", 'a "quoted", word', "two\nlines", "\n\n", 'ends in "', "crlf\r\n inside", ",\n\",\"\n,", "x\n" * 30, " ", "", None,
+             'back\\slash "', "é\n漢"]
+    rows = [(str(i), t, str(i)) for i, t in enumerate(texts * 3)]
+    field = lambda t: "" if t is None else '"' + t.replace('"', '""') + '"'
+    os.makedirs(f"{scratch}/in, put")
+    for k in range(2):
+        with open(f"{scratch}/in, put/{k}.csv", "w", newline="") as f:
+            f.write("a,b,c\n" + "".join(f"{a},{field(t)},{c}\n" for a, t, c in rows[k::2]) + ('90,5" disk,90\n' if k else ""))
+    monkeypatch.setattr("starmart.sources.csv.SPANNING_BYTES_PER_TASK", size)
+    df = read_text_csv(spark, f"{scratch}/in, put")
+    assert df.rdd.getNumPartitions() > 2 or size == 1000
+    assert sorted(map(tuple, df.collect()), key=str) == sorted([*rows, ("90", '5" disk', "90")], key=str)
