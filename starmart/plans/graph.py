@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.graph import connected_components
 from starmart.plans.inputs import once, persons
-
-# Separates a node id from its kind inside one graph key.  It sorts below every
-# printable character, so the smallest key carries the smallest id in byte order.
-_SEP = "\u0000"
-
-
-def _node(id_col: str, kind: str) -> F.Column:
-    return F.concat(F.col(id_col), F.lit(_SEP + kind))
+from starmart.sources.tables import stored
 
 
 def buyer_seller_components_job(spark: SparkSession, root: str) -> DataFrame:
@@ -22,18 +15,31 @@ def buyer_seller_components_job(spark: SparkSession, root: str) -> DataFrame:
 
     Persons are ``customer_unique_id`` values with an order; sellers are those
     on the lines of such orders; a line links its order's person to its seller.
+
+    The groups are found among the sellers, who are far fewer: persons only link
+    sellers to each other, so each links its first seller to its others and then
+    joins that seller's group.  Missing ids link nothing and give one row of nulls.
     """
     orders = once(spark, root, "purchases", ["order_id", "customer_id"])
-    person_orders = orders.join(persons(spark, root), "customer_id").select("order_id", "customer_unique_id")
-    links = (once(spark, root, "purchase_items", ["order_id", "seller_id"])
-             .join(person_orders, "order_id").select("customer_unique_id", "seller_id").distinct())
-    nodes = (person_orders.select(_node("customer_unique_id", "person").alias("node"))
-             .unionByName(links.select(_node("seller_id", "seller").alias("node"))))
-    edges = links.select(_node("customer_unique_id", "person").alias("a"), _node("seller_id", "seller").alias("b"))
-    cc = connected_components(nodes, edges)
-    node_parts = F.split(F.col("node"), _SEP)
-    return cc.select(node_parts[0].alias("node_id"), node_parts[1].alias("node_kind"),
-                     F.split(F.col("component"), _SEP)[0].alias("component"))
+    person_orders = orders.join(persons(spark, root), "customer_id").select("order_id", F.col("customer_unique_id").alias("person"))
+    lines = once(spark, root, "purchase_items", ["order_id", "seller_id"]).select(
+        "order_id", F.col("seller_id").alias("seller"), F.lit(True).alias("sold"))
+    bought = stored(person_orders.join(lines, "order_id", "left").select("person", "seller", "sold").distinct(), "bought")
+    links = bought.where("person IS NOT NULL AND seller IS NOT NULL").select("person", "seller")
+    first = links.groupBy("person").agg(F.min("seller").alias("first"))
+    shared = links.join(first, "person").where("seller != first").select(F.col("seller").alias("a"), F.col("first").alias("b"))
+    groups = stored(connected_components(links.select(F.col("seller").alias("node")), shared), "seller-groups")
+
+    buyers = bought.where("person IS NOT NULL").groupBy("person").agg(F.min("seller").alias("node")).select(
+        F.col("person").alias("node_id"), F.lit("person").alias("node_kind"), "node")
+    sellers = bought.where("seller IS NOT NULL").select("seller").distinct().select(
+        F.col("seller").alias("node_id"), F.lit("seller").alias("node_kind"), F.col("seller").alias("node"))
+    nodes = buyers.unionByName(sellers).join(groups.withColumnRenamed("component", "group"), "node", "left").drop("node")
+    smallest = nodes.where("group IS NOT NULL").groupBy("group").agg(F.min("node_id").alias("smallest"))
+    missing = bought.where("person IS NULL OR (sold AND seller IS NULL)").limit(1).select(
+        *[F.lit(None).cast("string").alias(c) for c in ("node_id", "node_kind", "component")])
+    return nodes.join(smallest, "group", "left").select(
+        "node_id", "node_kind", F.coalesce("smallest", "node_id").alias("component")).unionByName(missing)
 
 
 BUYER_SELLER_COMPONENTS_SQL = """

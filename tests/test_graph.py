@@ -3,6 +3,7 @@
 import pytest
 
 from starmart.operators.graph import connected_components
+from starmart.plans import graph as graph_plans
 from starmart.plans.graph import BUYER_SELLER_COMPONENTS_SQL, buyer_seller_components_job
 from tests.conftest import data_root
 from tests.oracle import assert_matches, duck
@@ -58,3 +59,16 @@ def test_buyer_seller_components_match_union_find(spark, sf):
     got = {(r.node_id, r.node_kind): r.component for r in buyer_seller_components_job(spark, root).collect()}
     assert got == {n: c[0] for n, c in want.items()}
     assert_matches(buyer_seller_components_job(spark, root), BUYER_SELLER_COMPONENTS_SQL, root)
+
+
+def test_persons_are_not_nodes_of_the_group_search(spark, scratch, monkeypatch):
+    """Made-up purchases: persons 0 to 8 buy from seller A, 8 from B too, 9 from C only, 10 without a line."""
+    spark.range(11).selectExpr("'o' || id AS order_id", "'c' || id AS customer_id").write.parquet(f"{scratch}/purchases.parquet")
+    spark.range(11).selectExpr("'c' || id AS customer_id", "'p' || id AS customer_unique_id").write.parquet(f"{scratch}/buyers.parquet")
+    lines = [(f"o{i}", 1, "A") for i in range(9)] + [("o8", 2, "B"), ("o9", 1, "C")]
+    spark.createDataFrame(lines, "order_id string, order_item_id int, seller_id string").write.parquet(f"{scratch}/purchase_items.parquet")
+    seen, search = [], graph_plans.connected_components
+    monkeypatch.setattr(graph_plans, "connected_components", lambda n, e: seen.append((n.distinct().count(), e.count())) or search(n, e))
+    got = {r.node_id: r.component for r in graph_plans.buyer_seller_components_job(spark, scratch).collect()}
+    assert got == {**{f"p{i}": "A" for i in range(9)}, "A": "A", "B": "A", "p9": "C", "C": "C", "p10": "p10"}
+    assert seen == [(3, 1)]
