@@ -359,24 +359,30 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
             .withColumnRenamed("id", id_col))
 
 
-def without_repeats(docs: DataFrame, words: int = 51, text_col: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, words: int = 51, text_col: str = "text", length: int | None = None) -> DataFrame:
     """``docs`` with every passage of ``words`` or more words that also occurs elsewhere cut from its text.
 
     The other columns stay as they are, whatever their names.  Texts without a
     repeat are unchanged, nulls included.  The white space around a cut stays.
+    With ``length``, passages of that many UTF-8 bytes are cut instead, whatever
+    their words; a character that a cut leaves incomplete is dropped.
     """
     names = docs.columns
     place = names.index(text_col)
     plain = docs.toDF(*[f"c{i}" for i in range(len(names))])
     texts = _texts(plain, f"c{place}")
 
+    def cut(text: bytes, runs: list[dict]) -> bytes:
+        return _without_words(text, runs, words) if length is None else _kept(text, runs, length)[2]
+
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            new = [t if not r else _without_words(t.encode(), r, words).decode()
+            new = [t if not r else cut(t.encode(), r).decode("utf-8", "strict" if length is None else "ignore")
                    for t, r in zip(batch.column(place).to_pylist(), batch.column(len(names)).to_pylist())]
             columns = list(batch.columns[:-1])
             columns[place] = pa.array(new, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return (texts.join(repeated_windows(texts, words * CODE_BYTES, word_codes), "_key", "left").select(*plain.columns, "runs")
+    runs = repeated_windows(texts, words * CODE_BYTES, word_codes) if length is None else repeated_windows(texts, length)
+    return (texts.join(runs, "_key", "left").select(*plain.columns, "runs")
             .mapInArrow(clean, docs.schema))
