@@ -20,19 +20,20 @@ An anchor with very many different contexts is split further, by the whole
 window instead of the anchor, so that no task holds a popular passage.
 
 The same search finds passages of a number of words: a text is then read as its
-words' 32-bit checksums, so spacing and line breaks do not matter.
+words' 32-bit hashes, so spacing and line breaks do not matter.  A hash is
+one unit: no window starts inside it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-import zlib
 from collections.abc import Callable, Iterator
-from functools import cmp_to_key
+from functools import cache, cmp_to_key
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,16 +45,27 @@ POSITION_BITS = 30                  # texts up to a gigabyte
 CONTEXTS_PER_ANCHOR = 4_000         # more different ones are split by window
 CONTEXTS_AT_ONCE = 4_000            # sorted together, unless one anchor has more
 TEXTS_AT_ONCE = 500                 # held as Python objects
+BYTES_AT_ONCE = 1 << 16             # of texts whose anchors are found together, unless one text has more
 CODE_BYTES = 4                      # of one word
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+IN_WORD = np.array([WORD.match(bytes([b])) is not None for b in range(256)])
 
 
-def _powers(n: int, base: int = BASE) -> np.ndarray:
+def _new_powers(n: int, base: int) -> np.ndarray:
     return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]), dtype=np.uint64)
 
 
+@cache
+def _first_powers(base: int) -> np.ndarray:
+    return _new_powers(BYTES_AT_ONCE, base)
+
+
+def _powers(n: int, base: int = BASE) -> np.ndarray:
+    return _first_powers(base)[:n + 1] if n <= BYTES_AT_ONCE else _new_powers(n, base)
+
+
 def _prefix_hashes(data: np.ndarray, powers: np.ndarray) -> np.ndarray:
-    """h[i] = sum of (byte + 1) * BASE**position over the first i bytes, modulo 2**64."""
+    """h[i] = sum of (unit + 1) * BASE**position over the first i units, modulo 2**64."""
     return np.concatenate([np.zeros(1, np.uint64),
                            np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)], dtype=np.uint64)])
 
@@ -64,55 +76,68 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ h >> np.uint64(29)
 
 
-def window_hashes(data: bytes, length: int) -> np.ndarray:
-    """A well-mixed hash of every string of ``length`` bytes in ``data``, by start."""
+def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A well-mixed hash of every ``length`` consecutive units of ``data``, by start."""
     n = len(data)
     if n >> POSITION_BITS:
         raise ValueError(f"a text of {n} bytes is too long; cut texts of a gigabyte or more first")
     if n < length:
         return np.zeros(0, np.uint64)
-    h = _prefix_hashes(np.frombuffer(data, np.uint8), _powers(n))
+    h = _prefix_hashes(data, _powers(n))
     return _mixed((h[length:] - h[:-length]) * _powers(n - length, INVERSE))
 
 
-def anchors(data: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """``(hash, place, context, first, last)`` per anchor: the windows starting at first..last have it.
+def anchors(texts: list[bytes], length: int, unit: int = 1) -> tuple[np.ndarray, ...]:
+    """``(text, hash, place, context, first, last)`` per anchor: the windows of a text starting at first..last have it.
 
-    ``place`` counts from ``first`` and ``context`` is a BLAKE2 digest of all bytes of these windows.
+    ``text`` is an index into ``texts``, ``place`` counts from ``first`` and ``context``
+    is a BLAKE2 digest of all bytes of these windows.  Texts consist of units of
+    ``unit`` bytes, and so do windows; places and ``length`` are in bytes.
     """
-    size = length // 2
-    hashes = window_hashes(data, size)
-    span = length - size + 1                         # anchor positions inside one window
+    data = b"".join(texts)
+    sizes = np.array([len(t) for t in texts], np.int64) // unit
+    ends = np.cumsum(sizes)
+    window = length // unit
+    size = (window + 1) // 2
+    hashes = window_hashes(np.frombuffer(data, f"<u{unit}"), size)
+    span = window - size + 1                         # anchor positions inside one window
     if len(hashes) < span:
-        return (np.zeros(0, np.int64),) * 2 + ([],) + (np.zeros(0, np.int64),) * 2
+        return (np.zeros(0, np.int64),) * 3 + ([],) + (np.zeros(0, np.int64),) * 2
     low = np.uint64((1 << POSITION_BITS) - 1)
     order = hashes & ~low | np.arange(len(hashes), dtype=np.uint64)     # ties go to the left
     pad = np.full(-len(order) % span, ~np.uint64(0))
     rows = np.concatenate([order, pad]).reshape(-1, span)
     ahead = np.minimum.accumulate(rows, axis=1).ravel()
     behind = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
-    starts = np.arange(len(hashes) - span + 1)
-    at = (np.minimum(behind[starts], ahead[starts + span - 1]) & low).astype(np.int64)
-    first = np.flatnonzero(np.diff(at, prepend=-1))
-    last = np.append(first[1:], len(at)) - 1
+    inside = np.ones(len(hashes) - span + 1, bool)   # windows that do not reach into the next text
+    for begin, end in zip((ends - sizes).tolist(), ends.tolist()):
+        inside[max(begin, end - window + 1):end] = False
+    least = np.minimum(behind[:len(inside)], ahead[span - 1:span - 1 + len(inside)])
+    edge = np.ones(len(inside) + 1, bool)            # between windows of different anchors
+    edge[1:-1] = (least[1:] != least[:-1]) | (inside[1:] != inside[:-1])
+    first, last = np.flatnonzero(edge[:-1] & inside), np.flatnonzero(edge[1:] & inside)
+    at = (least[first] & low).astype(np.int64)
     view = memoryview(data)
     context = [hashlib.blake2b(view[a:b], digest_size=16).digest()
-               for a, b in zip(first.tolist(), (last + length).tolist())]
-    return hashes[at[first]].view(np.int64), at[first] - first, context, first, last
+               for a, b in zip((first * unit).tolist(), (last * unit + length).tolist())]
+    text = np.searchsorted(ends, first, side="right")
+    begin = (ends - sizes)[text]
+    return text, hashes[at].view(np.int64), (at - first) * unit, context, (first - begin) * unit, (last - begin) * unit
 
 
 class SuffixSort:
     """Contexts of anchors laid end to end; finds the windows that occur in another context.
 
     ``groups`` numbers the anchors, ``at`` is the anchor's place in each context.
+    Places and ``length`` count units of ``unit`` bytes.
     """
 
-    def __init__(self, contexts: list[bytes], groups: np.ndarray, at: np.ndarray, length: int):
-        self.length, self.groups = length, groups
-        self.data = np.frombuffer(b"".join(contexts), np.uint8)
+    def __init__(self, contexts: list[bytes], groups: np.ndarray, at: np.ndarray, length: int, unit: int = 1):
+        self.length, self.groups, self.unit = length, groups, unit
+        self.data = np.frombuffer(b"".join(contexts), f"<u{unit}")
         self.powers = _powers(len(self.data))
         self.hashes = _prefix_hashes(self.data, self.powers)
-        sizes = np.array([len(c) for c in contexts], np.int64)
+        sizes = np.array([len(c) for c in contexts], np.int64) // unit
         self.end = np.cumsum(sizes)
         self.begin = self.end - sizes
         self.anchor = self.begin + at
@@ -160,7 +185,7 @@ class SuffixSort:
             found.append((rows[hit], begin[hit] - self.begin[rows[hit]]))
             shift += 1
             order = order[self.anchor[order] - shift >= self.begin[order]]
-            key = self.groups[order].astype(np.int64) << 8 | self.data[self.anchor[order] - shift]
+            key = self.groups[order].astype(np.int64) << 8 * self.unit | self.data[self.anchor[order] - shift]
             order = order[np.argsort(key, kind="stable")]
         return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
 
@@ -175,16 +200,16 @@ def _runs(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return ids[at], starts[at], starts[np.append(at[1:], len(ids)) - 1] if len(at) else starts[at]
 
 
-def _sorted_contexts(length: int):
+def _sorted_contexts(length: int, unit: int):
     def flush(held: list[pa.Table]) -> pa.RecordBatch:
         t = pa.concat_tables(held)
         groups = np.cumsum(np.diff(t["anchor"].to_numpy(), prepend=0) != 0)
-        contexts, starts = SuffixSort(t["context"].to_pylist(), groups, t["at"].to_numpy(), length).repeated()
+        contexts, starts = SuffixSort(t["context"].to_pylist(), groups, t["at"].to_numpy() // unit, length // unit, unit).repeated()
         rows, first, last = _runs(contexts, starts)
         origin = t["first"].to_numpy()[rows]
         return pa.RecordBatch.from_arrays(
-            [t["_key"].combine_chunks().take(pa.array(rows)), pa.array((origin + first).astype("i4")),
-             pa.array((origin + last).astype("i4"))], ["_key", "first", "last"])
+            [t["_key"].combine_chunks().take(pa.array(rows)), pa.array((origin + first * unit).astype("i4")),
+             pa.array((origin + last * unit).astype("i4"))], ["_key", "first", "last"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -216,7 +241,14 @@ def _texts(docs: DataFrame, text_col: str) -> DataFrame:
 
 def word_codes(text: bytes) -> bytes:
     """The words of a text as ``CODE_BYTES`` bytes each."""
-    return np.fromiter(map(zlib.crc32, text.split()), "<u4").tobytes()
+    data = np.frombuffer(text, np.uint8)
+    edge = np.zeros(len(data) + 1, bool)
+    edge[:-1] = IN_WORD[data]
+    edge[1:] ^= edge[:-1].copy()
+    edges = np.flatnonzero(edge)
+    first, after = edges[::2], edges[1::2]
+    h = _prefix_hashes(data, _powers(len(data)))
+    return (_mixed((h[after] - h[first]) * _powers(len(data), INVERSE)[first]) >> np.uint64(32)).astype("<u4").tobytes()
 
 
 def _as_is(text: bytes) -> bytes:
@@ -228,19 +260,19 @@ def repeated_windows(texts: DataFrame, length: int, read: Callable[[bytes], byte
 
     ``read`` turns a text into the bytes that are searched.
     """
+    unit = 1 if read is _as_is else CODE_BYTES
     kinds_found = [pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int32()]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                found = anchors(read(batch.column(1)[i].as_py()), length)
-                if len(found[0]):
-                    keys = pa.array([batch.column(0)[i].as_py()] * len(found[0]), pa.binary())
-                    columns = [pa.array(c, k) for c, k in zip(found, kinds_found)]
-                    yield pa.RecordBatch.from_arrays([keys, *columns], ["_key", "anchor", "at", "kind", "first", "last"])
+            for part in _parts(batch):
+                text, *found = anchors([read(t) for t in part.column(1).to_pylist()], length, unit)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(text)), *(pa.array(c, k) for c, k in zip(found, kinds_found))],
+                    ["_key", "anchor", "at", "kind", "first", "last"])
 
     # A text of n words has at least 2 n - 1 bytes.
-    least = length if read is _as_is else 2 * length // CODE_BYTES - 1
+    least = length if unit == 1 else 2 * length // unit - 1
     with_text = texts.select("_key", "_data").where(F.octet_length("_data") >= least)
     places = stored(with_text.mapInArrow(find, "_key binary, anchor bigint, at int, kind binary, first int, last int"),
                     "repeats-anchors")
@@ -270,12 +302,12 @@ def repeated_windows(texts: DataFrame, length: int, read: Callable[[bytes], byte
 
     few = rest.where(F.col("kinds") <= CONTEXTS_PER_ANCHOR).select("anchor", "at", "_key", "first", "context")
     sorted_few = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _sorted_contexts(length), "_key binary, first int, last int")
+        _sorted_contexts(length, unit), "_key binary, first int, last int")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, first, context in zip(*(c.to_pylist() for c in batch.columns)):
-                rows = range(len(context) - length + 1)
+                rows = range(0, len(context) - length + 1, unit)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([hashlib.blake2b(context[i:i + length], digest_size=16).digest() for i in rows], pa.binary()),
                      pa.array([key] * len(rows), pa.binary()), pa.array([first + i for i in rows], pa.int32())],
@@ -289,6 +321,18 @@ def repeated_windows(texts: DataFrame, length: int, read: Callable[[bytes], byte
     return stored(found.groupBy("_key").agg(F.collect_list(F.struct("first", "last")).alias("runs")), "repeats-runs")
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``BYTES_AT_ONCE`` of text, or one text."""
+    start, held = 0, 0
+    for i, size in enumerate(pc.binary_length(batch.column(1)).to_pylist()):
+        if i > start and held + size > BYTES_AT_ONCE:
+            yield batch.slice(start, i - start)
+            start, held = i, 0
+        held += size
+    if batch.num_rows:
+        yield batch.slice(start)
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``TEXTS_AT_ONCE``."""
     for batch in batches:
