@@ -37,7 +37,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.sources.tables import stored
+from starmart.sources.tables import stored, stored_meanwhile
 
 BASE = 0x9E3779B97F4A7C15           # odd, so its powers never vanish
 INVERSE = pow(BASE, -1, 1 << 64)     # its powers take the start out of a hash
@@ -260,6 +260,12 @@ def repeated_windows(texts: DataFrame, length: int, read: Callable[[bytes], byte
 
     ``read`` turns a text into the bytes that are searched.
     """
+    with stored_meanwhile(texts.sparkSession, "repeats") as keep:
+        return stored(_repeated_windows(texts, length, read, keep), "repeats-runs")
+
+
+def _repeated_windows(texts: DataFrame, length: int, read: Callable[[bytes], bytes],
+                      keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     unit = 1 if read is _as_is else CODE_BYTES
     kinds_found = [pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int32()]
 
@@ -274,17 +280,17 @@ def repeated_windows(texts: DataFrame, length: int, read: Callable[[bytes], byte
     # A text of n words has at least 2 n - 1 bytes.
     least = length if unit == 1 else 2 * length // unit - 1
     with_text = texts.select("_key", "_data").where(F.octet_length("_data") >= least)
-    places = stored(with_text.mapInArrow(find, "_key binary, anchor bigint, at int, kind binary, first int, last int"),
-                    "repeats-anchors")
-    often = stored(places.groupBy("anchor").count().where("count > 1").select("anchor"), "repeats-often")
-    places = stored(places.join(often, "anchor").withColumn("width", F.col("last") - F.col("first")), "repeats-places")
+    places = keep(with_text.mapInArrow(find, "_key binary, anchor bigint, at int, kind binary, first int, last int"),
+                  "anchors")
+    often = keep(places.groupBy("anchor").count().where("count > 1").select("anchor"), "often")
+    places = keep(places.join(often, "anchor").withColumn("width", F.col("last") - F.col("first")), "places")
 
     same = ["anchor", "at", "width", "kind"]
-    kinds = stored(places.groupBy(*same).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("_key", "first", "last")).alias("one")),
-                   "repeats-kinds")
+    kinds = keep(places.groupBy(*same).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("_key", "first", "last")).alias("one")),
+                 "kinds")
     whole = places.join(kinds.where("n > 1").select(*same), same).select("_key", "first", "last")
-    mixed = stored(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
-                   .where("kinds > 1 AND least = 1").select("anchor", "kinds"), "repeats-mixed")
+    mixed = keep(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
+                 .where("kinds > 1 AND least = 1").select("anchor", "kinds"), "mixed")
     wanted = kinds.join(mixed, "anchor").select("one._key", F.struct("anchor", "kinds", "at", "one.first", "one.last").alias("place"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -298,7 +304,7 @@ def repeated_windows(texts: DataFrame, length: int, read: Callable[[bytes], byte
     kinds_of = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.binary()]
     contexts = with_text.join(wanted.groupBy("_key").agg(F.collect_list("place").alias("places")), "_key").mapInArrow(
         cut, "anchor bigint, kinds bigint, at int, _key binary, first int, context binary")
-    rest = stored(contexts.dropDuplicates(["anchor", "_key", "first"]), "repeats-contexts")
+    rest = keep(contexts.dropDuplicates(["anchor", "_key", "first"]), "contexts")
 
     few = rest.where(F.col("kinds") <= CONTEXTS_PER_ANCHOR).select("anchor", "at", "_key", "first", "context")
     sorted_few = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
@@ -313,12 +319,12 @@ def repeated_windows(texts: DataFrame, length: int, read: Callable[[bytes], byte
                      pa.array([key] * len(rows), pa.binary()), pa.array([first + i for i in rows], pa.int32())],
                     ["window", "_key", "first"])
 
-    many = stored(rest.where(F.col("kinds") > CONTEXTS_PER_ANCHOR).select("_key", "first", "context").mapInArrow(
-        windows, "window binary, _key binary, first int"), "repeats-windows")
-    popular = stored(many.groupBy("window").count().where("count > 1").select("window"), "repeats-popular")
+    many = keep(rest.where(F.col("kinds") > CONTEXTS_PER_ANCHOR).select("_key", "first", "context").mapInArrow(
+        windows, "window binary, _key binary, first int"), "windows")
+    popular = keep(many.groupBy("window").count().where("count > 1").select("window"), "popular")
     single = many.join(popular, "window").select("_key", "first", F.col("first").alias("last"))
     found = whole.unionByName(sorted_few).unionByName(single).distinct()
-    return stored(found.groupBy("_key").agg(F.collect_list(F.struct("first", "last")).alias("runs")), "repeats-runs")
+    return found.groupBy("_key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
 
 def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

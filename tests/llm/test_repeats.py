@@ -98,6 +98,20 @@ def test_very_long_texts(spark):
     assert got[1].n_repeated_words == got[2].n_repeated_words >= 70
 
 
+def test_only_the_result_stays_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("starmart.sources.tables.checkpoint_base", lambda _: str(tmp_path))
+    text = " ".join(map(str, range(60)))
+    docs = spark.createDataFrame([(1, text), (2, "x " + text), (3, "y")], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in repeats.remove_repeats(docs, 100).collect()} == {1: len(text), 2: len(text), 3: 0}
+    assert {p.name.rpartition("-")[0] for p in tmp_path.iterdir()} == {"repeats-runs"}
+
+
+def test_texts_searched_together_do_not_run_into_each_other():
+    texts = [b"", b"abcdefgh" * 9, b"short", b"abcdefgh" * 9, b"ijklmnop" * 30]
+    alone = [(i, *row) for i, t in enumerate(texts) for row in list(zip(*repeats.anchors([t], 40)[1:]))]
+    assert list(zip(*repeats.anchors(texts, 40))) == alone
+
+
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
