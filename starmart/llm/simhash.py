@@ -5,12 +5,12 @@ more than half of the shingles set it.  Two texts are linked when their
 fingerprints differ in at most ``radius`` bits; the groups are the connected
 components of those links.
 
-Candidate search.  The 64 bits are cut into ``radius // 2 + 1`` segments, so two
-linked fingerprints have a segment that differs in at most one bit.  For every
-segment and bit position the segment with that bit deleted is an index key;
-linked fingerprints share a key, and an equi-join finds them.  The join tests
-the true distance and keeps a pair only under the first key it shares, so a link
-appears once.
+Candidate search.  The 64 bits are cut into ``radius + 2`` blocks, so two linked
+fingerprints have at least two equal blocks.  Every variant of a fingerprint with
+all but two blocks deleted is an index key (15 keys at radius 4); linked
+fingerprints share a key, and an equi-join finds them.  The join tests the true
+distance and keeps a pair only under the first key it shares, so a link appears
+once.
 
 Dense groups.  A key that many fingerprints share is first resolved against one
 pivot (its smallest fingerprint), which costs one link per member; the pair join
@@ -21,6 +21,7 @@ near copies never yields all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -72,27 +73,33 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             .mapInArrow(run, f"id {kind}, fp bigint").withColumnRenamed("id", id_col))
 
 
-def _segments(radius: int) -> list[tuple[int, int]]:
-    """(lowest bit, width) of each segment; linked fingerprints differ in one of them by at most a bit."""
-    n = radius // 2 + 1
-    edges = [BITS * i // n for i in range(n + 1)]
-    return [(a, b - a) for a, b in zip(edges, edges[1:])]
-
-
 def _signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
+def _kept_bits(radius: int) -> list[int]:
+    """The bits that each deletion variant keeps, as masks; linked fingerprints agree on one of them.
+
+    From radius 12 on a variant keeps one block: pairs of such short blocks would
+    give many more keys, which tell fingerprints apart hardly better.
+    """
+    kept = 2 if radius < 12 else 1
+    n = radius + kept
+    edges = [BITS * i // n for i in range(n + 1)]
+    blocks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
+    return list(dict.fromkeys(sum(c) for c in combinations(blocks, kept)))
+
+
 def _variants(fps: DataFrame, radius: int) -> DataFrame:
-    """One row per fingerprint and deleted bit: ``(bit, rest, ...)``; equal rows share a key.
+    """One row per fingerprint and deletion variant: ``(bit, rest, ...)``; equal rows share a key.
 
+    ``bit`` is the variant's place in ``_kept_bits`` and ``rest`` what it keeps.
     The rows are many times those of ``fps``, which Spark's size estimates do not
     see: the fingerprints are spread over all tasks first, and joins of the index
     must ask for a sort-merge join, or Spark would broadcast it.
     """
-    keys = [F.struct(F.lit(low + i).cast("tinyint").alias("bit"),
-                     F.col("fp").bitwiseAND(F.lit(_signed(((1 << width) - 1 << low) & ~(1 << low + i)))).alias("rest"))
-            for low, width in _segments(radius) for i in range(width)]
+    keys = [F.struct(F.lit(i).cast("tinyint").alias("bit"), F.col("fp").bitwiseAND(F.lit(_signed(mask))).alias("rest"))
+            for i, mask in enumerate(_kept_bits(radius))]
     spread = fps.repartition(int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return spread.select("*", F.explode(F.array(*keys)).alias("k")).select(
         F.col("k.bit").alias("bit"), F.col("k.rest").alias("rest"), *fps.columns)
@@ -102,18 +109,11 @@ def _distance(a: str, b: str) -> F.Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
-def _first_shared_bit(a: str, b: str, radius: int) -> F.Column:
-    """The deleted bit under which a pair counts: the first key that both fingerprints share."""
+def _first_shared_key(a: str, b: str, radius: int) -> F.Column:
+    """The place of the first variant that both fingerprints share, under which a pair counts."""
     diff = F.col(a).bitwiseXOR(F.col(b))
-    out = None
-    for low, width in _segments(radius):
-        part = diff.bitwiseAND(F.lit(_signed((1 << width) - 1 << low)))
-        half = F.shiftrightunsigned(part, 1)        # never negative, so the next step cannot overflow
-        only_set = F.when(half == 0, F.lit(0)).otherwise(F.bit_count(half - 1) + 1)
-        where = F.when(part == 0, F.lit(low)).otherwise(only_set)
-        out = (F.when(F.bit_count(part) <= 1, where) if out is None
-               else out.when(F.bit_count(part) <= 1, where))
-    return out
+    return F.coalesce(*[F.when(diff.bitwiseAND(F.lit(_signed(mask))) == 0, F.lit(i))
+                        for i, mask in enumerate(_kept_bits(radius))])
 
 
 def _links_to_pivots(fps: DataFrame, crowded: DataFrame, radius: int) -> DataFrame:
@@ -129,7 +129,7 @@ def _links_between(grouped: DataFrame, radius: int) -> DataFrame:
     right = left.select("bit", "rest", F.col("fp").alias("fp2"), F.col("grp").alias("grp2"))
     return (left.join(right.hint("merge"), ["bit", "rest"])
             .where((F.col("grp") < F.col("grp2")) & (_distance("fp", "fp2") <= radius)
-                   & (F.col("bit") == _first_shared_bit("fp", "fp2", radius)))
+                   & (F.col("bit") == _first_shared_key("fp", "fp2", radius)))
             .select(F.col("fp").alias("a"), F.col("fp2").alias("b")))
 
 

@@ -100,3 +100,17 @@ def test_the_expanded_index_is_never_broadcast(spark):
     for links in (simhash._links_between(fps, 4), simhash._links_to_pivots(fps.select("fp"), crowded, 4)):
         plan = links._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_few_keys_find_every_link(spark):
+    """The index is most of what is shuffled: few rows per fingerprint, and still every link, once."""
+    assert simhash._variants(spark.range(1).selectExpr("id AS fp"), 4).count() <= 16
+    rnd = random.Random(11)
+    for radius in (0, 1, 4, 9, 20, 70):
+        fps = {rnd.getrandbits(64) for _ in range(20)}
+        fps |= {f ^ sum(1 << b for b in rnd.sample(range(64), min(64, radius + d))) for f in fps for d in (0, 1)}
+        signed = sorted(map(simhash._signed, fps))
+        df = spark.createDataFrame([(f, f) for f in signed], "fp long, grp long")
+        got = sorted(map(tuple, simhash._links_between(df, radius).collect()))
+        assert got == [(a, b) for a in signed for b in signed
+                       if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= radius]
