@@ -16,13 +16,18 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.dates import hour_start
 from starmart.functions.numbers import as_double, as_money, money_to_double
 from starmart.plans.star import DEFAULT_CATEGORY, fact_orders, silver_orders
-from starmart.sources.tables import work_root
+from starmart.sources.tables import table_path, work_root
+from starmart.sources.zones import hadoop_path
 from starmart.streaming.keyed import KeyedTable
 
 # Bytes of files that one micro-batch takes from a backlog.  Every micro-batch opens and commits all state,
 # reads the dimensions and rewrites changed totals, so a backlog of many small files is read in few of them.
 BACKLOG_BYTES_PER_BATCH = 1 << 30
 
+# Bytes of an export for each partition of a job's streaming state.  Every micro-batch commits files for each
+# partition and stateful step, which takes longer than the counting when the partitions hold few rows.
+EXPORT_BYTES_PER_STATE_PARTITION = 16 << 20
+
 
 def read_stream(spark: SparkSession, source: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
@@ -154,6 +159,23 @@ def _run(q: StreamingQuery) -> None:
         raise q.exception()
 
 
+def _session_for_state(spark: SparkSession, root: str, table: str) -> SparkSession:
+    """A session like ``spark`` whose streams keep no more state partitions than an export of this size needs.
+
+    Spark gives every stateful step ``spark.sql.shuffle.partitions`` partitions for good.  A job starts its own
+    checkpoint and knows its whole input, so it can take fewer: at least one a core, never more than ``spark`` has.
+    """
+    fs, path = hadoop_path(spark, table_path(root, table))
+    needed = -(-fs.getContentSummary(path).getLength() // EXPORT_BYTES_PER_STATE_PARTITION)
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", min(most, max(needed, spark.sparkContext.defaultParallelism)))
+    return session
+
+
 def _stream_of(spark: SparkSession, root: str, table: str, **limit: int) -> DataFrame:
     """An export as a stream, stored as one file or as a folder of part files."""
     limit = limit or {"max_bytes_per_trigger": BACKLOG_BYTES_PER_BATCH}
@@ -173,7 +195,8 @@ def stream_silver_orders_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_dedup_orders_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the orders export into silver with every order once; return the silver table."""
     out = work_root(spark, "stream_dedup_orders")
-    _run(start_dedup_orders(_stream_of(spark, root, "purchases"), f"{out}/silver/orders", f"{out}/checkpoint"))
+    stream = _stream_of(_session_for_state(spark, root, "purchases"), root, "purchases")
+    _run(start_dedup_orders(stream, f"{out}/silver/orders", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/silver/orders")
 
 
@@ -181,7 +204,8 @@ def stream_orders_per_hour_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the orders export into hourly row and order counts; return the counts."""
     out = work_root(spark, "stream_orders_per_hour")
     table = KeyedTable(spark, f"{out}/gold/orders_per_hour", ["window_start"])
-    _run(start_orders_per_hour(_stream_of(spark, root, "purchases"), table, f"{out}/checkpoint"))
+    stream = _stream_of(_session_for_state(spark, root, "purchases"), root, "purchases")
+    _run(start_orders_per_hour(stream, table, f"{out}/checkpoint"))
     return table.read()
 
 
@@ -189,7 +213,8 @@ def stream_daily_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the orders export into delivered and late counts per delivery day."""
     out = work_root(spark, "stream_daily_deliveries")
     table = KeyedTable(spark, f"{out}/gold/daily_deliveries", ["delivery_day"])
-    _run(start_daily_deliveries(_stream_of(spark, root, "purchases"), table, f"{out}/checkpoint"))
+    stream = _stream_of(_session_for_state(spark, root, "purchases"), root, "purchases")
+    _run(start_daily_deliveries(stream, table, f"{out}/checkpoint"))
     return table.read()
 
 
@@ -222,7 +247,8 @@ def stream_seller_running_revenue_job(spark: SparkSession, root: str) -> DataFra
     """Stream order lines into running line counts and revenue per seller."""
     out = work_root(spark, "stream_seller_running_revenue")
     table = KeyedTable(spark, f"{out}/gold/seller_revenue", ["seller_id"])
-    _run(start_seller_running_revenue(_stream_of(spark, root, "purchase_items"), table, f"{out}/checkpoint"))
+    stream = _stream_of(_session_for_state(spark, root, "purchase_items"), root, "purchase_items")
+    _run(start_seller_running_revenue(stream, table, f"{out}/checkpoint"))
     return table.read().select("seller_id", "n_items", "revenue")
 
 

@@ -115,6 +115,23 @@ def test_backlog_of_small_files_is_one_micro_batch(spark, scratch, monkeypatch,
     assert sum(p.numInputRows > 0 for p in ran[0].recentProgress) == 1
 
 
+@pytest.mark.parametrize("job", [jobs.stream_orders_per_hour_job, jobs.stream_dedup_orders_job,
+                                 jobs.stream_daily_deliveries_job, jobs.stream_seller_running_revenue_job])
+def test_small_export_keeps_few_state_partitions(spark, scratch, monkeypatch, job):
+    _small_exports(spark, scratch, 1)
+    ran, run = [], jobs._run
+    monkeypatch.setattr(jobs, "_run", lambda q: (run(q), ran.append(q)))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        job(spark, scratch).count()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    state = ran[0].lastProgress.stateOperators
+    assert state and all(s.numShufflePartitions == spark.sparkContext.defaultParallelism for s in state)
+
+
 def test_monthly_load_restart_and_rerun_leave_target_unchanged(spark, scratch):
     root = data_root("sf0.001")
     raw = spark.read.parquet(f"{root}/purchases.parquet")
